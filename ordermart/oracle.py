@@ -1,0 +1,7 @@
+"""Independent DuckDB statements of what some jobs return, used as tests.
+
+Each statement reads the raw tables as DuckDB views named like the source
+tables and is written from the table definitions, not from the Spark code.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
