@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ordermart.config import DEFAULT, Settings
 from ordermart.functions import to_local
-from ordermart.operators import cohorts, invoices, listings, orders, orgs, shipments
-from ordermart.plans import facts, reports
+from ordermart.operators import clusters, cohorts, integrity, invoices, listings, monetization, orders, orgs, shipments
+from ordermart.plans import builds, facts, reports
+from ordermart.session import warehouse_dir
 from ordermart.sources import Sources
+from ordermart.sources.sinks import table_exists
 
 
 def _src(spark: SparkSession, folder: str) -> Sources:
@@ -328,3 +330,166 @@ def buyer_reorder_gaps(spark: SparkSession, folder: str, cfg: Settings = DEFAULT
 
 def unshipped_order_backlog(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     return reports.unshipped_order_backlog(_included(spark, folder, cfg, shipments=True), cfg)
+
+
+# ------------------------------------------------------------- published tables
+
+def _warehouse(spark: SparkSession, folder: str) -> str:
+    """Where this source folder's published tables live: under the session's warehouse."""
+    import hashlib
+    import os
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
+    return f"{warehouse_dir(spark)}/{os.path.basename(folder.rstrip('/'))}-{tag}"
+
+
+BASE_BUILD_COLUMNS = [
+    "order_id", "order_line_id", "order_status", "order_line_status", "order_type", "buyer_org_id",
+    "seller_org_id", "listing_id", "order_date_time", "order_date", "order_wk", "order_month",
+    "partition_date", "total_line_amount", "new_total_line_amount", "category", "business_unit",
+    "include", "true_category_buyer", "payment_mode", "prepayment_tag", "shipment_group_id",
+    "free_shipping", "is_promoted"]
+FACT_BUILD_COLUMNS = [
+    "order_line_id", "buyer_first_order_date", "buyer_last_order_date", "seller_first_order_date",
+    "seller_last_order_date", "bulk_retail", "invoiced_value", "logistics_charge", "invoice_amount",
+    "invoiced_qty", "buyer_overall_newrep", "buyer_seller_newrep", "buyer_cat_newrep", "buyer_bu_newrep",
+    "seller_overall_newrep", "seller_cat_newrep", "seller_bu_newrep", "buyer_month_newrep",
+    "buyer_seller_month_newrep", "buyer_cat_month_newrep", "buyer_bu_month_newrep"]
+
+
+def order_line_base_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    out = builds.build_order_line_base(spark, _src(spark, folder), _warehouse(spark, folder), cfg)
+    return out.select(*BASE_BUILD_COLUMNS)
+
+
+def _built_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    builds.build_order_line_base(spark, src, wh, cfg)
+    return builds.build_order_line_fact(spark, src, wh, cfg)
+
+
+def order_line_fact_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    return _built_fact(spark, folder, cfg).select(*FACT_BUILD_COLUMNS)
+
+
+def order_line_full_fact(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    return _built_fact(spark, folder, cfg).drop("order_day")
+
+
+def order_line_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    if not (table_exists(spark, f"{wh}/{builds.BASE}") and table_exists(spark, f"{wh}/{builds.FACT}")):
+        _built_fact(spark, folder, cfg)
+    fact = builds.refresh_order_lines(spark, src, wh, cfg)
+    return fact.select("order_line_id", "order_date", *FACT_BUILD_COLUMNS[1:11],
+                       "buyer_overall_newrep", "buyer_month_newrep")
+
+
+PROFILE_COLUMNS = [
+    "org_id", "org_name", "owner_user_id", "owner_user_name", "owner_phone", "status", "created_at",
+    "registration_week", "pref_category", "pref_product_category", "org_type", "gstin", "gstin_value",
+    "city", "state", "pincode", "is_selling_enabled", "selling_enabled_time", "pref_selling_categories",
+    "selling_category", "inferred_product_category", "product_category"]
+SUMMARY_COLUMNS = [
+    "org_id", "org_name", "status", "city", "state", "is_selling_enabled", "selling_enabled_date",
+    "first_buyer_order", "last_buyer_order", "buyer_orders_till_date", "buyer_gmv_till_date",
+    "buyer_orders_last_30days", "buyer_gmv_last_30days", "first_seller_order", "last_seller_order",
+    "seller_orders_till_date", "seller_gmv_till_date", "seller_orders_last_30days",
+    "seller_gmv_last_30days", "first_seller_rts", "active_listing_count", "last_listing_created_at_ts",
+    "selling_category", "product_category"]
+
+
+def org_profile_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    out = builds.build_org_profile(spark, _src(spark, folder), _warehouse(spark, folder), cfg)
+    return out.select(*PROFILE_COLUMNS)
+
+
+def org_summary_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    builds.build_org_profile(spark, src, wh, cfg)
+    _built_fact(spark, folder, cfg)
+    return builds.build_org_summary(spark, src, wh, cfg).select(*SUMMARY_COLUMNS)
+
+
+MART_COLUMNS = [
+    "order_line_id", "line_commission_line_id", "order_commission_line_id", "log_billed_to",
+    "log_billed_by", "order_id", "platform_invoice_tag", "total_lines", "order_month",
+    "delivered_month", "bulk_retail", "category", "total_line_amount", "invoiced_value",
+    "mis_order_level_invoice", "line_level_logistics_charge", "order_level_logistics_charge",
+    "logistics_issued_by", "logistics_billed_to", "rate_type", "rate", "commissionpaise",
+    "totalcommissionpaise", "receivable_id"]
+
+
+def monetization_mart_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    _built_fact(spark, folder, cfg)
+    return builds.build_monetization(spark, src, wh, cfg).select(*MART_COLUMNS)
+
+
+# ------------------------------------------------------- org activity, clusters
+
+def _included_with_rts(spark: SparkSession, folder: str, cfg: Settings) -> tuple[Sources, DataFrame]:
+    src = _src(spark, folder)
+    return src, facts.included(facts.fact_lines(src, cfg))
+
+
+def org_lifetime_activity(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, inc = _included_with_rts(spark, folder, cfg)
+    return builds.org_lifetime_activity(orgs.org_attributes(src["orgs"], cfg), inc)
+
+
+def org_recent_activity(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, inc = _included_with_rts(spark, folder, cfg)
+    return builds.org_recent_activity(orgs.org_attributes(src["orgs"], cfg), inc, cfg)
+
+
+def linked_org_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.linked_org_clusters(spark, _src(spark, folder)["orgs"])
+
+
+def source_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.source_integrity_checks(_src(spark, folder))
+
+
+# --------------------------------------------------------------- monetization
+
+def commission_lines_explode(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    return monetization.commission_lines(_src(spark, folder)["order_commissions"], cfg)
+
+
+def _included_shipped(spark: SparkSession, folder: str, cfg: Settings) -> tuple[Sources, DataFrame]:
+    src = _src(spark, folder)
+    return src, facts.included(facts.fact_lines(src, cfg, shipments=True))
+
+
+def commission_resolution(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src = _src(spark, folder)
+    inc = facts.included(facts.fact_lines(src, cfg))
+    return monetization.commission_resolution(inc, monetization.commission_lines(src["order_commissions"], cfg))
+
+
+def logistics_billing_roles(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, inc = _included_shipped(spark, folder, cfg)
+    return builds.billing_roles(inc, shipments.logistics_by_party(src["shipment_groups"], src["invoices"]), cfg)
+
+
+def order_billing_context(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, inc = _included_shipped(spark, folder, cfg)
+    inc = inc.withColumn("total_lines", monetization.included_lines_per_order())
+    tagged = src["invoice_lines"].select("order_id").distinct().withColumn("__tag", F.lit(True))
+    df = inc.join(tagged, "order_id", "left").withColumns(monetization.billing_context_columns())
+    return df.select(
+        "order_line_id", "order_id",
+        F.when(F.col("__tag"), F.lit("Yes")).otherwise(F.lit("No")).alias("platform_invoice_tag"),
+        "total_lines", "order_date", "order_month", F.col("first_shipped_date").alias("first_shipped"),
+        F.col("delivered_date").alias("delivered"), "delivered_month")
+
+
+def commission_take_rate(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    lines = monetization.commission_lines(_src(spark, folder)["order_commissions"], cfg)
+    return reports.commission_take_rate(lines)
+
+
+def logistics_cost_share(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    src, inc = _included_shipped(spark, folder, cfg)
+    roles = builds.billing_roles(inc, shipments.logistics_by_party(src["shipment_groups"], src["invoices"]), cfg)
+    return reports.logistics_cost_share(inc, roles)

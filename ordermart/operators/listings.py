@@ -29,15 +29,16 @@ def listing_attributes(listings: DataFrame) -> DataFrame:
     )
 
 
-def true_category_buyer(lines: DataFrame) -> DataFrame:
+def true_category_buyer(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """'Yes' when the buyer's first order in the line's category is its first order of all.
 
-    Needs buyer_org_id, category and order_created_at on ``lines``. NULL
-    buyers and categories group together. Computed as two partial
+    Needs buyer_org_id, category and order_created_at on ``lines`` (and on
+    ``history``, the lines the first orders are taken from; ``lines``
+    itself by default). NULL buyers and categories group together. Computed as two partial
     aggregations and a join back instead of windows, so the largest buyer
     is spread over many tasks rather than one window partition.
     """
-    pairs = lines.groupBy("buyer_org_id", "category").agg(
+    pairs = (lines if history is None else history).groupBy("buyer_org_id", "category").agg(
         F.min("order_created_at").alias("__pair_first"))
     buyers = pairs.groupBy("buyer_org_id").agg(F.min("__pair_first").alias("__buyer_first"))
     p = pairs.alias("p").join(

@@ -80,12 +80,16 @@ def line_inputs(src, *, fulfilment: bool = False, invoice_totals: bool = False)
 
 
 def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
-               category_buyer: bool = False, orders: DataFrame | None = None) -> DataFrame:
+               category_buyer: bool = False, orders: DataFrame | None = None,
+               history: DataFrame | None = None, shipment_counts: DataFrame | None = None) -> DataFrame:
     """Base-fact lines with amounts, calendar, parties, listing and ``include``.
 
     ``shipments`` attaches fulfilment, goods invoice, logistics and shipment
     milestone columns; ``category_buyer`` adds true_category_buyer. The
-    flags keep reports from paying for joins they do not read.
+    flags keep reports from paying for joins they do not read. ``history``
+    (lines with buyer, category and order time) and ``shipment_counts``
+    (lines per shipment) let a partial rebuild take those aggregates from
+    all of history instead of from its own lines.
     """
     lines = line_inputs(src, fulfilment=shipments)
     ctx = orders if orders is not None else order_context(src, cfg)
@@ -96,9 +100,9 @@ def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
     df = df.join(listing_attributes(src["listings"]), "listing_id", "left")
     df = df.withColumn("include", include_column(cfg)).drop(*RULE_PARTS)
     if category_buyer:
-        df = true_category_buyer(df)
+        df = true_category_buyer(df, history)
     if shipments:
-        df = attach_shipments(df, src, cfg)
+        df = attach_shipments(df, src, cfg, shipment_counts)
     return df
 
 
@@ -113,7 +117,8 @@ def shipment_tables(src, cfg: Settings = DEFAULT) -> list[DataFrame]:
             shipment_milestones(src["state_transitions"], cfg)]
 
 
-def attach_shipments(lines: DataFrame, src, cfg: Settings = DEFAULT) -> DataFrame:
+def attach_shipments(lines: DataFrame, src, cfg: Settings = DEFAULT,
+                     shipment_counts: DataFrame | None = None) -> DataFrame:
     """Join all shipment-keyed tables, count lines per shipment, derive line columns.
 
     Lines without a shipment skip the shuffle and get NULL shipment columns.
@@ -125,7 +130,10 @@ def attach_shipments(lines: DataFrame, src, cfg: Settings = DEFAULT) -> DataFram
     shipped = lines.filter(F.col(key).isNotNull())
     for d in dims:
         shipped = shipped.join(d, key, "left")
-    shipped = shipped.withColumn("lines_in_shipment", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    if shipment_counts is None:
+        shipped = shipped.withColumn("lines_in_shipment", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    else:
+        shipped = shipped.join(shipment_counts, key, "left")
     extra = [c for c in shipped.columns if c not in lines.columns]
     types = dict(shipped.dtypes)
     unshipped = lines.filter(F.col(key).isNull()).select(

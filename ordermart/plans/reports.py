@@ -264,3 +264,34 @@ def unshipped_order_backlog(lines: DataFrame, cfg: Settings = DEFAULT) -> DataFr
     return todo.select("order_id", "seller_org_id", "rts",
                        F.datediff(F.lit(cfg.as_of), F.to_date("rts")).cast("int").alias("age_days"),
                        "lines")
+
+
+def commission_take_rate(commission_lines: DataFrame) -> DataFrame:
+    """Commission over invoiced goods value per seller and creation month."""
+    status = F.col("commission_line_status")
+    live = commission_lines.filter(status.isNull() | ~status.isin("CANCELLED", "SUPERSEDED"))
+    out = live.groupBy("sellerorgid", F.substring("createdat", 1, 7).alias("month")).agg(
+        F.sum("commissionpaise").alias("commission_paise"),
+        F.sum("invoicedamountinpaise").alias("invoiced_paise"),
+        F.count(F.lit(1)).alias("lines"))
+    return out.withColumn("take_rate", _safe_ratio("commission_paise", "invoiced_paise"))
+
+
+def logistics_cost_share(lines: DataFrame, roles: DataFrame) -> DataFrame:
+    """Logistics charges per month and paying party against the month's included GMV.
+
+    ``lines``: included lines with order_month, shipment_group_id and
+    total_line_paise; ``roles``: their logistics billing rows.
+    """
+    charges = (roles.filter(F.col("log_billed_to").isNotNull())
+               .join(lines.select("order_line_id", "order_month", "shipment_group_id"), "order_line_id")
+               .select("order_month", "shipment_group_id", "log_billed_to", "log_billed_by",
+                       "logistics_billed_to", "order_level_logistics_charge").distinct())
+    per_party = charges.groupBy("order_month", "logistics_billed_to").agg(
+        F.sum("order_level_logistics_charge").alias("charge"),
+        F.count_distinct("shipment_group_id").alias("shipments"))
+    gmv = lines.groupBy("order_month").agg(F.sum("total_line_paise").alias("__paise"))
+    out = per_party.join(gmv, "order_month", "left")
+    return out.select("order_month", "logistics_billed_to", "charge", "shipments",
+                      _rupees("__paise").alias("gmv"),
+                      F.when(F.col("__paise") != 0, F.col("charge") / _rupees("__paise")).alias("share"))

@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app: str = "ordermart", shuffle_part
     """A session for local runs and tests; clusters configure their own."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
