@@ -15,9 +15,11 @@ from ordermart.config import DEFAULT, Settings
 from ordermart.functions import to_local
 from ordermart.operators import clusters, cohorts, integrity, invoices, listings, monetization, orders, orgs, shipments
 from ordermart.plans import builds, facts, reports
-from ordermart.session import warehouse_dir
+from ordermart.session import shared_scratch_dir, warehouse_dir
 from ordermart.sources import Sources
 from ordermart.sources.sinks import table_exists
+from ordermart.streaming import changelog
+from ordermart.streaming import jobs as sjobs
 
 
 def _src(spark: SparkSession, folder: str) -> Sources:
@@ -493,3 +495,55 @@ def logistics_cost_share(spark: SparkSession, folder: str, cfg: Settings = DEFAU
     src, inc = _included_shipped(spark, folder, cfg)
     roles = builds.billing_roles(inc, shipments.logistics_by_party(src["shipment_groups"], src["invoices"]), cfg)
     return reports.logistics_cost_share(inc, roles)
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh checkpoint and change-log folders for one run, in the shared scratch folder."""
+    import uuid
+    root = f"{shared_scratch_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{root}/checkpoint", f"{root}/table"
+
+
+def _source_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return sjobs.read_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", table, base_path=folder)
+
+
+def order_state_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    ckpt, table = _stream_dirs(spark, "entity_state")
+    keys = ["entity_type", "entity_id"]
+    sjobs.run(sjobs.entity_state(_source_stream(spark, folder, "state_transitions")), table, ckpt, keys)
+    return sjobs.entity_state_result(changelog.current(spark, table, keys))
+
+
+def hourly_order_stream(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    ckpt, table = _stream_dirs(spark, "order_hours")
+    sjobs.run(sjobs.order_hours_state(_source_stream(spark, folder, "seller_orders"), cfg),
+              table, ckpt, ["order_id"])
+    return sjobs.order_hours_result(changelog.current(spark, table, ["order_id"]))
+
+
+def shipment_sla_breach_stream(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    ckpt, table = _stream_dirs(spark, "transit")
+    sjobs.run(sjobs.transit_state(_source_stream(spark, folder, "state_transitions")), table, ckpt,
+              ["shipment_group_id"], on_batch=sjobs.alert_new_breaches(table + "_alerts", cfg))
+    return sjobs.sla_breaches(changelog.current(spark, table, ["shipment_group_id"]), cfg)
+
+
+def order_lines_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    ckpt, table = _stream_dirs(spark, "current_lines")
+    state = sjobs.current_version_state(_source_stream(spark, folder, "order_lines"), "order_line_id",
+                                        sjobs.LINE_SORT, sjobs.STREAM_LINE_COLUMNS)
+    sjobs.run(state, table, ckpt, ["order_line_id"])
+    return sjobs.current_version_result(changelog.current(spark, table, ["order_line_id"]),
+                                        sjobs.STREAM_LINE_COLUMNS)
+
+
+def order_headers_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    ckpt, table = _stream_dirs(spark, "current_orders")
+    state = sjobs.current_version_state(_source_stream(spark, folder, "seller_orders"), "order_id",
+                                        sjobs.HEADER_SORT, sjobs.STREAM_HEADER_COLUMNS)
+    sjobs.run(state, table, ckpt, ["order_id"])
+    return sjobs.current_version_result(changelog.current(spark, table, ["order_id"]),
+                                        sjobs.STREAM_HEADER_COLUMNS)

@@ -432,6 +432,313 @@ WHERE sm.delivered_event IS NOT NULL
                   AND i.invoice_type = 'GOODS' AND i.current_active = 1)"""
 
 
+
+# ------------------------------------------------------------ organisations
+
+ORG1 = "org1 AS (SELECT * FROM orgs QUALIFY row_number() OVER (PARTITION BY org_id) = 1)"
+OATTR = f"""oattr AS (
+  SELECT org_id, replace(display_name, chr(10), '') AS org_name, user_id_owner AS owner_user_id,
+    replace(owner_name, chr(10), '') AS owner_user_name, replace(owner_phone, '-', '') AS owner_phone,
+    status, created_at,
+    CASE WHEN created_at IS NOT NULL THEN CAST(year({_ms_loc("created_at")}) AS VARCHAR) || '/'
+         || CAST(weekofyear({_ms_loc("created_at")}) AS VARCHAR) END AS registration_week,
+    CASE WHEN json_valid(data) THEN CAST(json_extract(data, '$.pref_category') AS VARCHAR) END AS pref_category,
+    lower({_js("data", "$.pref_category[0]")}) AS pref_product_category,
+    {_js("data", "$.org_type")} AS org_type,
+    {_js("data", "$.identity[0].type")} AS gstin,
+    {_js("data", "$.identity[0].value")} AS gstin_value
+  FROM org1)"""
+ORG_ATTRIBUTES_SQL = _with(ORG1, OATTR) + "SELECT * FROM oattr"
+
+SELL = f"""sell AS (
+  SELECT org_id, {_js("data", "$.isSellingEnabled")} AS is_selling_enabled, created_at AS selling_enabled_time,
+    CASE WHEN json_valid(data) THEN CAST(json_extract(data, '$.sellingCategories') AS VARCHAR) END AS pref_selling_categories
+  FROM org_prefs WHERE contains(data, 'isSellingEnabled') OR contains(data, 'sellingCategories')
+  QUALIFY row_number() OVER (PARTITION BY org_id ORDER BY created_at NULLS LAST, is_selling_enabled NULLS LAST,
+    pref_selling_categories NULLS LAST) = 1)"""
+SELLING_STATUS_SQL = _with(SELL) + "SELECT * FROM sell"
+
+STRICT_SELLING_STATUS_SQL = f"""
+SELECT org_id, {_js("data", "$.isSellingEnabled")} AS selling, created_at,
+  CASE WHEN json_valid(data) THEN CAST(json_extract(data, '$.sellingCategories') AS VARCHAR) END AS categories,
+  {_js("data", "$.sellingCategories[0]")} AS pref_cat
+FROM org_prefs
+WHERE section = 'selling' AND sub_section = 'conditions' AND status = 'ENABLED'
+  AND contains(data, 'isSellingEnabled') AND contains(data, 'sellingCategories')
+QUALIFY row_number() OVER (PARTITION BY org_id ORDER BY created_at NULLS LAST, selling NULLS LAST, categories NULLS LAST) = 1"""
+
+SCAT = """scat AS (
+  SELECT org_id, CASE
+    WHEN contains(pref_selling_categories, 'appliances') OR contains(pref_selling_categories, 'electronics')
+      OR contains(pref_selling_categories, 'computers') THEN 'Acc & CE'
+    WHEN contains(pref_selling_categories, 'mobiles') THEN 'Phones'
+    WHEN contains(pref_selling_categories, 'clothing') OR contains(pref_selling_categories, 'fashion') THEN 'Clothing'
+    WHEN contains(pref_selling_categories, 'fmcg') THEN 'Food-FMCG'
+    WHEN contains(pref_selling_categories, 'home_and_kitchen') THEN 'Home & Kitchen'
+    WHEN contains(pref_selling_categories, 'stationary') THEN 'Stationery & Office Supplies'
+    WHEN contains(pref_selling_categories, 'toy_and_babycare') THEN 'Toys & Baby Care'
+    WHEN contains(pref_selling_categories, 'footwear') THEN 'Footwear'
+  END AS selling_category FROM sell)"""
+SELLING_CATEGORY_SQL = _with(SELL, SCAT) + "SELECT * FROM scat"
+
+PCAT = f"""pcat AS (
+  SELECT a.org_id, i.inferred_product_category,
+    coalesce(i.inferred_product_category, a.pref_product_category) AS product_category
+  FROM oattr a LEFT JOIN (
+    SELECT org_id, min({_js("data", "$.categories[0].categoryName")}) AS inferred_product_category
+    FROM org_prefs WHERE section = 'insights' AND sub_section = 'categories' AND status = 'ENABLED'
+    GROUP BY org_id) i USING (org_id))"""
+PRODUCT_CATEGORY_SQL = _with(ORG1, OATTR, PCAT) + "SELECT * FROM pcat"
+
+LSTATS = """lstats AS (
+  SELECT org_id, count(DISTINCT listing_id) AS active_listing_count, max(created_at) AS last_listing_created_at_ts
+  FROM listings WHERE status = 'ACTIVE' GROUP BY org_id)"""
+LISTING_STATS_SQL = _with(LSTATS) + "SELECT * FROM lstats"
+
+ADDR = f"""addr AS (SELECT org_id, {_js("head_office_address", "$.city")} AS city,
+  {_js("head_office_address", "$.state")} AS state, {_js("head_office_address", "$.pincode")} AS pincode FROM org1)"""
+PROFILE = """profile AS (
+  SELECT a.*, d.city, d.state, d.pincode, s.is_selling_enabled, s.selling_enabled_time, s.pref_selling_categories,
+    c.selling_category, p.inferred_product_category, p.product_category
+  FROM oattr a LEFT JOIN addr d USING (org_id) LEFT JOIN sell s USING (org_id) LEFT JOIN scat c USING (org_id)
+  LEFT JOIN pcat p USING (org_id))"""
+ORG_PROFILE_BUILD_SQL = _with(ORG1, OATTR, SELL, SCAT, PCAT, ADDR, PROFILE) + "SELECT * FROM profile"
+
+INCR = "incr AS (SELECT i.*, om.rts FROM inc i LEFT JOIN om USING (order_id))"
+LIFE = """life AS (
+  SELECT a.org_id, b.first_buyer_order, b.last_buyer_order, b.buyer_orders_till_date, b.buyer_gmv_till_date,
+    s.first_seller_order, s.last_seller_order, s.seller_orders_till_date, s.seller_gmv_till_date, s.first_seller_rts
+  FROM oattr a
+  LEFT JOIN (SELECT buyer_org_id AS org_id, min(order_date_time) AS first_buyer_order, max(order_date_time) AS last_buyer_order,
+      count(DISTINCT order_id) AS buyer_orders_till_date, sum(total_paise) / 100.0 AS buyer_gmv_till_date
+    FROM incr GROUP BY 1) b USING (org_id)
+  LEFT JOIN (SELECT seller_org_id AS org_id, min(order_date_time) AS first_seller_order, max(order_date_time) AS last_seller_order,
+      count(DISTINCT order_id) AS seller_orders_till_date, sum(total_paise) / 100.0 AS seller_gmv_till_date,
+      min(rts) AS first_seller_rts
+    FROM incr GROUP BY 1) s USING (org_id))"""
+ORG_LIFETIME_ACTIVITY_SQL = _with(*FACT, ORG1, OATTR, INCR, LIFE) + "SELECT * FROM life"
+
+RECENT = """recent AS (
+  SELECT a.org_id, b.buyer_orders_last_30days, b.buyer_gmv_last_30days, s.seller_orders_last_30days, s.seller_gmv_last_30days
+  FROM oattr a
+  LEFT JOIN (SELECT buyer_org_id AS org_id, count(DISTINCT order_id) AS buyer_orders_last_30days,
+      sum(total_paise) / 100.0 AS buyer_gmv_last_30days FROM inc
+    WHERE order_date_time > TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY GROUP BY 1) b USING (org_id)
+  LEFT JOIN (SELECT seller_org_id AS org_id, count(DISTINCT order_id) AS seller_orders_last_30days,
+      sum(total_paise) / 100.0 AS seller_gmv_last_30days FROM inc
+    WHERE order_date_time > TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY GROUP BY 1) s USING (org_id))"""
+ORG_RECENT_ACTIVITY_SQL = _with(*FACT, ORG1, OATTR, RECENT) + "SELECT * FROM recent"
+
+ORG_SUMMARY_BUILD_SQL = _with(*FACT, ORG1, OATTR, SELL, SCAT, PCAT, ADDR, PROFILE, INCR, LIFE, RECENT, LSTATS) + f"""
+SELECT p.org_id, p.org_name, p.status, p.city, p.state, p.is_selling_enabled,
+  CAST({_ms_loc("p.selling_enabled_time")} AS DATE) AS selling_enabled_date,
+  l.first_buyer_order, l.last_buyer_order, l.buyer_orders_till_date, l.buyer_gmv_till_date,
+  r.buyer_orders_last_30days, r.buyer_gmv_last_30days, l.first_seller_order, l.last_seller_order,
+  l.seller_orders_till_date, l.seller_gmv_till_date, r.seller_orders_last_30days, r.seller_gmv_last_30days,
+  l.first_seller_rts, s.active_listing_count, s.last_listing_created_at_ts, p.selling_category, p.product_category
+FROM profile p LEFT JOIN life l USING (org_id) LEFT JOIN recent r USING (org_id) LEFT JOIN lstats s USING (org_id)"""
+
+# ------------------------------------------------------------- monetization
+
+def _ms_day(x: str) -> str:
+    return f"strftime({_ms_loc(x)}, '%Y-%m-%d')"
+
+
+CLX = f"""clx AS (
+  SELECT id, orderId AS orderid, shipmentGroupId AS shipmentgroupid, status AS commission_line_status,
+    goodsInvoiceId AS goodsinvoiceid, goodsInvoiceRefId AS goodsinvoicerefid,
+    sellerChargesInvoiceId AS sellerchargesinvoiceid, sellerChargesInvoiceRefId AS sellerchargesinvoicerefid,
+    sellerOrgId AS sellerorgid, buyerOrgId AS buyerorgid, receivableId AS receivableid,
+    invoiceAmountPaise AS invoiceamountpaise,
+    {_ms_day("goodsInvoiceCreatedAt")} AS goodsinvoicecreatedat, {_ms_day("createdAt")} AS createdat,
+    {_ms_day("updatedAt")} AS updatedat, {_ms_day("deliveryTimestamp")} AS deliverytime,
+    e.commissionLineId AS commissionlineid, e.orderLineId AS orderlineid, e.listingId AS listingid,
+    e.invoiceLineId AS invoicelineid, e.invoiceLineDescription AS invoicelinedescription,
+    e.invoicedAmountInPaise AS invoicedamountinpaise, e.commissionPaise AS commissionpaise,
+    e.commissionTaxPaise AS commissiontaxpaise, e.totalCommissionPaise AS totalcommissionpaise,
+    e.rate AS rate, e.entity.type AS rate_type
+  FROM (SELECT *, unnest(orderCommissionLines) AS e FROM order_commissions))"""
+COMMISSION_LINES_EXPLODE_SQL = _with(CLX) + "SELECT * FROM clx"
+
+RES = """res AS (
+  SELECT i.order_line_id, L.commissionlineid AS line_commission_line_id, O.commissionlineid AS order_commission_line_id,
+    CASE WHEN O.id IS NOT NULL THEN O.receivableid ELSE L.receivableid END AS receivable_id,
+    CASE WHEN O.id IS NOT NULL THEN O.invoiceamountpaise ELSE L.invoiceamountpaise END AS order_level_invoice,
+    CASE WHEN O.id IS NOT NULL THEN O.invoicedamountinpaise ELSE L.invoicedamountinpaise END AS line_level_invoice,
+    CASE WHEN O.id IS NOT NULL THEN O.rate_type ELSE L.rate_type END AS rate_type,
+    CASE WHEN O.id IS NOT NULL THEN O.rate ELSE L.rate END AS rate,
+    CASE WHEN O.id IS NOT NULL THEN O.commission_line_status ELSE L.commission_line_status END AS commission_line_status,
+    CASE WHEN O.id IS NOT NULL THEN O.commissionpaise ELSE L.commissionpaise END AS commissionpaise,
+    CASE WHEN O.id IS NOT NULL THEN O.commissiontaxpaise ELSE L.commissiontaxpaise END AS commissiontaxpaise,
+    CASE WHEN O.id IS NOT NULL THEN O.totalcommissionpaise ELSE L.totalcommissionpaise END AS totalcommissionpaise,
+    CASE WHEN O.sellerchargesinvoiceid IS NOT NULL THEN O.sellerchargesinvoiceid ELSE L.sellerchargesinvoiceid END AS sellerchargesinvoiceid,
+    CASE WHEN O.sellerchargesinvoiceid IS NOT NULL THEN O.sellerchargesinvoicerefid ELSE L.sellerchargesinvoicerefid END AS sellerchargesinvoicerefid,
+    coalesce(O.goodsinvoiceid, L.goodsinvoiceid) AS goodsinvoiceid,
+    coalesce(O.goodsinvoicerefid, L.goodsinvoicerefid) AS goodsinvoicerefid
+  FROM inc i
+  LEFT JOIN clx L ON L.orderlineid = i.order_line_id
+  LEFT JOIN (SELECT * FROM clx WHERE orderlineid IS NULL) O ON O.orderid = i.order_id)"""
+COMMISSION_RESOLUTION_SQL = _with(*FACT, CLX, RES) + "SELECT * FROM res"
+
+LBP = """lbp AS (
+  SELECT shipment_group_id, buyer_org_id AS log_billed_to, seller_org_id AS log_billed_by,
+    sum(amount_in_paisa) / 100.0 AS logistics_amount
+  FROM invoices WHERE invoice_type = 'LOGISTIC_SERVICE' AND current_active = 1
+    AND shipment_group_id IN (SELECT shipment_group_id FROM shipment_groups WHERE current_active = 1)
+  GROUP BY ALL)"""
+ROLES = """roles AS (
+  SELECT i.order_line_id, p.log_billed_to, p.log_billed_by,
+    CASE p.log_billed_by WHEN 'ORGEW7582PHEDBQ' THEN 'SWL' WHEN 'ORG5GKAQDEKV52E' THEN 'NBC'
+      WHEN 'ORGQZVGD3YWXNKW' THEN 'Platform' ELSE p.log_billed_by END AS logistics_issued_by,
+    CASE WHEN p.log_billed_to IS NULL THEN NULL WHEN p.log_billed_to = 'ORGQZVGD3YWXNKW' THEN 'Platform'
+      WHEN p.log_billed_to = i.seller_org_id THEN 'Seller' WHEN p.log_billed_to = i.buyer_org_id THEN 'Buyer'
+      ELSE p.log_billed_to END AS logistics_billed_to,
+    p.logistics_amount AS order_level_logistics_charge
+  FROM inc i LEFT JOIN lfi f USING (order_line_id) LEFT JOIN lbp p ON p.shipment_group_id = f.shipment_group_id)"""
+LOGISTICS_BILLING_ROLES_SQL = _with(*FACT, LFI, LBP, ROLES) + "SELECT * FROM roles"
+
+BCTX = """bctx AS (
+  SELECT i.order_line_id, i.order_id,
+    CASE WHEN i.order_id IN (SELECT order_id FROM invoice_lines) THEN 'Yes' ELSE 'No' END AS platform_invoice_tag,
+    count(*) OVER (PARTITION BY i.order_id) AS total_lines, i.order_date, strftime(i.order_date, '%Y-%m') AS order_month,
+    CAST(s.first_shipped AS DATE) AS first_shipped, CAST(s.delivered AS DATE) AS delivered,
+    strftime(s.delivered, '%Y-%m') AS delivered_month
+  FROM inc i LEFT JOIN shp s USING (order_line_id))"""
+ORDER_BILLING_CONTEXT_SQL = _with(*FACT, SM, LIVE_SG, PGI, SLC, LFI, SHIPPED, BCTX) + "SELECT * FROM bctx"
+
+COMMISSION_TAKE_RATE_SQL = _with(CLX) + """
+SELECT sellerorgid, substr(createdat, 1, 7) AS month, sum(commissionpaise) AS commission_paise,
+  sum(invoicedamountinpaise) AS invoiced_paise, count(*) AS lines,
+  CASE WHEN sum(invoicedamountinpaise) <> 0 THEN sum(commissionpaise) / sum(invoicedamountinpaise) END AS take_rate
+FROM clx WHERE commission_line_status IS NULL OR commission_line_status NOT IN ('CANCELLED', 'SUPERSEDED')
+GROUP BY ALL"""
+
+LOGISTICS_COST_SHARE_SQL = _with(*FACT, LFI, LBP, ROLES) + """,
+ch AS (SELECT DISTINCT i.order_month, f.shipment_group_id, r.log_billed_to, r.log_billed_by, r.logistics_billed_to,
+         r.order_level_logistics_charge
+       FROM roles r JOIN inc i USING (order_line_id) LEFT JOIN lfi f USING (order_line_id)
+       WHERE r.log_billed_to IS NOT NULL),
+g AS (SELECT order_month, sum(total_paise) / 100.0 AS gmv FROM inc GROUP BY 1)
+SELECT c.order_month, c.logistics_billed_to, sum(c.order_level_logistics_charge) AS charge,
+  count(DISTINCT c.shipment_group_id) AS shipments, any_value(g.gmv) AS gmv,
+  CASE WHEN any_value(g.gmv) <> 0 THEN sum(c.order_level_logistics_charge) / any_value(g.gmv) END AS share
+FROM ch c LEFT JOIN g USING (order_month) GROUP BY ALL"""
+
+# ------------------------------------------------------- shipment reports
+
+SHIP_INC = """si AS (
+  SELECT i.order_line_id, i.order_id, i.seller_org_id, i.order_month, i.order_date_time, i.total_paise, i.order_status,
+    i.order_wk_label AS order_wk, s.shipment_group_id, s.first_shipped, s.first_rto, s.delivered, s.rts
+  FROM (SELECT *, CASE CAST(order_date_time AS DATE)
+      WHEN DATE '2018-12-31' THEN '2019/1' WHEN DATE '2019-12-30' THEN '2019/53' WHEN DATE '2019-12-31' THEN '2019/53'
+      ELSE CAST(year(order_date_time) AS VARCHAR) || '/' || CAST(weekofyear(order_date_time) AS VARCHAR) END AS order_wk_label
+    FROM inc) i
+  LEFT JOIN shp s USING (order_line_id))"""
+SHIPR = [*FACT, SM, LIVE_SG, PGI, SLC, LFI, SHIPPED, SHIP_INC]
+
+SELLER_WEEKLY_SCORECARD_SQL = _with(*SHIPR) + """
+SELECT seller_org_id, order_wk, count(DISTINCT order_id) AS orders, sum(total_paise) / 100.0 AS gmv,
+  count(DISTINCT CASE WHEN order_status IN ('SELLER_ORDER_BUYER_CANCEL', 'SELLER_ORDER_SELLER_CANCEL') THEN order_id END) AS cancelled_orders,
+  count(DISTINCT CASE WHEN order_status = 'SELLER_ORDER_DELIVERED' THEN order_id END) AS delivered_orders,
+  count(DISTINCT CASE WHEN first_rto IS NOT NULL THEN shipment_group_id END) AS rto_shipments,
+  count(DISTINCT CASE WHEN order_status IN ('SELLER_ORDER_BUYER_CANCEL', 'SELLER_ORDER_SELLER_CANCEL') THEN order_id END)
+    / count(DISTINCT order_id) AS cancel_rate
+FROM si GROUP BY ALL"""
+
+DELIVERY_LEAD_TIMES_SQL = _with(*SHIPR) + """
+SELECT seller_org_id, order_month, count(*) AS delivered_shipments, avg(hours) AS avg_hours, max(hours) AS max_hours
+FROM (SELECT DISTINCT shipment_group_id, seller_org_id, order_month,
+        (epoch(delivered) - epoch(order_date_time)) / 3600.0 AS hours
+      FROM si WHERE shipment_group_id IS NOT NULL AND delivered IS NOT NULL)
+GROUP BY ALL"""
+
+RTO_RATE_BY_SELLER_SQL = _with(*SHIPR) + """
+SELECT seller_org_id, order_month, count(*) AS shipped, count(*) FILTER (WHERE returned) AS returned,
+  count(*) FILTER (WHERE returned) / count(*) AS rto_rate
+FROM (SELECT DISTINCT shipment_group_id, seller_org_id, order_month, first_rto IS NOT NULL AS returned
+      FROM si WHERE shipment_group_id IS NOT NULL AND first_shipped IS NOT NULL)
+GROUP BY ALL"""
+
+UNSHIPPED_ORDER_BACKLOG_SQL = _with(*SHIPR) + """
+SELECT order_id, any_value(seller_org_id) AS seller_org_id, any_value(rts) AS rts,
+  CAST(DATE '2027-01-01' - CAST(any_value(rts) AS DATE) AS INTEGER) AS age_days, count(*) AS lines
+FROM si GROUP BY order_id
+HAVING any_value(order_status) = 'SELLER_ORDER_RTS' AND any_value(rts) IS NOT NULL
+   AND count(first_shipped) = 0"""
+
+BUYER_COHORT_RETENTION_SQL = _with(*FACT, FLD) + """,
+c AS (SELECT i.buyer_org_id, i.total_paise, strftime(g.first_order_at, '%Y-%m') AS cohort_month,
+        (year(i.order_date_time) - year(g.first_order_at)) * 12 + month(i.order_date_time) - month(g.first_order_at) AS months_since
+      FROM inc i JOIN fld g ON g.grain = 'buyer' AND g.org_id = i.buyer_org_id),
+sz AS (SELECT cohort_month, count(DISTINCT buyer_org_id) AS cohort_buyers FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(months_since AS INTEGER) AS months_since, any_value(sz.cohort_buyers) AS cohort_buyers,
+  count(DISTINCT buyer_org_id) AS active_buyers, sum(total_paise) / 100.0 AS gmv
+FROM c JOIN sz USING (cohort_month) GROUP BY c.cohort_month, months_since"""
+
+HEAVY_HITTER_LISTINGS_SQL = _with(*FACT) + """,
+p AS (SELECT order_month, listing_id, count(*) AS n FROM inc WHERE listing_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT order_month, sum(n) AS month_lines FROM p GROUP BY 1)
+SELECT order_month, listing_id, CAST(n AS DOUBLE) AS lines_est, month_lines, n / month_lines AS share_est
+FROM p JOIN m USING (order_month) WHERE n >= 0.01 * month_lines"""
+
+# ------------------------------------------------------------- integrity
+
+SOURCE_INTEGRITY_CHECKS_SQL = f"""
+SELECT 'seller_orders' AS table_name, 'repeated_rows' AS check_name,
+  (SELECT count(*) FROM seller_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM seller_orders)) AS violations
+UNION ALL SELECT 'order_lines', 'repeated_rows',
+  (SELECT count(*) FROM order_lines) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines))
+UNION ALL SELECT 'state_transitions', 'repeated_rows',
+  (SELECT count(*) FROM state_transitions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM state_transitions))
+UNION ALL SELECT 'orgs', 'repeated_rows', (SELECT count(*) FROM orgs) - (SELECT count(*) FROM (SELECT DISTINCT * FROM orgs))
+UNION ALL SELECT 'listings', 'repeated_rows',
+  (SELECT count(*) FROM listings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listings))
+UNION ALL SELECT 'seller_orders', 'no_live_row',
+  (SELECT count(*) FROM (SELECT order_id FROM seller_orders GROUP BY 1 HAVING NOT bool_or(coalesce(current_active = 1, false))))
+UNION ALL SELECT 'seller_orders', 'several_live_rows',
+  (SELECT count(*) FROM (SELECT order_id FROM (SELECT DISTINCT order_id, buyer_id, seller_id, order_status, order_type,
+     total_order_sp_paise, extra_data, created_at FROM seller_orders WHERE current_active = 1) GROUP BY 1 HAVING count(*) >= 2))
+UNION ALL SELECT 'order_lines', 'several_live_rows',
+  (SELECT count(*) FROM (SELECT order_line_id FROM (SELECT DISTINCT order_line_id, seller_order_id, order_line_status,
+     listing_id, sales_unit_id, units, per_unit_sp_paise, order_line_sp_paise, properties, created_at
+     FROM order_lines WHERE current_active = 1) GROUP BY 1 HAVING count(*) >= 2))
+UNION ALL SELECT 'order_lines', 'orphan_lines',
+  (SELECT count(DISTINCT order_line_id) FROM order_lines WHERE current_active = 1
+     AND (seller_order_id IS NULL OR seller_order_id NOT IN (SELECT order_id FROM seller_orders WHERE current_active = 1)))
+UNION ALL SELECT 'tax_lines', 'split_tax',
+  (SELECT count(*) FROM (SELECT taxable_entity_id FROM tax_lines WHERE current_active = 1 GROUP BY 1 HAVING count(*) >= 2))
+UNION ALL SELECT 'state_transitions', 'null_time', (SELECT count(*) FROM state_transitions WHERE created_at IS NULL)
+UNION ALL SELECT 'invoice_lines', 'unreadable_line_id',
+  (SELECT count(*) FROM invoice_lines WHERE current_active = 1 AND state = 'ACTIVE' AND type IN ('TAX_INVOICE', 'BILL_OF_SUPPLY')
+     AND {_js(_js("metadata", "$.metadata"), "$.orderLineId")} IS NULL)"""
+
+# ----------------------------------------------------------------- streams
+
+ORDER_STATE_STREAM_LATEST_SQL = """
+WITH t AS (SELECT DISTINCT * FROM state_transitions WHERE created_at IS NOT NULL)
+SELECT entity_type, entity_id, arg_max(new_state, (created_at, new_state)) AS state, max(created_at) AS state_at,
+  count(*) AS transitions, min(created_at) AS first_at
+FROM t GROUP BY ALL"""
+
+HOURLY_ORDER_STREAM_SQL = _with(HDR) + f""",
+s AS (SELECT date_trunc('hour', {_loc("created_at")}) AS hour, order_id, buyer_id FROM seller_orders),
+v AS (SELECT date_trunc('hour', {_loc("created_at")}) AS hour, sum(total_order_sp_paise) / 100.0 AS live_value FROM hdr GROUP BY 1)
+SELECT hour, count(DISTINCT order_id) AS orders, count(DISTINCT buyer_id) AS buyers, coalesce(any_value(v.live_value), 0.0) AS live_value
+FROM s LEFT JOIN v USING (hour) GROUP BY hour"""
+
+SHIPMENT_SLA_BREACH_STREAM_SQL = """
+WITH t AS (SELECT entity_id AS shipment_group_id,
+  min(CASE WHEN new_state = 'SHIPMENT_IN_TRANSIT' THEN created_at END) AS first_in_transit,
+  min(CASE WHEN new_state = 'SHIPMENT_DELIVERED' THEN created_at END) AS first_delivered
+  FROM state_transitions WHERE entity_type = 'SHIPMENT_GROUP' AND created_at IS NOT NULL GROUP BY 1)
+SELECT *, (epoch_us(first_delivered) - epoch_us(first_in_transit)) / 3600000000.0 AS hours FROM t
+WHERE first_in_transit IS NOT NULL AND first_delivered IS NOT NULL
+  AND (epoch_us(first_delivered) - epoch_us(first_in_transit)) / 3600000000.0 > 168"""
+
+ORDER_LINES_UPSERT_STREAM_SQL = _with(CL) + "SELECT * FROM cl"
+ORDER_HEADERS_UPSERT_STREAM_SQL = _with(HDR) + "SELECT * FROM hdr"
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> DuckDB statement, for every job that has one."""
     suffix = "_SQL"
