@@ -374,7 +374,7 @@ def order_line_fact_build(spark: SparkSession, folder: str, cfg: Settings = DEFA
 
 
 def order_line_full_fact(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return _built_fact(spark, folder, cfg).drop("order_day")
+    return _built_fact(spark, folder, cfg).drop(builds.PART)
 
 
 def order_line_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:

@@ -3,9 +3,11 @@
 Table layout under a warehouse folder:
 
 * ``order_line_base`` and ``order_line_fact``: Parquet, partitioned by the
-  local order day (``order_day``, 'yyyy-MM-dd'), written range-partitioned by
-  (order_day, order_line_id) so each task writes few, well-filled files;
-  the refresh replaces only the days of its window.
+  local order month (``order_ym``, an integer yyyyMM), written
+  range-partitioned by (order_ym, order_line_id) and ordered by order date
+  inside each task, so each task writes few, well-filled files whose row
+  groups carry narrow date ranges (date filters prune both partitions and
+  row groups). The refresh rewrites only the months its window touches.
 * ``org_profile``: ORC; ``org_summary`` and ``monetization``: Parquet.
 * Staging tables sit next to their target as ``<name>__staging`` and are
   removed once published.
@@ -28,33 +30,35 @@ from ordermart.sources import sinks
 BASE, FACT, PROFILE, SUMMARY, MART = (
     "order_line_base", "order_line_fact", "org_profile", "org_summary", "monetization")
 COMMISSION_LINES, LOGISTICS_BY_PARTY = "commission_lines", "logistics_by_party"
-DAY = "order_day"
+PART = "order_ym"
 
 
 def _path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(DAY, F.date_format(F.to_date("order_date"), "yyyy-MM-dd"))
+def _with_part(df: DataFrame) -> DataFrame:
+    day = F.to_date("order_date")
+    return df.withColumn(PART, F.year(day) * F.lit(100) + F.month(day))
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Range-partition by day and line so each task writes a contiguous slice of days."""
-    return df.repartitionByRange(DAY, "order_line_id")
+    """Range-partition by month and line, then order each task's rows by date."""
+    return (df.repartitionByRange(PART, "order_line_id")
+            .sortWithinPartitions(PART, "order_date", "order_line_id"))
 
 
 # ------------------------------------------------------------------ base fact
 
 def order_line_base(src, cfg: Settings = DEFAULT, **kw) -> DataFrame:
     """Every column of the base fact, one row per base line."""
-    return _with_day(facts.fact_lines(src, cfg, shipments=True, category_buyer=True, **kw))
+    return _with_part(facts.fact_lines(src, cfg, shipments=True, category_buyer=True, **kw))
 
 
 def build_order_line_base(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
     target = _path(warehouse, BASE)
     return sinks.stage_and_publish(spark, _clustered(order_line_base(src, cfg)), target,
-                                   partition_by=[DAY])
+                                   partition_by=[PART])
 
 
 # --------------------------------------------------------------- enriched fact
@@ -99,7 +103,7 @@ def order_line_fact(base: DataFrame, invoice_lines: DataFrame, cfg: Settings = D
 def build_order_line_fact(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
     base = spark.read.parquet(_path(warehouse, BASE))
     fact = order_line_fact(base, src["invoice_lines"], cfg)
-    return sinks.stage_and_publish(spark, _clustered(fact), _path(warehouse, FACT), partition_by=[DAY])
+    return sinks.stage_and_publish(spark, _clustered(fact), _path(warehouse, FACT), partition_by=[PART])
 
 
 # ------------------------------------------------------------------ refresh
@@ -135,11 +139,12 @@ def refresh_order_lines(spark: SparkSession, src, warehouse: str, cfg: Settings
             history.select("order_line_id"), "order_line_id", "left_semi"))
     fresh = order_line_base(_window_sources(src, cfg), cfg, history=history,
                             shipment_counts=shipment_counts)
-    fresh = fresh.filter(F.col(DAY) >= F.lit(cutoff.isoformat()))
-    base = sinks.replace_window(spark, _clustered(fresh), _path(warehouse, BASE), DAY, cutoff)
-    window_base = base.filter(F.col(DAY) >= F.lit(cutoff))
+    base = sinks.replace_window(spark, fresh, _path(warehouse, BASE), PART, "order_date", cutoff,
+                                arrange=_clustered)
+    window_base = base.filter(F.to_date("order_date") >= F.lit(cutoff))
     fresh_fact = order_line_fact(window_base, src["invoice_lines"], cfg, history=history)
-    return sinks.replace_window(spark, _clustered(fresh_fact), _path(warehouse, FACT), DAY, cutoff)
+    return sinks.replace_window(spark, fresh_fact, _path(warehouse, FACT), PART, "order_date", cutoff,
+                                arrange=_clustered)
 
 
 # ------------------------------------------------------------ organisations

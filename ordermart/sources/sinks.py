@@ -3,7 +3,7 @@
 Tables are folders of Parquet (or ORC) files addressed by path. A full
 rebuild is written to a staging folder first and then published over the
 served folder, so a failed build never leaves a half-written served table
-behind. Trailing-window refreshes rewrite only the affected day partitions.
+behind. Trailing-window refreshes rewrite only the affected month partitions.
 
 The library removes only staging folders that this process wrote in the
 same run; served tables are replaced through Spark's own overwrite.
@@ -12,6 +12,7 @@ same run; served tables are replaced through Spark's own overwrite.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,28 +98,39 @@ def keep_rows(df: DataFrame, delete_when) -> DataFrame:
     return df.filter(~F.coalesce(delete_when, F.lit(False)))
 
 
-def replace_window(spark: SparkSession, fresh: DataFrame, target: str, day_col: str,
-                   cutoff: dt.date, fmt: str = "parquet") -> DataFrame:
-    """Swap the trailing window of a day-partitioned table for freshly computed rows.
-
-    ``fresh`` holds the recomputed rows of every day on or after ``cutoff``
-    (and no others). Days that have fresh rows are replaced partition by
-    partition; window days that lost all their rows are overwritten with an
-    empty partition, so no stale row survives. Days before the cutoff are not
-    touched. Each step is an idempotent overwrite, so rerunning after a stop
-    at any point converges to the same table. Partitions are replaced one
-    job at a time, so readers may briefly see a mix of old and new days.
+def replace_window(spark: SparkSession, fresh: DataFrame, target: str, part_col: str, date_col: str,
+                   cutoff: dt.date, fmt: str = "parquet",
+                   arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Swap the trailing window of a month-partitioned table for freshly computed rows.
+
+    ``fresh`` holds the recomputed rows of every date on or after ``cutoff``
+    (rows before it are ignored); ``part_col`` is the integer yyyyMM month of
+    ``date_col``. Every month from the cutoff's month on is replaced. The
+    boundary month keeps its served rows dated before the cutoff: they are
+    staged together with the fresh rows, and each touched month is then
+    overwritten from the staging folder, so the window is computed once.
+    Months of the window left with no rows are overwritten with an empty
+    partition, so no stale row survives; earlier months are not touched.
+    Each step is an idempotent overwrite, so rerunning after a stop at any
+    point converges to the same table. Months are replaced in one job, but
+    not atomically: readers may briefly see a mix of old and new months.
+    ``arrange`` lays out the rows for writing (partitioning, ordering).
     """
-    cutoff_s = cutoff.isoformat()
-    fresh = fresh.filter(F.col(day_col) >= F.lit(cutoff_s))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).format(fmt).save(target))
+    first = cutoff.year * 100 + cutoff.month
+    since = F.to_date(F.col(date_col)) >= F.lit(cutoff)
     served = spark.read.format(fmt).load(target)
-    # Both sides are at most one row per day of the window.
-    fresh_days = {r[0] for r in fresh.select(F.col(day_col).cast("string")).distinct().collect()}
-    old_days = {r[0] for r in served.filter(F.col(day_col) >= F.lit(cutoff_s))
-                .select(F.col(day_col).cast("string")).distinct().collect()}
-    empty = spark.createDataFrame([], served.drop(day_col).schema)
-    for day in sorted(old_days - fresh_days):
-        empty.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{day_col}={day}")
+    kept = served.filter((F.col(part_col) == F.lit(first)) & ~since)
+    rows = fresh.filter(since).unionByName(kept.select(*fresh.columns))
+    staged = stage(arrange(rows) if arrange else rows, target, fmt, [part_col])
+    # At most one row per month of the window on each side.
+    old_parts = {r[0] for r in served.filter(F.col(part_col) >= F.lit(first))
+                 .select(part_col).distinct().collect()}
+    new = spark.read.format(fmt).load(staged)
+    new_parts = {r[0] for r in new.select(part_col).distinct().collect()}
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).format(fmt).save(target))
+    empty = spark.createDataFrame([], new.drop(part_col).schema)
+    for part in sorted(old_parts - new_parts):
+        empty.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{part_col}={part}")
+    drop_staging(spark, staged)
     return spark.read.format(fmt).load(target)
