@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ordermart.config import DEFAULT, Settings
 from ordermart.functions import to_local
-from ordermart.operators import clusters, cohorts, integrity, invoices, listings, monetization, orders, orgs, shipments
+from ordermart.operators import (clusters, cohorts, integrity, invoices, listings, monetization, orders, orgs,
+                                 shipments, tags)
 from ordermart.plans import builds, facts, reports
 from ordermart.session import shared_scratch_dir, warehouse_dir
 from ordermart.sources import Sources
@@ -486,6 +487,20 @@ def order_billing_context(spark: SparkSession, folder: str, cfg: Settings = DEFA
         F.col("delivered_date").alias("delivered"), "delivered_month")
 
 
+def seller_unit_identity(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Identity of the ship-from (selling head-office) unit of each resolved commission line."""
+    src = _src(spark, folder)
+    inc = facts.included(facts.fact_lines(src, cfg))
+    resolved = monetization.commission_resolution(inc, monetization.commission_lines(src["order_commissions"], cfg))
+    billing = resolved.select("order_line_id", "line_commission_line_id", "order_commission_line_id").join(
+        inc.select("order_line_id", "order_id", "seller_org_id"), "order_line_id", "inner")
+    units = tags.org_units(src["orgs"], orgs.org_attributes(src["orgs"], cfg))
+    return tags.seller_unit_identity(billing, units).select(
+        "order_line_id", "line_commission_line_id", "order_commission_line_id", "order_id",
+        "seller_org_id", "ship_from_unit_id", "seller_legal_name", "seller_trade_name", "seller_gstin",
+        "seller_unit_state", "seller_unit_city")
+
+
 def commission_take_rate(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     lines = monetization.commission_lines(_src(spark, folder)["order_commissions"], cfg)
     return reports.commission_take_rate(lines)

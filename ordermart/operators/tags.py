@@ -1,0 +1,258 @@
+"""Descriptive tags and lookups attached to fact lines, organisations and billing rows.
+
+Most tags come from mapping tables kept outside the transactional sources:
+buyer and seller segments, order cohorts and types, distribution orders,
+zones, districts, tax-id overrides, the logistics SKU catalogue, token
+collections and fulfilment routes. Each is passed in as a DataFrame.
+
+Mappings are reduced to one row per key before they are joined (a repeated
+key would otherwise multiply fact lines); the tie-break is the smallest
+value, so results never depend on row order. A mapping is broadcast only
+when a count shows it holds at most ``BROADCAST_ROWS`` keys; a larger one
+(a SKU catalogue grows with the assortment) is joined with an ordinary
+shuffle join that adaptive execution may still turn into a broadcast from
+measured sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordermart.operators.orgs import address_columns, distinct_orgs
+from ordermart.operators.relational import current_rows, top1_per_key
+
+# Largest mapping (in keys) that is broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def one_per_key(mapping: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key with the smallest value of each column; NULL keys are dropped."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return mapping.filter(present).groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
+
+
+def lookup(df: DataFrame, mapping: DataFrame, on: Sequence[str] | Column, max_rows: int = BROADCAST_ROWS,
+           how: str = "left") -> DataFrame:
+    """Join ``df`` with a mapping, broadcasting it only when it is proven small."""
+    small = mapping.limit(max_rows + 1).count() <= max_rows
+    return df.join(F.broadcast(mapping) if small else mapping, on, how)
+
+
+def _normal_city(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.initcap(F.trim(F.lower(c)))
+
+
+# ------------------------------------------------------------------ SKU weight
+
+def unit_weights(catalogue: DataFrame) -> DataFrame:
+    """Latest unit weight per SKU from a logistics catalogue.
+
+    ``catalogue``: item_id, unit_weight_gms, updated_at. The SKU is the
+    28 characters from position 33 of the item id; the row with the latest
+    ``updated_at`` wins (NULL times last, then the smaller weight).
+    """
+    rows = catalogue.select(F.substring("item_id", 33, 28).alias("sku"), "unit_weight_gms", "updated_at")
+    top = top1_per_key(rows.filter(F.col("sku").isNotNull() & (F.col("sku") != "")), ["sku"],
+                       [F.col("updated_at").desc_nulls_last(), F.col("unit_weight_gms").asc_nulls_last()])
+    return top.select("sku", "unit_weight_gms")
+
+
+def with_unit_weight(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Attach ``unit_weight_gms`` to lines by ``sales_unit_id``; NULL without a catalogue row."""
+    w = weights.select(F.col("sku").alias("sales_unit_id"), "unit_weight_gms")
+    return lookup(lines, w, ["sales_unit_id"])
+
+
+# ---------------------------------------------------------- fulfilment route
+
+def unit_addresses(units: DataFrame) -> DataFrame:
+    """Per unit: city, state, pincode and the comma-joined six-part address.
+
+    ``units``: unit_id and an ``address`` JSON document shaped like a
+    head-office address. The joined address is NULL when any part is.
+    """
+    cols = address_columns("address")
+    return units.dropDuplicates(["unit_id"]).select(
+        "unit_id", cols["address"].alias("address"), cols["city"].alias("city"),
+        cols["state"].alias("state"), cols["pincode"].alias("pincode"))
+
+
+ROUTE_FIELDS = ["address", "city", "state", "pincode"]
+
+
+def latest_fulfillment_route(routes: DataFrame, units: DataFrame) -> DataFrame:
+    """Per order, the live route row with the latest ``updated_at``, with both unit addresses.
+
+    ``routes``: order_id, fulfillment_centre_id, ship_from_unit_id,
+    ship_to_unit_id, updated_at, current_active. Ties on the time keep the
+    smallest (centre, ship-from, ship-to). Addresses are attached as
+    ``ship_to_*`` and ``ship_from_*``.
+    """
+    live = current_rows(routes).filter(F.col("order_id").isNotNull())
+    top = top1_per_key(live, ["order_id"], [
+        F.col("updated_at").desc_nulls_last(), F.col("fulfillment_centre_id").asc_nulls_last(),
+        F.col("ship_from_unit_id").asc_nulls_last(), F.col("ship_to_unit_id").asc_nulls_last()])
+    out = top.select("order_id", "fulfillment_centre_id", "ship_from_unit_id", "ship_to_unit_id",
+                     F.col("updated_at").alias("route_updated_at"))
+    addr = unit_addresses(units)
+    for role in ("ship_to", "ship_from"):
+        side = addr.select(F.col("unit_id").alias(f"{role}_unit_id"),
+                           *[F.col(f).alias(f"{role}_{f}") for f in ROUTE_FIELDS])
+        out = out.join(side, f"{role}_unit_id", "left")
+    return out
+
+
+# ------------------------------------------------------------------- tokens
+
+def token_flags(orders: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``token_taken`` is 'YES' when a token was collected for the order, else 'NO'.
+
+    ``tokens``: order_id, token_amount_paise; a collection counts when its
+    amount is positive.
+    """
+    taken = (tokens.filter(F.col("token_amount_paise") > 0).select("order_id").distinct()
+             .withColumn("__taken", F.lit(True)))
+    return lookup(orders.select("order_id"), taken, ["order_id"]).select(
+        "order_id", F.when(F.col("__taken"), F.lit("YES")).otherwise(F.lit("NO")).alias("token_taken"))
+
+
+# ------------------------------------------------------------- segment tags
+
+def segment_tags(lines: DataFrame, buyer_segments: DataFrame, seller_segments: DataFrame,
+                 order_types: DataFrame, cohorts: DataFrame, distribution_orders: DataFrame) -> DataFrame:
+    """Buyer, seller, order-cohort and distribution tags of each line.
+
+    * ``buyer_tag`` / ``seller_tag``: the segment of the buyer / seller org
+      (mappings org_id, segment).
+    * ``order_tag``: the buyer's cohort type (mapping buyer_id, cohort_type)
+      when it contains 'cohort', else the order's type (mapping order_id,
+      order_type).
+    * ``distribution``: 'Distribution' when the order is a distribution
+      order (mapping order_id), else NULL.
+    """
+    buyers = one_per_key(buyer_segments, ["org_id"], ["segment"]).select(
+        F.col("org_id").alias("buyer_org_id"), F.col("segment").alias("buyer_tag"))
+    sellers = one_per_key(seller_segments, ["org_id"], ["segment"]).select(
+        F.col("org_id").alias("seller_org_id"), F.col("segment").alias("seller_tag"))
+    types = one_per_key(order_types, ["order_id"], ["order_type"]).withColumnRenamed(
+        "order_type", "__order_map_type")
+    cohort = one_per_key(cohorts, ["buyer_id"], ["cohort_type"]).withColumnRenamed(
+        "buyer_id", "buyer_org_id")
+    dist = (distribution_orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+            .withColumn("__dist", F.lit(True)))
+    df = lines.select("order_line_id", "order_id", "buyer_org_id", "seller_org_id")
+    for mapping, key in ((buyers, "buyer_org_id"), (sellers, "seller_org_id"), (types, "order_id"),
+                         (cohort, "buyer_org_id"), (dist, "order_id")):
+        df = lookup(df, mapping, [key])
+    order_tag = (F.when(F.col("cohort_type").contains("cohort"), F.col("cohort_type"))
+                 .otherwise(F.col("__order_map_type")))
+    return df.select("order_line_id", "buyer_tag", "seller_tag", order_tag.alias("order_tag"),
+                     F.when(F.col("__dist"), F.lit("Distribution")).alias("distribution"))
+
+
+# ----------------------------------------------------------------- geo tags
+
+def top_cities(lines: DataFrame, n: int = 60, city_col: str = "buyer_city",
+               value_col: str = "total_line_paise") -> DataFrame:
+    """The ``n`` cities with the largest value (ties by name), as one ``city`` column.
+
+    Cities are compared trimmed and in initial capitals. Planned as a
+    partial aggregation per city followed by a distributed top-k, so no task
+    sees more than its share of cities.
+    """
+    per_city = (lines.select(_normal_city(city_col).alias("city"), F.col(value_col).alias("__v"))
+                .filter(F.col("city").isNotNull() & (F.col("city") != ""))
+                .groupBy("city").agg(F.sum("__v").alias("__v")))
+    return per_city.orderBy(F.col("__v").desc_nulls_last(), F.col("city")).limit(n).select("city")
+
+
+def geo_tags(lines: DataFrame, zones: DataFrame, cities: DataFrame, districts: DataFrame) -> DataFrame:
+    """Zone, top-city and district tags of each line.
+
+    * ``zone``: mapping (category, state, zone) on the listing category and
+      the buyer's head-office state.
+    * ``top_city``: the ship-to (buyer head-office) city when it is one of
+      ``cities``, else 'Others'; NULL without a city.
+    * ``district``: mapping (pincode, district) on the ship-to pincode.
+    """
+    zone = one_per_key(zones, ["category", "state"], ["zone"]).withColumnRenamed("state", "buyer_state")
+    top = cities.select(_normal_city("city").alias("__city")).distinct().withColumn("__top", F.lit(True))
+    dist = one_per_key(districts.withColumn("pincode", F.trim(F.col("pincode").cast("string"))),
+                       ["pincode"], ["district"]).withColumnRenamed("pincode", "__pin")
+    df = lines.select("order_line_id", "category", "buyer_state", "buyer_city",
+                      F.trim(F.col("buyer_pincode").cast("string")).alias("__pin"),
+                      _normal_city("buyer_city").alias("__city"))
+    df = lookup(df, zone, ["category", "buyer_state"])
+    df = lookup(df, top, ["__city"])
+    df = lookup(df, dist, ["__pin"])
+    city_tag = (F.when(F.col("__city").isNull(), F.lit(None).cast("string"))
+                .when(F.col("__top"), F.col("__city")).otherwise(F.lit("Others")))
+    return df.select("order_line_id", "zone", city_tag.alias("top_city"), "district")
+
+
+# ----------------------------------------------------------------- org tags
+
+def org_tags(profile: DataFrame, buyer_tags: DataFrame, cities: DataFrame,
+             tax_overrides: DataFrame) -> DataFrame:
+    """Buyer tag, top-city tag and tax-id override of each organisation.
+
+    * ``buyer_tag``: mapping (org_id, tag).
+    * ``top_city``: the head-office city when among ``cities``, else 'Others'.
+    * ``gstin_value``: an override row for the org (org_id, gstin_value)
+      replaces the profile's value, even when the override is NULL.
+    """
+    tags = one_per_key(buyer_tags, ["org_id"], ["tag"]).withColumnRenamed("tag", "buyer_tag")
+    top = cities.select(_normal_city("city").alias("__city")).distinct().withColumn("__top", F.lit(True))
+    over = one_per_key(tax_overrides, ["org_id"], ["gstin_value"]).select(
+        "org_id", F.col("gstin_value").alias("__override"), F.lit(True).alias("__has_override"))
+    df = profile.select("org_id", "city", "gstin_value", _normal_city("city").alias("__city"))
+    df = lookup(df, tags, ["org_id"])
+    df = lookup(df, top, ["__city"])
+    df = lookup(df, over, ["org_id"])
+    city_tag = (F.when(F.col("__city").isNull(), F.lit(None).cast("string"))
+                .when(F.col("__top"), F.col("__city")).otherwise(F.lit("Others")))
+    gstin = F.when(F.col("__has_override"), F.col("__override")).otherwise(F.col("gstin_value"))
+    return df.select("org_id", "buyer_tag", city_tag.alias("top_city"), gstin.alias("gstin_value"))
+
+
+# --------------------------------------------------------- seller identity
+
+def org_units(orgs: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Identity of each organisation's head-office unit.
+
+    ``legal_name`` is the registered display name without line breaks;
+    ``trade_name`` is the same name trimmed with inner white space collapsed;
+    ``gstin`` is the organisation's tax id; state and city come from the
+    head-office address.
+    """
+    addr = address_columns()
+    units = distinct_orgs(orgs).select(
+        "org_id", F.col("head_office_org_unit_ref").alias("unit_id"),
+        addr["state"].alias("unit_state"), addr["city"].alias("unit_city"))
+    names = attributes.select(
+        "org_id", F.col("org_name").alias("legal_name"),
+        F.trim(F.regexp_replace("org_name", r"\s+", " ")).alias("trade_name"),
+        F.col("gstin_value").alias("gstin"))
+    return units.join(names, "org_id", "left")
+
+
+def seller_unit_identity(billing_lines: DataFrame, units: DataFrame) -> DataFrame:
+    """Legal name, trade name, tax id, state and city of each billing line's ship-from unit.
+
+    The ship-from unit is the selling organisation's head-office unit.
+    ``billing_lines`` must carry ``seller_org_id``.
+    """
+    u = units.select(F.col("org_id").alias("seller_org_id"),
+                     F.col("unit_id").alias("ship_from_unit_id"),
+                     F.col("legal_name").alias("seller_legal_name"),
+                     F.col("trade_name").alias("seller_trade_name"),
+                     F.col("gstin").alias("seller_gstin"),
+                     F.col("unit_state").alias("seller_unit_state"),
+                     F.col("unit_city").alias("seller_unit_city"))
+    return billing_lines.join(u, "seller_org_id", "left")

@@ -1,0 +1,129 @@
+"""Tag and lookup operators on small hand-built rows, odd rows included."""
+
+import datetime as dt
+
+from ordermart.operators import tags
+
+
+def _map(rows):
+    return {r[0]: tuple(r[1:]) for r in rows}
+
+
+def test_one_per_key_drops_null_keys_and_keeps_smallest(spark):
+    df = spark.createDataFrame([("a", "z"), ("a", "b"), (None, "x"), ("c", None)], "k string, v string")
+    got = _map(tags.one_per_key(df, ["k"], ["v"]).collect())
+    assert got == {"a": ("b",), "c": (None,)}
+
+
+def test_lookup_never_multiplies_rows_and_works_without_broadcast(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, k string")
+    mapping = tags.one_per_key(
+        spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, v string"), ["k"], ["v"])
+    for limit in (10, 0):  # broadcast, then a plain shuffle join
+        got = _map(tags.lookup(facts, mapping, ["k"], max_rows=limit).select("id", "v").collect())
+        assert got == {1: ("x",), 2: ("z",), 3: (None,)}
+
+
+def test_unit_weight_takes_latest_version(spark):
+    prefix = "X" * 32
+    cat = spark.createDataFrame([
+        (prefix + "SKU-1", 100, dt.datetime(2024, 1, 1)),
+        (prefix + "SKU-1", 120, dt.datetime(2025, 1, 1)),
+        (prefix + "SKU-1", 1, None),             # undated rows lose to dated ones
+        (prefix + "SKU-2", 7, None),
+        (prefix + "SKU-3", 30, dt.datetime(2025, 1, 1)),
+        (prefix + "SKU-3", 20, dt.datetime(2025, 1, 1)),   # tie on time: smaller weight
+        ("short", 5, dt.datetime(2025, 1, 1)),   # no SKU part
+    ], "item_id string, unit_weight_gms bigint, updated_at timestamp")
+    lines = spark.createDataFrame([("L1", "SKU-1"), ("L2", "SKU-2"), ("L3", "SKU-3"), ("L4", "SKU-9"),
+                                   ("L5", None)], "order_line_id string, sales_unit_id string")
+    got = _map(tags.with_unit_weight(lines, tags.unit_weights(cat))
+               .select("order_line_id", "unit_weight_gms").collect())
+    assert got == {"L1": (120,), "L2": (7,), "L3": (20,), "L4": (None,), "L5": (None,)}
+
+
+def test_latest_route_per_order_with_addresses(spark):
+    routes = spark.createDataFrame([
+        ("O1", "FC1", "U1", "U2", dt.datetime(2024, 1, 1), 1),
+        ("O1", "FC2", "U1", "U3", dt.datetime(2024, 2, 1), 1),
+        ("O1", "FC9", "U1", "U3", dt.datetime(2024, 3, 1), 0),   # superseded
+        ("O2", "FC1", "U9", "U2", None, 1),
+        (None, "FC1", "U1", "U2", dt.datetime(2024, 1, 1), 1),
+    ], "order_id string, fulfillment_centre_id string, ship_from_unit_id string, ship_to_unit_id string, "
+       "updated_at timestamp, current_active int")
+    doc = ('{"address_line1": "1 Road", "address_line2": "B", "address_line3": "C", '
+           '"city": "Town", "state": "ST", "pincode": 123456}')
+    units = spark.createDataFrame([("U1", doc), ("U3", '{"city": "Only"}'), ("U3", '{"city": "Only"}')],
+                                  "unit_id string, address string")
+    got = {r["order_id"]: r for r in tags.latest_fulfillment_route(routes, units).collect()}
+    assert set(got) == {"O1", "O2"}
+    assert got["O1"]["fulfillment_centre_id"] == "FC2"
+    assert got["O1"]["ship_from_address"] == "1 Road,B,C,Town,ST,123456"
+    assert got["O1"]["ship_to_city"] == "Only" and got["O1"]["ship_to_address"] is None
+    assert got["O2"]["ship_from_city"] is None
+
+
+def test_token_flags(spark):
+    heads = spark.createDataFrame([("O1",), ("O2",), ("O3",)], "order_id string")
+    tokens = spark.createDataFrame([("O1", 500), ("O1", 500), ("O2", 0), ("O9", 100)],
+                                   "order_id string, token_amount_paise bigint")
+    assert _map(tags.token_flags(heads, tokens).collect()) == {"O1": ("YES",), "O2": ("NO",), "O3": ("NO",)}
+
+
+def test_segment_tags_cohort_beats_order_type(spark):
+    lines = spark.createDataFrame([("L1", "O1", "B1", "S1"), ("L2", "O2", "B2", "S2"), ("L3", "O3", None, "S1")],
+                                  "order_line_id string, order_id string, buyer_org_id string, seller_org_id string")
+    got = _map(tags.segment_tags(
+        lines,
+        spark.createDataFrame([("B1", "Key"), ("B1", "Anchor")], "org_id string, segment string"),
+        spark.createDataFrame([("S1", "Top")], "org_id string, segment string"),
+        spark.createDataFrame([("O1", "Dummy"), ("O2", "Bulk")], "order_id string, order_type string"),
+        spark.createDataFrame([("B1", "cohort_a"), ("B2", "Dummy")], "buyer_id string, cohort_type string"),
+        spark.createDataFrame([("O2",)], "order_id string")).collect())
+    assert got == {"L1": ("Anchor", "Top", "cohort_a", None), "L2": (None, None, "Bulk", "Distribution"),
+                   "L3": (None, "Top", None, None)}
+
+
+def test_top_cities_and_geo_tags(spark):
+    lines = spark.createDataFrame([
+        ("L1", "Cat", "S1", " pune ", "411001", 500),
+        ("L2", "Cat", "S1", "Pune", "411001", 100),
+        ("L3", "Cat", "S2", "Agra", 282001, 550),
+        ("L4", None, "S2", "Zira", None, 10),
+        ("L5", "Cat", None, None, "1", 1),
+    ], "order_line_id string, category string, buyer_state string, buyer_city string, "
+       "buyer_pincode string, total_line_paise long")
+    top = tags.top_cities(lines, n=2)
+    assert sorted(r[0] for r in top.collect()) == ["Agra", "Pune"]
+    zones = spark.createDataFrame([("Cat", "S1", "West"), ("Cat", "S1", "Alt")], "category string, state string, zone string")
+    districts = spark.createDataFrame([("411001", "Pune D"), ("282001", "Agra D")], "pincode string, district string")
+    got = _map(tags.geo_tags(lines, zones, top, districts).collect())
+    assert got == {"L1": ("Alt", "Pune", "Pune D"), "L2": ("Alt", "Pune", "Pune D"),
+                   "L3": (None, "Agra", "Agra D"), "L4": (None, "Others", None), "L5": (None, None, None)}
+
+
+def test_org_tags_override_applies_even_when_null(spark):
+    profile = spark.createDataFrame([("A", "Pune", "G-A"), ("B", "Agra", "G-B"), ("C", None, "G-C")],
+                                    "org_id string, city string, gstin_value string")
+    got = _map(tags.org_tags(
+        profile,
+        spark.createDataFrame([("A", "Strategic")], "org_id string, tag string"),
+        spark.createDataFrame([("pune",)], "city string"),
+        spark.createDataFrame([("B", None), ("C", "G-NEW")], "org_id string, gstin_value string")).collect())
+    assert got == {"A": ("Strategic", "Pune", "G-A"), "B": (None, "Others", None), "C": (None, None, "G-NEW")}
+
+
+def test_seller_unit_identity(spark):
+    orgs = spark.createDataFrame([
+        ("S1", "Acme\n  Traders ", "U-S1", '{"city": "Pune", "state": "MH"}'),
+        ("S1", "Acme\n  Traders ", "U-S1", '{"city": "Pune", "state": "MH"}'),
+    ], "org_id string, display_name string, head_office_org_unit_ref string, head_office_address string")
+    attrs = spark.createDataFrame([("S1", "Acme  Traders ", "27ABCDE1234F1Z5")],
+                                  "org_id string, org_name string, gstin_value string")
+    lines = spark.createDataFrame([("L1", "S1"), ("L2", "S9")], "order_line_id string, seller_org_id string")
+    got = {r["order_line_id"]: r for r in tags.seller_unit_identity(lines, tags.org_units(orgs, attrs)).collect()}
+    assert got["L1"]["ship_from_unit_id"] == "U-S1"
+    assert got["L1"]["seller_trade_name"] == "Acme Traders"
+    assert got["L1"]["seller_legal_name"] == "Acme  Traders "
+    assert (got["L1"]["seller_unit_city"], got["L1"]["seller_unit_state"]) == ("Pune", "MH")
+    assert got["L2"]["seller_legal_name"] is None
