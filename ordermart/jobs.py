@@ -383,7 +383,7 @@ def order_line_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT
     if not (table_exists(spark, f"{wh}/{builds.BASE}") and table_exists(spark, f"{wh}/{builds.FACT}")):
         _built_fact(spark, folder, cfg)
     fact = builds.refresh_order_lines(spark, src, wh, cfg)
-    return fact.select("order_line_id", "order_date", *FACT_BUILD_COLUMNS[1:11],
+    return fact.select("order_line_id", "order_date", *FACT_BUILD_COLUMNS[1:10],
                        "buyer_overall_newrep", "buyer_month_newrep")
 
 
