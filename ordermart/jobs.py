@@ -235,12 +235,12 @@ def true_category_buyer(spark: SparkSession, folder: str, cfg: Settings = DEFAUL
 
 
 def first_last_order_dates(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    lines = facts.fact_lines(_src(spark, folder), cfg)
+    lines = facts.fact_lines(_src(spark, folder), cfg, reuse=True)
     return cohorts.first_last_order_dates(facts.included(lines))
 
 
 def _lines_with_flags(src: Sources, cfg: Settings, grains=None, **kw) -> DataFrame:
-    lines = facts.fact_lines(src, cfg, **kw)
+    lines = facts.fact_lines(src, cfg, reuse=True, **kw)
     lines = cohorts.with_first_last(lines, facts.included(lines), grains=grains)
     return lines.withColumns(cohorts.newrep_columns(grains=grains))
 

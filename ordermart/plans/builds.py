@@ -133,7 +133,7 @@ def refresh_order_lines(spark: SparkSession, src, warehouse: str, cfg: Settings
     lines per shipment) come from all of the sources, not only the window.
     """
     cutoff = cfg.refresh_cutoff
-    history = facts.fact_lines(src, cfg)
+    history = facts.fact_lines(src, cfg, reuse=True)
     shipment_counts = shipments.lines_per_shipment(
         facts.line_inputs(src, fulfilment=True).join(
             history.select("order_line_id"), "order_line_id", "left_semi"))

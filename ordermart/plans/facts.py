@@ -45,6 +45,7 @@ from ordermart.operators.shipments import (
     shipment_logistics_charge,
     shipment_milestones,
 )
+from ordermart.sources.sinks import materialize
 
 ORDER_CALENDAR = ["order_date_time", "order_date", "order_wk", "order_month", "partition_date"]
 
@@ -81,7 +82,8 @@ def line_inputs(src, *, fulfilment: bool = False, invoice_totals: bool = False)
 
 def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
                category_buyer: bool = False, orders: DataFrame | None = None,
-               history: DataFrame | None = None, shipment_counts: DataFrame | None = None) -> DataFrame:
+               history: DataFrame | None = None, shipment_counts: DataFrame | None = None,
+               reuse: bool | None = None) -> DataFrame:
     """Base-fact lines with amounts, calendar, parties, listing and ``include``.
 
     ``shipments`` attaches fulfilment, goods invoice, logistics and shipment
@@ -90,6 +92,11 @@ def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
     (lines with buyer, category and order time) and ``shipment_counts``
     (lines per shipment) let a partial rebuild take those aggregates from
     all of history instead of from its own lines.
+
+    ``reuse`` writes the lines once (after ``include``) to the shared
+    scratch folder, for callers that read them several times; it defaults
+    to on when shipments or true_category_buyer are attached, since both
+    read the lines more than once.
     """
     lines = line_inputs(src, fulfilment=shipments)
     ctx = orders if orders is not None else order_context(src, cfg)
@@ -99,6 +106,8 @@ def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
     df = df.withColumns(amount_columns()).withColumns(promotion_columns())
     df = df.join(listing_attributes(src["listings"]), "listing_id", "left")
     df = df.withColumn("include", include_column(cfg)).drop(*RULE_PARTS)
+    if reuse or (reuse is None and (shipments or category_buyer)):
+        df = materialize(df, "fact_lines")
     if category_buyer:
         df = true_category_buyer(df, history)
     if shipments:

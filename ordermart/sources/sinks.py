@@ -12,11 +12,14 @@ same run; served tables are replaced through Spark's own overwrite.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.session import shared_scratch_dir
+
 # Staging folders written by this process in this run; only these may be removed.
 _OWN_STAGING: set[str] = set()
 
@@ -93,6 +96,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once as Parquet in the shared scratch folder and read it back.
+
+    Steps that use the result several times then scan only the columns they
+    need instead of recomputing the joins behind it, and a lost executor
+    recomputes from these files rather than from the sources. The folder is
+    the session's checkpoint folder (``spark.checkpoint.dir``), which must be
+    shared storage on a cluster; every call writes a new subfolder.
+    """
+    spark = df.sparkSession
+    path = f"{shared_scratch_dir(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_rows(df: DataFrame, delete_when) -> DataFrame:
     """Rows that survive ``DELETE ... WHERE delete_when``; a NULL test keeps the row."""
     return df.filter(~F.coalesce(delete_when, F.lit(False)))
