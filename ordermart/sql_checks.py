@@ -580,6 +580,16 @@ RES = """res AS (
   LEFT JOIN (SELECT * FROM clx WHERE orderlineid IS NULL) O ON O.orderid = i.order_id)"""
 COMMISSION_RESOLUTION_SQL = _with(*FACT, CLX, RES) + "SELECT * FROM res"
 
+SELLER_UNIT_IDENTITY_SQL = _with(*FACT, CLX, RES, ORG1, OATTR) + f"""
+SELECT r.order_line_id, r.line_commission_line_id, r.order_commission_line_id, i.order_id, i.seller_org_id,
+  o.head_office_org_unit_ref AS ship_from_unit_id, a.org_name AS seller_legal_name,
+  trim(regexp_replace(a.org_name, '\\s+', ' ', 'g')) AS seller_trade_name, a.gstin_value AS seller_gstin,
+  {_js("o.head_office_address", "$.state")} AS seller_unit_state,
+  {_js("o.head_office_address", "$.city")} AS seller_unit_city
+FROM res r JOIN inc i USING (order_line_id)
+LEFT JOIN org1 o ON o.org_id = i.seller_org_id
+LEFT JOIN oattr a ON a.org_id = i.seller_org_id"""
+
 LBP = """lbp AS (
   SELECT shipment_group_id, buyer_org_id AS log_billed_to, seller_org_id AS log_billed_by,
     sum(amount_in_paisa) / 100.0 AS logistics_amount
