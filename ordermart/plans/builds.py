@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ordermart.config import DEFAULT, Settings
 from ordermart.functions import epoch_ms_to_local_date
 from ordermart.operators import cohorts, invoices, monetization, orgs, shipments
+from ordermart.operators.orders import live_order_headers
 from ordermart.operators.relational import left_join_on_key
 from ordermart.plans import facts
 from ordermart.sources import sinks
@@ -111,12 +112,16 @@ def build_order_line_fact(spark: SparkSession, src, warehouse: str, cfg: Setting
 def _window_sources(src, cfg: Settings):
     """Sources restricted to orders whose local order day is on or after the cutoff.
 
-    The header filter is a plain comparison on the UTC instant, so it is
-    pushed into the Parquet scan; lines, tax and shipments then follow
-    through the joins.
+    The order time is that of the live header version the fact uses, so an
+    order with several live versions is placed in the window exactly as a
+    full rebuild places it. All versions of those orders are kept (the
+    cancelled-value rule reads superseded ones); lines, tax and shipments
+    then follow through the joins.
     """
     start = cfg.local_midnight_as_utc(cfg.refresh_cutoff)
-    headers = src["seller_orders"].filter(F.col("created_at") >= _utc_literal(start))
+    chosen = live_order_headers(src["seller_orders"]).filter(
+        F.col("created_at") >= _utc_literal(start)).select("order_id")
+    headers = src["seller_orders"].join(chosen, "order_id", "left_semi")
     return src.with_frames(seller_orders=headers)
 
 

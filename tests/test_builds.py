@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
@@ -16,8 +17,10 @@ def _rows(df):
     return compare.spark_rows(df.select(*sorted(df.columns)))
 
 
-def test_refresh_equals_rebuild_and_is_idempotent(spark, sample, scratch):
-    src = Sources(spark, sample)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_refresh_equals_rebuild_and_is_idempotent(spark, request, scratch, tables):
+    """Also on the odd tables, where an order may have two live header versions with different times."""
+    src = Sources(spark, request.getfixturevalue(tables))
     wh = os.path.join(scratch, "warehouse")
     builds.build_order_line_base(spark, src, wh)
     built = builds.build_order_line_fact(spark, src, wh)
