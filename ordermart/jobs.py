@@ -18,6 +18,8 @@ from ordermart.operators import (clusters, cohorts, integrity, invoices, listing
 from ordermart.plans import builds, facts, reports
 from ordermart.session import shared_scratch_dir, warehouse_dir
 from ordermart.sources import Sources
+from ordermart.sources import sinks
+from ordermart.sources.schemas import SCHEMAS
 from ordermart.sources.sinks import table_exists
 from ordermart.streaming import changelog
 from ordermart.streaming import jobs as sjobs
@@ -366,8 +368,35 @@ def order_line_base_build(spark: SparkSession, folder: str, cfg: Settings = DEFA
 
 def _built_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
     src, wh = _src(spark, folder), _warehouse(spark, folder)
+    stamp = _source_stamp(spark, folder)
     builds.build_order_line_base(spark, src, wh, cfg)
-    return builds.build_order_line_fact(spark, src, wh, cfg)
+    fact = builds.build_order_line_fact(spark, src, wh, cfg)
+    _FRESH_FACTS[(wh, cfg)] = stamp
+    return fact
+
+
+# Published facts built in this application: (warehouse, settings) -> source fingerprint at build time.
+_FRESH_FACTS: dict[tuple[str, Settings], str] = {}
+
+
+def _source_stamp(spark: SparkSession, folder: str) -> str:
+    return sinks.fingerprint(spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in SCHEMAS])
+
+
+def _current_fact(spark: SparkSession, folder: str, cfg: Settings) -> None:
+    """Make sure the published base and enriched facts reflect the current sources.
+
+    A fact built earlier in this application with the same settings is
+    reused when no source file has changed since (same names, sizes and
+    modification times), so downstream builds run after a fact build don't
+    rebuild it; otherwise it is rebuilt.
+    """
+    wh = _warehouse(spark, folder)
+    built = _FRESH_FACTS.get((wh, cfg))
+    if (built is not None and built == _source_stamp(spark, folder)
+            and table_exists(spark, f"{wh}/{builds.BASE}") and table_exists(spark, f"{wh}/{builds.FACT}")):
+        return
+    _built_fact(spark, folder, cfg)
 
 
 def order_line_fact_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -409,7 +438,7 @@ def org_profile_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT)
 def org_summary_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     src, wh = _src(spark, folder), _warehouse(spark, folder)
     builds.build_org_profile(spark, src, wh, cfg)
-    _built_fact(spark, folder, cfg)
+    _current_fact(spark, folder, cfg)
     return builds.build_org_summary(spark, src, wh, cfg).select(*SUMMARY_COLUMNS)
 
 
@@ -424,7 +453,7 @@ MART_COLUMNS = [
 
 def monetization_mart_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     src, wh = _src(spark, folder), _warehouse(spark, folder)
-    _built_fact(spark, folder, cfg)
+    _current_fact(spark, folder, cfg)
     return builds.build_monetization(spark, src, wh, cfg).select(*MART_COLUMNS)
 
 

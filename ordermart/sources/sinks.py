@@ -111,6 +111,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths`` (name, size, modification time).
+
+    Listing only: no file is read. Missing paths count as empty.
+    """
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for p in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            digest.update(f"{p}:missing;".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        digest.update(";".join(sorted(entries)).encode())
+    return digest.hexdigest()
+
+
 def keep_rows(df: DataFrame, delete_when) -> DataFrame:
     """Rows that survive ``DELETE ... WHERE delete_when``; a NULL test keeps the row."""
     return df.filter(~F.coalesce(delete_when, F.lit(False)))

@@ -3,11 +3,13 @@
 import dataclasses
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 import compare
+from ordermart import jobs
 from ordermart.config import DEFAULT
 from ordermart.plans import builds
 from ordermart.sources import Sources
@@ -72,3 +74,24 @@ def test_date_filter_prunes_months(spark, sample, scratch):
             .filter(F.col(builds.PART) >= F.lit(cfg.refresh_cutoff.year * 100 + cfg.refresh_cutoff.month))
             ._jdf.queryExecution().executedPlan().toString())
     assert "PartitionFilters: [isnotnull(order_ym" in plan
+
+
+def _files(path):
+    return sorted(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet"))
+
+
+def test_downstream_build_reuses_fact_only_while_sources_are_unchanged(spark, sample, scratch):
+    folder = os.path.join(scratch, "sources")
+    shutil.copytree(sample, folder)
+    jobs.order_line_full_fact(spark, folder)
+    fact_path = f"{jobs._warehouse(spark, folder)}/{builds.FACT}".removeprefix("file:")
+    first = _files(fact_path)
+    assert first
+    jobs.org_summary_build(spark, folder)
+    assert _files(fact_path) == first
+    # A changed source file makes the next downstream build rebuild the fact.
+    some_file = _files(os.path.join(folder, "tax_lines.parquet"))[0] if os.path.isdir(
+        os.path.join(folder, "tax_lines.parquet")) else os.path.join(folder, "tax_lines.parquet")
+    os.utime(some_file, (os.path.getatime(some_file), os.path.getmtime(some_file) + 60))
+    jobs.monetization_mart_build(spark, folder)
+    assert _files(fact_path) != first
