@@ -29,14 +29,19 @@ def memberships(orgs: DataFrame) -> DataFrame:
     return ident.unionByName(owner).distinct()
 
 
-def linked_org_clusters(spark: SparkSession, orgs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per org: cluster_id (smallest org_id of its component) and cluster_size."""
+def linked_org_clusters(spark: SparkSession, orgs: DataFrame) -> DataFrame:
+    """One row per org: cluster_id (smallest org_id of its component) and cluster_size.
+
+    Rounds run until no label changes. Labels only decrease, so this always
+    ends, after at most the component diameter plus one rounds.
+    """
     scratch = f"{shared_scratch_dir(spark)}/org_clusters-{uuid.uuid4().hex}"
     members = memberships(orgs)
     members.write.mode("overwrite").parquet(f"{scratch}/members")
     members = spark.read.parquet(f"{scratch}/members")
     labels = orgs.select("org_id").distinct().withColumn("label", F.col("org_id"))
-    for rnd in range(max_rounds):
+    rnd = 0
+    while True:
         link_min = members.join(labels, "org_id").groupBy("link").agg(F.min("label").alias("__l"))
         offered = members.join(link_min, "link").groupBy("org_id").agg(F.min("__l").alias("__offer"))
         nxt = labels.join(offered, "org_id", "left").select(
@@ -48,6 +53,7 @@ def linked_org_clusters(spark: SparkSession, orgs: DataFrame, max_rounds: int =
         labels = nxt.select("org_id", "label")
         if nxt.filter("__changed").limit(1).count() == 0:
             break
+        rnd += 1
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "org_id", F.col("label").alias("cluster_id"), "cluster_size")
