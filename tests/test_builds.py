@@ -95,3 +95,22 @@ def test_downstream_build_reuses_fact_only_while_sources_are_unchanged(spark, sa
     os.utime(some_file, (os.path.getatime(some_file), os.path.getmtime(some_file) + 60))
     jobs.monetization_mart_build(spark, folder)
     assert _files(fact_path) != first
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_built_fact_agrees_with_the_standalone_jobs(spark, request, tables):
+    """Each column of the published fact equals the job that computes it alone (those match DuckDB)."""
+    folder = request.getfixturevalue(tables)
+    fact = jobs.order_line_full_fact(spark, folder)
+    pieces = {
+        "exclusion_flags": ["include"],
+        "true_category_buyer": ["true_category_buyer"],
+        "new_repeat_weekly": ["buyer_overall_newrep", "buyer_seller_newrep", "seller_overall_newrep"],
+        "new_repeat_monthly": ["buyer_month_newrep", "buyer_cat_month_newrep"],
+        "invoice_reconciliation": ["invoice_amount", "invoiced_qty"],
+        "shipment_value_allocation": ["invoiced_value", "logistics_charge"],
+    }
+    for name, cols in pieces.items():
+        alone = getattr(jobs, name)(spark, folder).select("order_line_id", *cols)
+        assert compare.spark_rows(fact.select("order_line_id", *cols)) == \
+            compare.spark_rows(alone.join(fact.select("order_line_id"), "order_line_id", "left_semi")), name
