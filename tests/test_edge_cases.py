@@ -239,11 +239,13 @@ def test_head_office_address_needs_every_part(spark):
 
 
 def test_order_level_commission_overrides_even_with_nulls(spark):
-    elem = lambda cid, olid, paise: {"commissionLineId": cid, "orderLineId": olid, "listingId": None,  # noqa
-                                     "invoiceLineId": None, "invoiceLineDescription": None,
-                                     "invoicedAmountInPaise": 100, "commissionPaise": paise,
-                                     "commissionTaxPaise": None, "totalCommissionPaise": paise, "rate": 0.1,
-                                     "entity": {"type": "PCT"}}
+    def elem(cid, olid, paise):
+        return {"commissionLineId": cid, "orderLineId": olid, "listingId": None,
+                "invoiceLineId": None, "invoiceLineDescription": None,
+                "invoicedAmountInPaise": 100, "commissionPaise": paise,
+                "commissionTaxPaise": None, "totalCommissionPaise": paise, "rate": 0.1,
+                "entity": {"type": "PCT"}}
+
     docs = table(spark, "order_commissions", [
         {"id": "C1", "orderId": "OD1", "status": "ACTIVE", "sellerOrgId": "S", "buyerOrgId": "B",
          "platformOrgId": "P", "invoiceAmountPaise": 1000, "createdAt": 0, "updatedAt": 0,

@@ -118,6 +118,7 @@ def test_seller_unit_identity(spark):
         ("S1", "Acme\n  Traders ", "U-S1", '{"city": "Pune", "state": "MH"}'),
         ("S1", "Acme\n  Traders ", "U-S1", '{"city": "Pune", "state": "MH"}'),
     ], "org_id string, display_name string, head_office_org_unit_ref string, head_office_address string")
+    # A made-up organisation and tax id.
     attrs = spark.createDataFrame([("S1", "Acme  Traders ", "27ABCDE1234F1Z5")],
                                   "org_id string, org_name string, gstin_value string")
     lines = spark.createDataFrame([("L1", "S1"), ("L2", "S9")], "order_line_id string, seller_org_id string")
