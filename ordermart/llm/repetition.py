@@ -128,6 +128,18 @@ def repetition_coverage(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .mapInArrow(profile, f"`{id_col}` {id_type}, {COLUMNS}"))
 
 
+def drop_repetitive(docs: DataFrame, text_col: str = "text", rules: RepetitionRules | None = None) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text passes the rules; null and empty texts don't."""
+    rules, at = rules or RepetitionRules(), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [measure((text.as_py() or "").encode(), rules)["kept"] for text in batch.column(at)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     return repetition_coverage(spark.read.parquet(f"{folder}/documents.parquet"))
