@@ -20,7 +20,6 @@ from ordermart.session import shared_scratch_dir, warehouse_dir
 from ordermart.sources import Sources
 from ordermart.sources import sinks
 from ordermart.sources.schemas import SCHEMAS
-from ordermart.sources.sinks import table_exists
 from ordermart.streaming import changelog
 from ordermart.streaming import jobs as sjobs
 
@@ -366,37 +365,25 @@ def order_line_base_build(spark: SparkSession, folder: str, cfg: Settings = DEFA
     return out.select(*BASE_BUILD_COLUMNS)
 
 
-def _built_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
-    src, wh = _src(spark, folder), _warehouse(spark, folder)
-    stamp = _source_stamp(spark, folder)
-    builds.build_order_line_base(spark, src, wh, cfg)
-    fact = builds.build_order_line_fact(spark, src, wh, cfg)
-    _FRESH_FACTS[(wh, cfg)] = stamp
-    return fact
-
-
-# Published facts built in this application: (warehouse, settings) -> source fingerprint at build time.
-_FRESH_FACTS: dict[tuple[str, Settings], str] = {}
+def _inputs(spark: SparkSession, folder: str, cfg: Settings) -> str:
+    """What a fact built now depends on: the source files as they are, and the settings."""
+    return f"{sinks.source_version(spark, [f'{folder.rstrip("/")}/{t}.parquet' for t in SCHEMAS])} {cfg}"
 
 
-def _source_stamp(spark: SparkSession, folder: str) -> str:
-    return sinks.fingerprint(spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in SCHEMAS])
-
+def _built_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    inputs = _inputs(spark, folder, cfg)
+    base = builds.build_order_line_base(spark, src, wh, cfg)
+    return builds.build_order_line_fact(spark, src, wh, cfg, base, inputs)
 
-def _current_fact(spark: SparkSession, folder: str, cfg: Settings) -> None:
-    """Make sure the published base and enriched facts reflect the current sources.
 
-    A fact built earlier in this application with the same settings is
-    reused when no source file has changed since (same names, sizes and
-    modification times), so downstream builds run after a fact build don't
-    rebuild it; otherwise it is rebuilt.
-    """
-    wh = _warehouse(spark, folder)
-    built = _FRESH_FACTS.get((wh, cfg))
-    if (built is not None and built == _source_stamp(spark, folder)
-            and table_exists(spark, f"{wh}/{builds.BASE}") and table_exists(spark, f"{wh}/{builds.FACT}")):
-        return
-    _built_fact(spark, folder, cfg)
+def _current_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
+    """The published fact where it was built from the same source files and settings, else a new one."""
+    target = f"{_warehouse(spark, folder)}/{builds.FACT}"
+    published = sinks.served(spark, target)
+    if published and published["built_from"] == _inputs(spark, folder, cfg):
+        return sinks.read_table(spark, target)
+    return _built_fact(spark, folder, cfg)
 
 
 def order_line_fact_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -409,7 +396,7 @@ def order_line_full_fact(spark: SparkSession, folder: str, cfg: Settings = DEFAU
 
 def order_line_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     src, wh = _src(spark, folder), _warehouse(spark, folder)
-    if not (table_exists(spark, f"{wh}/{builds.BASE}") and table_exists(spark, f"{wh}/{builds.FACT}")):
+    if not all(sinks.served(spark, f"{wh}/{table}") for table in (builds.BASE, builds.FACT)):
         _built_fact(spark, folder, cfg)
     fact = builds.refresh_order_lines(spark, src, wh, cfg)
     return fact.select("order_line_id", "order_date", *FACT_BUILD_COLUMNS[1:10],
@@ -437,9 +424,9 @@ def org_profile_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT)
 
 def org_summary_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     src, wh = _src(spark, folder), _warehouse(spark, folder)
-    builds.build_org_profile(spark, src, wh, cfg)
-    _current_fact(spark, folder, cfg)
-    return builds.build_org_summary(spark, src, wh, cfg).select(*SUMMARY_COLUMNS)
+    profile = builds.build_org_profile(spark, src, wh, cfg)
+    fact = _current_fact(spark, folder, cfg)
+    return builds.build_org_summary(spark, src, wh, cfg, fact, profile).select(*SUMMARY_COLUMNS)
 
 
 MART_COLUMNS = [
@@ -453,8 +440,8 @@ MART_COLUMNS = [
 
 def monetization_mart_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     src, wh = _src(spark, folder), _warehouse(spark, folder)
-    _current_fact(spark, folder, cfg)
-    return builds.build_monetization(spark, src, wh, cfg).select(*MART_COLUMNS)
+    fact = _current_fact(spark, folder, cfg)
+    return builds.build_monetization(spark, src, wh, cfg, fact).select(*MART_COLUMNS)
 
 
 # ------------------------------------------------------- org activity, clusters

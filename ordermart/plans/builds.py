@@ -9,8 +9,8 @@ Table layout under a warehouse folder:
   groups carry narrow date ranges (date filters prune both partitions and
   row groups). The refresh rewrites only the months its window touches.
 * ``org_profile``: ORC; ``org_summary`` and ``monetization``: Parquet.
-* Staging tables sit next to their target as ``<name>__staging`` and are
-  removed once published.
+* Each build adds a version and switches readers to it once it is complete
+  (``ordermart/sources/sinks.py``).
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from ordermart.sources import sinks
 
 BASE, FACT, PROFILE, SUMMARY, MART = (
     "order_line_base", "order_line_fact", "org_profile", "org_summary", "monetization")
-COMMISSION_LINES, LOGISTICS_BY_PARTY = "commission_lines", "logistics_by_party"
 PART = "order_ym"
 
 
@@ -57,9 +56,7 @@ def order_line_base(src, cfg: Settings = DEFAULT, **kw) -> DataFrame:
 
 
 def build_order_line_base(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
-    target = _path(warehouse, BASE)
-    return sinks.stage_and_publish(spark, _clustered(order_line_base(src, cfg)), target,
-                                   partition_by=[PART])
+    return sinks.publish(_clustered(order_line_base(src, cfg)), _path(warehouse, BASE), part_col=PART)
 
 
 # --------------------------------------------------------------- enriched fact
@@ -101,10 +98,12 @@ def order_line_fact(base: DataFrame, invoice_lines: DataFrame, cfg: Settings = D
     return base.join(enrichment(base, invoice_lines, cfg, history), "order_line_id", "left")
 
 
-def build_order_line_fact(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
-    base = spark.read.parquet(_path(warehouse, BASE))
+def build_order_line_fact(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
+                          base: DataFrame | None = None, built_from: str | None = None) -> DataFrame:
+    """Enrich ``base``, by default the published one; ``built_from`` is stored with the table."""
+    base = base if base is not None else sinks.read_table(spark, _path(warehouse, BASE))
     fact = order_line_fact(base, src["invoice_lines"], cfg)
-    return sinks.stage_and_publish(spark, _clustered(fact), _path(warehouse, FACT), partition_by=[PART])
+    return sinks.publish(_clustered(fact), _path(warehouse, FACT), part_col=PART, built_from=built_from)
 
 
 # ------------------------------------------------------------------ refresh
@@ -144,12 +143,10 @@ def refresh_order_lines(spark: SparkSession, src, warehouse: str, cfg: Settings
             history.select("order_line_id"), "order_line_id", "left_semi"))
     fresh = order_line_base(_window_sources(src, cfg), cfg, history=history,
                             shipment_counts=shipment_counts)
-    base = sinks.replace_window(spark, fresh, _path(warehouse, BASE), PART, "order_date", cutoff,
-                                arrange=_clustered)
+    base = sinks.replace_window(fresh, _path(warehouse, BASE), PART, "order_date", cutoff, arrange=_clustered)
     window_base = base.filter(F.to_date("order_date") >= F.lit(cutoff))
     fresh_fact = order_line_fact(window_base, src["invoice_lines"], cfg, history=history)
-    return sinks.replace_window(spark, fresh_fact, _path(warehouse, FACT), PART, "order_date", cutoff,
-                                arrange=_clustered)
+    return sinks.replace_window(fresh_fact, _path(warehouse, FACT), PART, "order_date", cutoff, arrange=_clustered)
 
 
 # ------------------------------------------------------------ organisations
@@ -166,7 +163,7 @@ def org_profile(src, cfg: Settings = DEFAULT) -> DataFrame:
 
 
 def build_org_profile(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return sinks.stage_and_publish(spark, org_profile(src, cfg), _path(warehouse, PROFILE), fmt="orc")
+    return sinks.publish(org_profile(src, cfg), _path(warehouse, PROFILE), fmt="orc")
 
 
 def org_lifetime_activity(orgs_df: DataFrame, included: DataFrame) -> DataFrame:
@@ -216,11 +213,12 @@ def org_summary(profile: DataFrame, fact: DataFrame, listings: DataFrame,
             .join(stats, "org_id", "left"))
 
 
-def build_org_summary(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
-    profile = spark.read.orc(_path(warehouse, PROFILE))
-    fact = spark.read.parquet(_path(warehouse, FACT))
-    out = org_summary(profile, fact, src["listings"], cfg)
-    return sinks.stage_and_publish(spark, out, _path(warehouse, SUMMARY))
+def build_org_summary(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
+                      fact: DataFrame | None = None, profile: DataFrame | None = None) -> DataFrame:
+    """Summarise ``profile`` and ``fact``, by default the published ones."""
+    profile = profile if profile is not None else sinks.read_table(spark, _path(warehouse, PROFILE))
+    fact = fact if fact is not None else sinks.read_table(spark, _path(warehouse, FACT))
+    return sinks.publish(org_summary(profile, fact, src["listings"], cfg), _path(warehouse, SUMMARY))
 
 
 # --------------------------------------------------------------- monetization
@@ -261,25 +259,14 @@ def billing_roles(inc: DataFrame, logistics: DataFrame, cfg: Settings = DEFAULT)
         F.col("logistics_amount").alias("order_level_logistics_charge"))
 
 
-def build_monetization(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Stage logistics totals and exploded commissions, build the mart, drop the exploded table."""
-    logistics_path = sinks.stage(shipments.logistics_by_party(src["shipment_groups"], src["invoices"]),
-                                 _path(warehouse, LOGISTICS_BY_PARTY))
-    commission_path = sinks.stage(monetization.commission_lines(src["order_commissions"], cfg),
-                                  _path(warehouse, COMMISSION_LINES))
-    fact = spark.read.parquet(_path(warehouse, FACT))
-    mart = monetization_mart(fact, spark.read.parquet(commission_path), spark.read.parquet(logistics_path),
+def build_monetization(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
+                       fact: DataFrame | None = None) -> DataFrame:
+    """Stage the exploded commissions, build the mart from ``fact`` (by default the published one), drop the staging."""
+    staged = sinks.stage(monetization.commission_lines(src["order_commissions"], cfg), "commission-lines")
+    fact = fact if fact is not None else sinks.read_table(spark, _path(warehouse, FACT))
+    mart = monetization_mart(fact, spark.read.parquet(staged),
+                             shipments.logistics_by_party(src["shipment_groups"], src["invoices"]),
                              src["invoice_lines"], cfg)
-    out = sinks.stage_and_publish(spark, mart, _path(warehouse, MART))
-    sinks.drop_staging(spark, commission_path)
-    return out
-
-
-def build_all(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """Every published table in dependency order."""
-    out = {PROFILE: build_org_profile(spark, src, warehouse, cfg)}
-    out[BASE] = build_order_line_base(spark, src, warehouse, cfg)
-    out[FACT] = build_order_line_fact(spark, src, warehouse, cfg)
-    out[SUMMARY] = build_org_summary(spark, src, warehouse, cfg)
-    out[MART] = build_monetization(spark, src, warehouse, cfg)
+    out = sinks.publish(mart, _path(warehouse, MART))
+    sinks.drop_staging(spark, staged)
     return out

@@ -1,25 +1,31 @@
 """Writing published tables.
 
-Tables are folders of Parquet (or ORC) files addressed by path. A full
-rebuild is written to a staging folder first and then published over the
-served folder, so a failed build never leaves a half-written served table
-behind. Trailing-window refreshes rewrite only the affected month partitions.
-
-The library removes only staging folders that this process wrote in the
-same run; served tables are replaced through Spark's own overwrite.
+A published table is a folder with one subfolder per build, ``version=<id>``,
+and a small list of the folders that serve it now. Builds write their own new
+folder and then add a new list under a later name, in one rename. Readers keep
+the files they started with, builds running at once don't touch each other, and a
+build that stops early leaves the served table as it was. A trailing-window
+refresh writes the months it recomputes and lists older months where they are.
+
+Old versions stay until a retention job of the warehouse removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart.session import shared_scratch_dir
 
+LISTS = "_served"  # folder of served lists; Spark skips names that start with an underscore
+
 # Staging folders written by this process in this run; only these may be removed.
 _OWN_STAGING: set[str] = set()
 
@@ -29,73 +35,125 @@ def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
     return w.partitionBy(*partition_by) if partition_by else w
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
-                  partition_by: list[str] | None = None) -> str:
-    """Create or replace a table from a query."""
-    _writer(df, "overwrite", partition_by).format(fmt).save(path)
-    return path
-
-
 def create_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Create a table unless it exists (then leave it as it is)."""
+    """Create a plain table unless it exists (then leave it as it is)."""
     df.write.mode("ignore").format(fmt).save(path)
     return path
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
+    """Add rows to a plain table."""
     _writer(df, "append", partition_by).format(fmt).save(path)
     return path
 
 
-def staging_path(target: str) -> str:
-    return target.rstrip("/") + "__staging"
+def keep_rows(df: DataFrame, delete_when) -> DataFrame:
+    """Rows that survive ``DELETE ... WHERE delete_when``; a NULL test keeps the row."""
+    return df.filter(~F.coalesce(delete_when, F.lit(False)))
+
+
+# ------------------------------------------------------------ published tables
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hadoop_path = _file_system(spark, folder)
+    if not fs.exists(hadoop_path(folder)):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path(folder)))
 
-def stage(df: DataFrame, target: str, fmt: str = "parquet",
-          partition_by: list[str] | None = None) -> str:
-    """Write a finished result next to its target, ready to publish."""
-    path = staging_path(target)
-    _OWN_STAGING.add(path)
-    replace_table(df, path, fmt, partition_by)
-    return path
 
+def served(spark: SparkSession, target: str) -> dict | None:
+    """The list that serves a table: its folders, format, schema and what it was built from."""
+    names = [n for n in _names(spark, f"{target}/{LISTS}") if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(spark.read.text(f"{target}/{LISTS}/{names[-1]}", wholetext=True).first()[0])
 
-def publish(spark: SparkSession, staged: str, target: str, fmt: str = "parquet",
-            partition_by: list[str] | None = None) -> str:
-    """Copy a finished staging table over the served one, then remove the staging folder."""
-    replace_table(spark.read.format(fmt).load(staged), target, fmt, partition_by)
-    drop_staging(spark, staged)
-    return target
 
+def _serve(spark: SparkSession, target: str, entry: dict) -> None:
+    """Switch readers over: write the list under a temporary name, then rename it."""
+    fs, hadoop_path = _file_system(spark, target)
+    name = f"{target}/{LISTS}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    out = fs.create(hadoop_path(f"{name}.tmp"))
+    out.write(bytearray(json.dumps(entry).encode()))
+    out.close()
+    if not fs.rename(hadoop_path(f"{name}.tmp"), hadoop_path(f"{name}.json")):
+        raise OSError(f"could not publish {target}")
 
-def stage_and_publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet",
-                      partition_by: list[str] | None = None) -> DataFrame:
-    """Full rebuild: stage, publish, and return the served table as read back."""
-    staged = stage(df, target, fmt, partition_by)
-    publish(spark, staged, target, fmt, partition_by)
-    return spark.read.format(fmt).load(target)
+
+def read_table(spark: SparkSession, target: str) -> DataFrame:
+    """The published table as it is now; later builds don't change the result."""
+    entry = served(spark, target)
+    if entry is None:
+        raise FileNotFoundError(f"nothing is published at {target}")
+    schema = StructType.fromJson(entry["schema"])
+    if not entry["folders"]:
+        return spark.createDataFrame([], schema)
+    return (spark.read.format(entry["format"]).schema(schema).option("basePath", target)
+            .load([f"{target}/{folder}" for folder in entry["folders"]]).select(schema.names))
+
+
+def publish(df: DataFrame, target: str, fmt: str = "parquet", part_col: str | None = None,
+            keep: Callable[[int], bool] | None = None, built_from: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of a table, serve it, and return the table as read back.
+
+    The new version replaces the whole table, or, where ``keep`` is given, all
+    partitions of ``part_col`` but those it accepts. ``built_from`` names the inputs.
+    """
+    spark, version = df.sparkSession, f"version={uuid.uuid4().hex}"
+    before = served(spark, target) if keep else None
+    _writer(df, "error", [part_col] if part_col else None).format(fmt).save(f"{target}/{version}")
+    folders = [version]
+    if part_col:
+        folders = [f"{version}/{n}" for n in _names(spark, f"{target}/{version}") if n.startswith(f"{part_col}=")]
+    if before:
+        folders = [f for f in before["folders"] if keep(int(f.rpartition("=")[2]))] + folders
+    _serve(spark, target, {"folders": folders, "format": fmt, "schema": df.schema.jsonValue(), "built_from": built_from})
+    return read_table(spark, target)
+
+
+def replace_window(fresh: DataFrame, target: str, part_col: str, date_col: str, cutoff: dt.date,
+                   arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Swap the trailing window of a month-partitioned table for freshly computed rows.
+
+    ``fresh`` holds the recomputed rows of every date on or after ``cutoff``
+    (rows before it are ignored); ``part_col`` is the integer yyyyMM month of
+    ``date_col``. The cutoff's month keeps its served rows dated before it. Earlier
+    months stay where they are, and months of the window without rows vanish.
+    Readers see all months change at once. ``arrange`` lays out the rows for writing.
+    """
+    first = cutoff.year * 100 + cutoff.month
+    since = F.to_date(F.col(date_col)) >= F.lit(cutoff)
+    kept = read_table(fresh.sparkSession, target).filter((F.col(part_col) == F.lit(first)) & ~since)
+    rows = fresh.filter(since).unionByName(kept.select(*fresh.columns))
+    return publish(arrange(rows) if arrange else rows, target, part_col=part_col, keep=lambda month: month < first)
+
+
+# ---------------------------------------------------------------- intermediates
+
+def stage(df: DataFrame, name: str) -> str:
+    """Write an intermediate result to a new folder in the shared scratch folder."""
+    path = f"{shared_scratch_dir(df.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}"
+    _OWN_STAGING.add(path)
+    df.write.parquet(path)
+    return path
 
 
 def drop_staging(spark: SparkSession, path: str) -> bool:
     """Remove a staging folder, but only one this process wrote in this run."""
     if path not in _OWN_STAGING:
         return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path(path), True)
     _OWN_STAGING.discard(path)
     return True
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once as Parquet in the shared scratch folder and read it back.
 
@@ -105,74 +163,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     the session's checkpoint folder (``spark.checkpoint.dir``), which must be
     shared storage on a cluster; every call writes a new subfolder.
     """
-    spark = df.sparkSession
-    path = f"{shared_scratch_dir(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(stage(df, name))
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every file under ``paths`` (name, size, modification time).
-
-    Listing only: no file is read. Missing paths count as empty.
-    """
-    import hashlib
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for p in sorted(paths):
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            digest.update(f"{p}:missing;".encode())
-            continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        digest.update(";".join(sorted(entries)).encode())
-    return digest.hexdigest()
-
-
-def keep_rows(df: DataFrame, delete_when) -> DataFrame:
-    """Rows that survive ``DELETE ... WHERE delete_when``; a NULL test keeps the row."""
-    return df.filter(~F.coalesce(delete_when, F.lit(False)))
-
-
-def replace_window(spark: SparkSession, fresh: DataFrame, target: str, part_col: str, date_col: str,
-                   cutoff: dt.date, fmt: str = "parquet",
-                   arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Swap the trailing window of a month-partitioned table for freshly computed rows.
-
-    ``fresh`` holds the recomputed rows of every date on or after ``cutoff``
-    (rows before it are ignored); ``part_col`` is the integer yyyyMM month of
-    ``date_col``. Every month from the cutoff's month on is replaced. The
-    boundary month keeps its served rows dated before the cutoff: they are
-    staged together with the fresh rows, and each touched month is then
-    overwritten from the staging folder, so the window is computed once.
-    Months of the window left with no rows are overwritten with an empty
-    partition, so no stale row survives; earlier months are not touched.
-    Each step is an idempotent overwrite, so rerunning after a stop at any
-    point converges to the same table. Months are replaced in one job, but
-    not atomically: readers may briefly see a mix of old and new months.
-    ``arrange`` lays out the rows for writing (partitioning, ordering).
-    """
-    first = cutoff.year * 100 + cutoff.month
-    since = F.to_date(F.col(date_col)) >= F.lit(cutoff)
-    served = spark.read.format(fmt).load(target)
-    kept = served.filter((F.col(part_col) == F.lit(first)) & ~since)
-    rows = fresh.filter(since).unionByName(kept.select(*fresh.columns))
-    staged = stage(arrange(rows) if arrange else rows, target, fmt, [part_col])
-    # At most one row per month of the window on each side.
-    old_parts = {r[0] for r in served.filter(F.col(part_col) >= F.lit(first))
-                 .select(part_col).distinct().collect()}
-    new = spark.read.format(fmt).load(staged)
-    new_parts = {r[0] for r in new.select(part_col).distinct().collect()}
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).format(fmt).save(target))
-    empty = spark.createDataFrame([], new.drop(part_col).schema)
-    for part in sorted(old_parts - new_parts):
-        empty.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{part_col}={part}")
-    drop_staging(spark, staged)
-    return spark.read.format(fmt).load(target)
+def source_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths`` (name, size, modification time), taken by Spark without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"

@@ -3,7 +3,9 @@
 import dataclasses
 import datetime as dt
 import os
+import re
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ import compare
 from ordermart import jobs
 from ordermart.config import DEFAULT
 from ordermart.plans import builds
-from ordermart.sources import Sources
+from ordermart.sources import Sources, sinks
+from ordermart.sources.sinks import publish, read_table, served
 
 
 def _rows(df):
@@ -27,13 +30,13 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, request, scratch, table
     builds.build_order_line_base(spark, src, wh)
     built = builds.build_order_line_fact(spark, src, wh)
     full = _rows(built)
-    base_full = _rows(spark.read.parquet(f"{wh}/{builds.BASE}"))
+    base_full = _rows(read_table(spark, f"{wh}/{builds.BASE}"))
     # The default cutoff falls inside a month, so the boundary month keeps some old rows.
     assert DEFAULT.refresh_cutoff.day > 1
     for _ in range(2):
         refreshed = builds.refresh_order_lines(spark, src, wh)
         assert _rows(refreshed) == full
-        assert _rows(spark.read.parquet(f"{wh}/{builds.BASE}")) == base_full
+        assert _rows(read_table(spark, f"{wh}/{builds.BASE}")) == base_full
 
 
 def test_refresh_drops_rows_that_left_the_window(spark, sample, scratch):
@@ -43,7 +46,7 @@ def test_refresh_drops_rows_that_left_the_window(spark, sample, scratch):
     builds.build_order_line_base(spark, src, wh)
     builds.build_order_line_fact(spark, src, wh)
     cutoff = DEFAULT.refresh_cutoff
-    fact = spark.read.parquet(f"{wh}/{builds.FACT}")
+    fact = read_table(spark, f"{wh}/{builds.FACT}")
     old_before = _rows(fact.filter(F.to_date("order_date") < F.lit(cutoff)))
     victim = (fact.filter(F.to_date("order_date") >= F.lit(cutoff))
               .agg(F.min("order_id")).first()[0])
@@ -59,8 +62,8 @@ def test_fact_is_partitioned_by_month(spark, sample, scratch):
     src = Sources(spark, sample)
     wh = os.path.join(scratch, "warehouse")
     base = builds.build_order_line_base(spark, src, wh)
-    parts = [p for p in os.listdir(f"{wh}/{builds.BASE}") if p.startswith(builds.PART + "=")]
-    assert parts and all(len(p.split("=")[1]) == 6 for p in parts)
+    parts = served(spark, f"{wh}/{builds.BASE}")["folders"]
+    assert parts and all(re.fullmatch(rf"version=\w+/{builds.PART}=\d{{6}}", p) for p in parts)
     bad = base.filter(F.col(builds.PART) != F.year(F.to_date("order_date")) * 100 + F.month(F.to_date("order_date")))
     assert bad.count() == 0
 
@@ -70,7 +73,7 @@ def test_date_filter_prunes_months(spark, sample, scratch):
     wh = os.path.join(scratch, "warehouse")
     builds.build_order_line_base(spark, src, wh)
     cfg = dataclasses.replace(DEFAULT, as_of=dt.date(2026, 3, 1))
-    plan = (spark.read.parquet(f"{wh}/{builds.BASE}")
+    plan = (read_table(spark, f"{wh}/{builds.BASE}")
             .filter(F.col(builds.PART) >= F.lit(cfg.refresh_cutoff.year * 100 + cfg.refresh_cutoff.month))
             ._jdf.queryExecution().executedPlan().toString())
     assert "PartitionFilters: [isnotnull(order_ym" in plan
@@ -80,21 +83,70 @@ def _files(path):
     return sorted(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet"))
 
 
-def test_downstream_build_reuses_fact_only_while_sources_are_unchanged(spark, sample, scratch):
+def test_downstream_build_reuses_fact_only_for_equal_sources_and_settings(spark, sample, scratch):
     folder = os.path.join(scratch, "sources")
     shutil.copytree(sample, folder)
+    target = f"{jobs._warehouse(spark, folder)}/{builds.FACT}"
     jobs.order_line_full_fact(spark, folder)
-    fact_path = f"{jobs._warehouse(spark, folder)}/{builds.FACT}".removeprefix("file:")
-    first = _files(fact_path)
-    assert first
-    jobs.org_summary_build(spark, folder)
-    assert _files(fact_path) == first
+    first = served(spark, target)
+    summary = _rows(jobs.org_summary_build(spark, folder))
+    assert served(spark, target) == first
+    # Other settings build their own fact, and the first settings don't get it back.
+    other = dataclasses.replace(DEFAULT, as_of=dt.date(2025, 1, 1))
+    jobs.order_line_full_fact(spark, folder, other)
+    assert _rows(jobs.org_summary_build(spark, folder)) == summary
     # A changed source file makes the next downstream build rebuild the fact.
-    some_file = _files(os.path.join(folder, "tax_lines.parquet"))[0] if os.path.isdir(
-        os.path.join(folder, "tax_lines.parquet")) else os.path.join(folder, "tax_lines.parquet")
+    second = served(spark, target)
+    some_file = next(f for f in _files(folder) if "tax_lines.parquet" in f)
     os.utime(some_file, (os.path.getatime(some_file), os.path.getmtime(some_file) + 60))
     jobs.monetization_mart_build(spark, folder)
-    assert _files(fact_path) != first
+    assert served(spark, target) != second
+
+
+def _months(spark, months, value):
+    return spark.createDataFrame([(m, dt.datetime(m // 100, m % 100, d), value) for m in months for d in (5, 20)],
+                                 "order_ym int, day timestamp_ntz, value string")
+
+
+def test_full_publish_drops_vanished_months(spark, scratch):
+    target = f"{scratch}/t"
+    publish(_months(spark, [202401, 202402], "old"), target, part_col="order_ym")
+    publish(_months(spark, [202402], "new"), target, part_col="order_ym")
+    assert {(r.order_ym, r.value) for r in read_table(spark, target).collect()} == {(202402, "new")}
+    assert publish(_months(spark, [202402], "new").limit(0), target, part_col="order_ym").collect() == []
+
+
+def test_window_after_a_stopped_build(spark, scratch, monkeypatch):
+    """A build that stops before it switches readers leaves no trace in later results."""
+    target = f"{scratch}/t"
+    publish(_months(spark, [202401, 202402, 202403], "old"), target, part_col="order_ym")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "_serve", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish(_months(spark, [202401, 202402, 202403], "stopped"), target, part_col="order_ym")
+    reader = read_table(spark, target)
+    for _ in range(2):
+        sinks.replace_window(_months(spark, [202402], "new"), target, "order_ym", "day", dt.date(2024, 2, 10))
+        got = sorted((r.order_ym, r.day.day, r.value) for r in read_table(spark, target).collect())
+        assert got == [(202401, 5, "old"), (202401, 20, "old"), (202402, 5, "old"), (202402, 20, "new")]
+    assert reader.count() == 6  # a reader keeps the version it started with
+
+
+def test_builds_at_once(spark, sample):
+    names = ["order_line_base_build", "order_line_fact_build", "order_line_refresh"]
+    with ThreadPoolExecutor(3) as pool:
+        made = list(pool.map(lambda name: getattr(jobs, name)(spark, sample).count(), names))
+    assert len(set(made)) == 1
+
+
+def test_plain_table_helpers(spark, scratch):
+    rows = spark.range(3)
+    for _ in range(2):
+        sinks.create_table(rows, f"{scratch}/p")
+    sinks.append_rows(rows, f"{scratch}/p")
+    table = spark.read.parquet(f"{scratch}/p")
+    assert table.count() == 6 and sinks.keep_rows(table, F.col("id") == 1).count() == 4
+    assert not sinks.drop_staging(spark, f"{scratch}/p") and table.count() == 6
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
