@@ -58,18 +58,32 @@ class ItemIndex:
         self.blocks = {w: [(p[i:i + POSTING_BLOCK][-1][0], max(s for _, s in p[i:i + POSTING_BLOCK]))
                            for i in range(0, len(p), POSTING_BLOCK)] for w, p in self.postings.items()}
         self.telling = self._telling_words(found_in)
-
-    def _telling_words(self, found_in: Counter) -> dict[str, float]:
-        """Words without which no item gets half the threshold, with their largest impacts."""
-        common, telling = [0.0] * len(self.ids), {}
-        for word, _ in found_in.most_common():
-            if all(common[item] + score < self.threshold / 2 for item, score in self.postings[word]):
-                for item, score in self.postings[word]:
-                    common[item] += score
-            else:
-                telling[word] = self.most[word]
+        self.telling_set = frozenset(self.telling)
+
+    def _telling_words(self, found_in: Counter) -> dict[str, list[tuple[int, float]]]:
+        """Postings of each item's rarest words: without half the threshold from these it can't reach the whole."""
+        telling: dict[str, list[tuple[int, float]]] = {}
+        scores: list[list[tuple[int, str, float]]] = [[] for _ in self.ids]
+        for word, postings in self.postings.items():
+            for item, score in postings:
+                scores[item].append((found_in[word], word, score))
+        for item, words in enumerate(scores):
+            common = 0.0  # weight of the words left out, the most frequent ones
+            for _, word, score in sorted(words, reverse=True):
+                if common + score < self.threshold / 2:
+                    common += score
+                else:
+                    telling.setdefault(word, []).append((item, score))
         return telling
 
+    def may_hold_item(self, words: set[str]) -> bool:
+        """Whether the telling words leave any item within reach of the threshold."""
+        reached: dict[int, float] = {}
+        for word in self.telling_set & words:
+            for item, score in self.telling[word]:
+                reached[item] = reached.get(item, 0.0) + score
+        return max(reached.values(), default=0.0) >= self.threshold / 2 - 1e-9
+
     def search(self, words: set[str]) -> Iterator[tuple[int, float]]:
         """All items that score at least the threshold for a passage with these words."""
         cursors = [[self.postings[w][0][0], 0, w] for w in words if w in self.postings]  # item, position, word
@@ -115,12 +129,11 @@ class ItemIndex:
     def matches(self, text: str, least_overlap: float) -> dict[int, tuple[float, float, float]]:
         """Item number to its best score and the overlaps of question and answer, over all passages of a text."""
         words = WORD.findall(text.lower())
-        telling = [i for i, w in enumerate(words) if w in self.telling]
         step, found = max(64, self.longest), {}
-        for start in sorted({s for i in telling for s in (i // step * step, i // step * step - step) if s >= 0}):
+        for start in range(0, max(1, len(words) - step), step):
             passage = words[start:start + 2 * step]
             distinct = set(passage)
-            if sum(self.telling.get(w, 0.0) for w in distinct) < self.threshold / 2:
+            if not self.may_hold_item(distinct):
                 continue
             for item, score in self.search(distinct):
                 question, answer = (overlap(part, passage) for part in self.parts[item])
