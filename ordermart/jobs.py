@@ -8,6 +8,9 @@ returns the result as a DataFrame. Build jobs also write their tables (see
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -338,12 +341,14 @@ def unshipped_order_backlog(spark: SparkSession, folder: str, cfg: Settings = DE
 
 # ------------------------------------------------------------- published tables
 
+def _folder_name(folder: str) -> str:
+    """A short name that tells source folders apart."""
+    return f"{os.path.basename(folder.rstrip('/'))}-{hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]}"
+
+
 def _warehouse(spark: SparkSession, folder: str) -> str:
     """Where this source folder's published tables live: under the session's warehouse."""
-    import hashlib
-    import os
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
-    return f"{warehouse_dir(spark)}/{os.path.basename(folder.rstrip('/'))}-{tag}"
+    return f"{warehouse_dir(spark)}/{_folder_name(folder)}"
 
 
 BASE_BUILD_COLUMNS = [
@@ -530,10 +535,9 @@ def logistics_cost_share(spark: SparkSession, folder: str, cfg: Settings = DEFAU
 
 # ------------------------------------------------------------------ streams
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Fresh checkpoint and change-log folders for one run, in the shared scratch folder."""
-    import uuid
-    root = f"{shared_scratch_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Checkpoint and change-log folders of a source folder's stream; each run resumes where the last one stopped."""
+    root = f"{shared_scratch_dir(spark)}/streams/{_folder_name(folder)}/{name}"
     return f"{root}/checkpoint", f"{root}/table"
 
 
@@ -542,28 +546,28 @@ def _source_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def order_state_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, "entity_state")
+    ckpt, table = _stream_dirs(spark, folder, "entity_state")
     keys = ["entity_type", "entity_id"]
     sjobs.run(sjobs.entity_state(_source_stream(spark, folder, "state_transitions")), table, ckpt, keys)
     return sjobs.entity_state_result(changelog.current(spark, table, keys))
 
 
 def hourly_order_stream(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, "order_hours")
+    ckpt, table = _stream_dirs(spark, folder, "order_hours")
     sjobs.run(sjobs.order_hours_state(_source_stream(spark, folder, "seller_orders"), cfg),
               table, ckpt, ["order_id"])
     return sjobs.order_hours_result(changelog.current(spark, table, ["order_id"]))
 
 
 def shipment_sla_breach_stream(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, "transit")
+    ckpt, table = _stream_dirs(spark, folder, "transit")
     sjobs.run(sjobs.transit_state(_source_stream(spark, folder, "state_transitions")), table, ckpt,
               ["shipment_group_id"], on_batch=sjobs.alert_new_breaches(table + "_alerts", cfg))
     return sjobs.sla_breaches(changelog.current(spark, table, ["shipment_group_id"]), cfg)
 
 
 def order_lines_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, "current_lines")
+    ckpt, table = _stream_dirs(spark, folder, "current_lines")
     state = sjobs.current_version_state(_source_stream(spark, folder, "order_lines"), "order_line_id",
                                         sjobs.LINE_SORT, sjobs.STREAM_LINE_COLUMNS)
     sjobs.run(state, table, ckpt, ["order_line_id"])
@@ -572,7 +576,7 @@ def order_lines_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_headers_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, "current_orders")
+    ckpt, table = _stream_dirs(spark, folder, "current_orders")
     state = sjobs.current_version_state(_source_stream(spark, folder, "seller_orders"), "order_id",
                                         sjobs.HEADER_SORT, sjobs.STREAM_HEADER_COLUMNS)
     sjobs.run(state, table, ckpt, ["order_id"])

@@ -7,11 +7,8 @@ collections and fulfilment routes. Each is passed in as a DataFrame.
 
 Mappings are reduced to one row per key before they are joined (a repeated
 key would otherwise multiply fact lines); the tie-break is the smallest
-value, so results never depend on row order. A mapping is broadcast only
-when a count shows it holds at most ``BROADCAST_ROWS`` keys; a larger one
-(a SKU catalogue grows with the assortment) is joined with an ordinary
-shuffle join that adaptive execution may still turn into a broadcast from
-measured sizes.
+value, so results never depend on row order. How a mapping is joined is left to
+adaptive execution, which broadcasts it when its measured size allows.
 """
 
 from __future__ import annotations
@@ -24,9 +21,6 @@ from pyspark.sql import functions as F
 from ordermart.operators.orgs import address_columns, distinct_orgs
 from ordermart.operators.relational import current_rows, top1_per_key
 
-# Largest mapping (in keys) that is broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-
 
 def one_per_key(mapping: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key with the smallest value of each column; NULL keys are dropped."""
@@ -36,13 +30,6 @@ def one_per_key(mapping: DataFrame, keys: Sequence[str], values: Sequence[str])
     return mapping.filter(present).groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
 
 
-def lookup(df: DataFrame, mapping: DataFrame, on: Sequence[str] | Column, max_rows: int = BROADCAST_ROWS,
-           how: str = "left") -> DataFrame:
-    """Join ``df`` with a mapping, broadcasting it only when it is proven small."""
-    small = mapping.limit(max_rows + 1).count() <= max_rows
-    return df.join(F.broadcast(mapping) if small else mapping, on, how)
-
-
 def _normal_city(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.initcap(F.trim(F.lower(c)))
@@ -66,7 +53,7 @@ def unit_weights(catalogue: DataFrame) -> DataFrame:
 def with_unit_weight(lines: DataFrame, weights: DataFrame) -> DataFrame:
     """Attach ``unit_weight_gms`` to lines by ``sales_unit_id``; NULL without a catalogue row."""
     w = weights.select(F.col("sku").alias("sales_unit_id"), "unit_weight_gms")
-    return lookup(lines, w, ["sales_unit_id"])
+    return lines.join(w, ["sales_unit_id"], "left")
 
 
 # ---------------------------------------------------------- fulfilment route
@@ -118,7 +105,7 @@ def token_flags(orders: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     taken = (tokens.filter(F.col("token_amount_paise") > 0).select("order_id").distinct()
              .withColumn("__taken", F.lit(True)))
-    return lookup(orders.select("order_id"), taken, ["order_id"]).select(
+    return orders.select("order_id").join(taken, "order_id", "left").select(
         "order_id", F.when(F.col("__taken"), F.lit("YES")).otherwise(F.lit("NO")).alias("token_taken"))
 
 
@@ -149,7 +136,7 @@ def segment_tags(lines: DataFrame, buyer_segments: DataFrame, seller_segments: D
     df = lines.select("order_line_id", "order_id", "buyer_org_id", "seller_org_id")
     for mapping, key in ((buyers, "buyer_org_id"), (sellers, "seller_org_id"), (types, "order_id"),
                          (cohort, "buyer_org_id"), (dist, "order_id")):
-        df = lookup(df, mapping, [key])
+        df = df.join(mapping, [key], "left")
     order_tag = (F.when(F.col("cohort_type").contains("cohort"), F.col("cohort_type"))
                  .otherwise(F.col("__order_map_type")))
     return df.select("order_line_id", "buyer_tag", "seller_tag", order_tag.alias("order_tag"),
@@ -158,18 +145,25 @@ def segment_tags(lines: DataFrame, buyer_segments: DataFrame, seller_segments: D
 
 # ----------------------------------------------------------------- geo tags
 
-def top_cities(lines: DataFrame, n: int = 60, city_col: str = "buyer_city",
+def top_cities(lines: DataFrame, n: int = 60, city_col: str = "buyer_city", state_col: str = "buyer_state",
                value_col: str = "total_line_paise") -> DataFrame:
-    """The ``n`` cities with the largest value (ties by name), as one ``city`` column.
+    """The ``n`` cities with the largest value (ties by name), as ``state`` and ``city``.
 
-    Cities are compared trimmed and in initial capitals. Planned as a
+    States may share city names, so a city counts within its state. Both are
+    compared trimmed and in initial capitals. Planned as a
     partial aggregation per city followed by a distributed top-k, so no task
     sees more than its share of cities.
     """
-    per_city = (lines.select(_normal_city(city_col).alias("city"), F.col(value_col).alias("__v"))
-                .filter(F.col("city").isNotNull() & (F.col("city") != ""))
-                .groupBy("city").agg(F.sum("__v").alias("__v")))
-    return per_city.orderBy(F.col("__v").desc_nulls_last(), F.col("city")).limit(n).select("city")
+    per_city = (lines.select(_normal_city(state_col).alias("state"), _normal_city(city_col).alias("city"),
+                             F.col(value_col).alias("__v"))
+                .filter(F.col("state").isNotNull() & F.col("city").isNotNull() & (F.col("city") != ""))
+                .groupBy("state", "city").agg(F.sum("__v").alias("__v")))
+    return per_city.orderBy(F.col("__v").desc_nulls_last(), "state", "city").limit(n).select("state", "city")
+
+
+def _top_city_keys(cities: DataFrame) -> DataFrame:
+    return (cities.select(_normal_city("state").alias("__state"), _normal_city("city").alias("__city")).distinct()
+            .withColumn("__top", F.lit(True)))
 
 
 def geo_tags(lines: DataFrame, zones: DataFrame, cities: DataFrame, districts: DataFrame) -> DataFrame:
@@ -177,20 +171,20 @@ def geo_tags(lines: DataFrame, zones: DataFrame, cities: DataFrame, districts: D
 
     * ``zone``: mapping (category, state, zone) on the listing category and
       the buyer's head-office state.
-    * ``top_city``: the ship-to (buyer head-office) city when it is one of
-      ``cities``, else 'Others'; NULL without a city.
+    * ``top_city``: the ship-to (buyer head-office) city when it and its state are
+      among ``cities``, else 'Others'; NULL without a city.
     * ``district``: mapping (pincode, district) on the ship-to pincode.
     """
     zone = one_per_key(zones, ["category", "state"], ["zone"]).withColumnRenamed("state", "buyer_state")
-    top = cities.select(_normal_city("city").alias("__city")).distinct().withColumn("__top", F.lit(True))
+    top = _top_city_keys(cities)
     dist = one_per_key(districts.withColumn("pincode", F.trim(F.col("pincode").cast("string"))),
                        ["pincode"], ["district"]).withColumnRenamed("pincode", "__pin")
     df = lines.select("order_line_id", "category", "buyer_state", "buyer_city",
                       F.trim(F.col("buyer_pincode").cast("string")).alias("__pin"),
-                      _normal_city("buyer_city").alias("__city"))
-    df = lookup(df, zone, ["category", "buyer_state"])
-    df = lookup(df, top, ["__city"])
-    df = lookup(df, dist, ["__pin"])
+                      _normal_city("buyer_state").alias("__state"), _normal_city("buyer_city").alias("__city"))
+    df = df.join(zone, ["category", "buyer_state"], "left")
+    df = df.join(top, ["__state", "__city"], "left")
+    df = df.join(dist, ["__pin"], "left")
     city_tag = (F.when(F.col("__city").isNull(), F.lit(None).cast("string"))
                 .when(F.col("__top"), F.col("__city")).otherwise(F.lit("Others")))
     return df.select("order_line_id", "zone", city_tag.alias("top_city"), "district")
@@ -203,18 +197,19 @@ def org_tags(profile: DataFrame, buyer_tags: DataFrame, cities: DataFrame,
     """Buyer tag, top-city tag and tax-id override of each organisation.
 
     * ``buyer_tag``: mapping (org_id, tag).
-    * ``top_city``: the head-office city when among ``cities``, else 'Others'.
+    * ``top_city``: the head-office city when it and its state are among ``cities``, else 'Others'.
     * ``gstin_value``: an override row for the org (org_id, gstin_value)
       replaces the profile's value, even when the override is NULL.
     """
     tags = one_per_key(buyer_tags, ["org_id"], ["tag"]).withColumnRenamed("tag", "buyer_tag")
-    top = cities.select(_normal_city("city").alias("__city")).distinct().withColumn("__top", F.lit(True))
+    top = _top_city_keys(cities)
     over = one_per_key(tax_overrides, ["org_id"], ["gstin_value"]).select(
         "org_id", F.col("gstin_value").alias("__override"), F.lit(True).alias("__has_override"))
-    df = profile.select("org_id", "city", "gstin_value", _normal_city("city").alias("__city"))
-    df = lookup(df, tags, ["org_id"])
-    df = lookup(df, top, ["__city"])
-    df = lookup(df, over, ["org_id"])
+    df = profile.select("org_id", "city", "gstin_value", _normal_city("state").alias("__state"),
+                        _normal_city("city").alias("__city"))
+    df = df.join(tags, ["org_id"], "left")
+    df = df.join(top, ["__state", "__city"], "left")
+    df = df.join(over, ["org_id"], "left")
     city_tag = (F.when(F.col("__city").isNull(), F.lit(None).cast("string"))
                 .when(F.col("__top"), F.col("__city")).otherwise(F.lit("Others")))
     gstin = F.when(F.col("__has_override"), F.col("__override")).otherwise(F.col("gstin_value"))

@@ -119,12 +119,11 @@ def alert_new_breaches(alerts: str, cfg: Settings = DEFAULT):
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         breaches = sla_breaches(df, cfg)
-        try:
-            seen = spark.read.parquet(alerts).filter(F.col(changelog.BATCH) < batch_id)
+        if batch_id > 0:
+            # a declared schema, since no earlier batch may have had a breach
+            seen = (spark.read.schema(f"shipment_group_id string, {changelog.BATCH} long").parquet(alerts)
+                    .filter(F.col(changelog.BATCH) < batch_id))
             breaches = breaches.join(seen.select("shipment_group_id"), "shipment_group_id", "left_anti")
-        except Exception as err:  # no alerts written yet
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
         changelog.write_batch(breaches, batch_id, alerts)
     return on_batch
 

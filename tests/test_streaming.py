@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import compare
+from ordermart import jobs
 from ordermart.sources import Sources
 from ordermart.streaming import changelog
 from ordermart.streaming import jobs as sjobs
@@ -55,3 +56,16 @@ def test_replayed_batch_writes_the_same_rows(spark, scratch):
     changelog.write_batch(spark.createDataFrame([("a", 3)], "k string, v int"), 1, table)   # replay
     rows = sorted(tuple(r) for r in changelog.current(spark, table, ["k"]).collect())
     assert rows == [("a", 3), ("b", 2)]
+
+
+def test_jobs_resume_with_new_files(spark, sample, scratch):
+    """Two runs with new rows between them equal one run over all rows."""
+    log = spark.read.parquet(f"{sample}/state_transitions.parquet")
+    first = F.xxhash64("entity_id", "created_at") % 2 == 0
+    twice, once = f"{scratch}/twice", f"{scratch}/once"
+    log.write.parquet(f"{once}/state_transitions.parquet")
+    streams = [jobs.order_state_stream_latest, jobs.shipment_sla_breach_stream]
+    for part in (first, ~first | first.isNull()):
+        log.where(part).write.mode("append").parquet(f"{twice}/state_transitions.parquet")
+        resumed = [sorted(map(str, job(spark, twice).collect())) for job in streams]
+    assert resumed == [sorted(map(str, job(spark, once).collect())) for job in streams]

@@ -15,15 +15,6 @@ def test_one_per_key_drops_null_keys_and_keeps_smallest(spark):
     assert got == {"a": ("b",), "c": (None,)}
 
 
-def test_lookup_never_multiplies_rows_and_works_without_broadcast(spark):
-    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, k string")
-    mapping = tags.one_per_key(
-        spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, v string"), ["k"], ["v"])
-    for limit in (10, 0):  # broadcast, then a plain shuffle join
-        got = _map(tags.lookup(facts, mapping, ["k"], max_rows=limit).select("id", "v").collect())
-        assert got == {1: ("x",), 2: ("z",), 3: (None,)}
-
-
 def test_unit_weight_takes_latest_version(spark):
     prefix = "X" * 32
     cat = spark.createDataFrame([
@@ -91,24 +82,26 @@ def test_top_cities_and_geo_tags(spark):
         ("L3", "Cat", "S2", "Agra", 282001, 550),
         ("L4", None, "S2", "Zira", None, 10),
         ("L5", "Cat", None, None, "1", 1),
+        ("L6", "Cat", "S2", "Pune", "2", 1),   # the same name in another state
     ], "order_line_id string, category string, buyer_state string, buyer_city string, "
        "buyer_pincode string, total_line_paise long")
     top = tags.top_cities(lines, n=2)
-    assert sorted(r[0] for r in top.collect()) == ["Agra", "Pune"]
+    assert sorted(tuple(r) for r in top.collect()) == [("S1", "Pune"), ("S2", "Agra")]
     zones = spark.createDataFrame([("Cat", "S1", "West"), ("Cat", "S1", "Alt")], "category string, state string, zone string")
     districts = spark.createDataFrame([("411001", "Pune D"), ("282001", "Agra D")], "pincode string, district string")
     got = _map(tags.geo_tags(lines, zones, top, districts).collect())
     assert got == {"L1": ("Alt", "Pune", "Pune D"), "L2": ("Alt", "Pune", "Pune D"),
-                   "L3": (None, "Agra", "Agra D"), "L4": (None, "Others", None), "L5": (None, None, None)}
+                   "L3": (None, "Agra", "Agra D"), "L4": (None, "Others", None), "L5": (None, None, None),
+                   "L6": (None, "Others", None)}
 
 
 def test_org_tags_override_applies_even_when_null(spark):
-    profile = spark.createDataFrame([("A", "Pune", "G-A"), ("B", "Agra", "G-B"), ("C", None, "G-C")],
-                                    "org_id string, city string, gstin_value string")
+    profile = spark.createDataFrame([("A", "Pune", "MH", "G-A"), ("B", "Pune", "UP", "G-B"), ("C", None, None, "G-C")],
+                                    "org_id string, city string, state string, gstin_value string")
     got = _map(tags.org_tags(
         profile,
         spark.createDataFrame([("A", "Strategic")], "org_id string, tag string"),
-        spark.createDataFrame([("pune",)], "city string"),
+        spark.createDataFrame([("mh", "pune")], "state string, city string"),
         spark.createDataFrame([("B", None), ("C", "G-NEW")], "org_id string, gstin_value string")).collect())
     assert got == {"A": ("Strategic", "Pune", "G-A"), "B": (None, "Others", None), "C": (None, None, "G-NEW")}
 
