@@ -22,7 +22,6 @@ from ordermart.plans import builds, facts, reports
 from ordermart.session import shared_scratch_dir, warehouse_dir
 from ordermart.sources import Sources
 from ordermart.sources import sinks
-from ordermart.sources.schemas import SCHEMAS
 from ordermart.streaming import changelog
 from ordermart.streaming import jobs as sjobs
 
@@ -372,7 +371,7 @@ def order_line_base_build(spark: SparkSession, folder: str, cfg: Settings = DEFA
 
 def _inputs(spark: SparkSession, folder: str, cfg: Settings) -> str:
     """What a fact built now depends on: the source files as they are, and the settings."""
-    return f"{sinks.source_version(spark, [f'{folder.rstrip("/")}/{t}.parquet' for t in SCHEMAS])} {cfg}"
+    return f"{sinks.source_version(spark, [f'{folder.rstrip("/")}/{t}.parquet' for t in builds.FACT_SOURCES])} {cfg}"
 
 
 def _built_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
@@ -396,7 +395,29 @@ def order_line_fact_build(spark: SparkSession, folder: str, cfg: Settings = DEFA
 
 
 def order_line_full_fact(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return _built_fact(spark, folder, cfg).drop(builds.PART)
+    """The enriched fact with every descriptive column."""
+    fact = _built_fact(spark, folder, cfg)
+    return builds.build_full_fact(spark, _src(spark, folder), _warehouse(spark, folder), fact).drop(builds.PART)
+
+
+DESCRIPTION_COLUMNS = [
+    "order_line_id", "buyer_tag", "seller_tag", "order_tag", "distribution", "dts_tag", "zone", "unit_weight_gms",
+    "fulfillment_center", "buyer_org_unit_id", "shipto_address", "shipto_city", "shipto_state", "shipto_pincode",
+    "shipto_org_unit_name", "shipto_district", "seller_org_unit_id", "shipfrom_address", "shipfrom_city",
+    "shipfrom_state", "shipfrom_pincode", "shipfrom_org_unit_name", "top60_mapped_city", "top60_tag", "token_taken"]
+
+
+def order_line_descriptions_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Descriptive columns of each fact line, published together with the enriched fact."""
+    fact = _current_fact(spark, folder, cfg)
+    full = builds.build_full_fact(spark, _src(spark, folder), _warehouse(spark, folder), fact)
+    return full.select(*DESCRIPTION_COLUMNS)
+
+
+def mapping_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid entries of the hand-kept mapping lists, one per list and key."""
+    return builds.build_mapping_lists(spark, _src(spark, folder), _warehouse(spark, folder)).select(
+        "mapping", "key_1", "key_2", "value_1", "value_2", "row_id")
 
 
 def order_line_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermart.config import DEFAULT, Settings
 from ordermart.functions import epoch_ms_to_local_date
-from ordermart.operators import cohorts, invoices, monetization, orgs, shipments
+from ordermart.operators import cohorts, descriptions, integrity, invoices, monetization, orgs, shipments
 from ordermart.operators.orders import live_order_headers
 from ordermart.operators.relational import left_join_on_key
 from ordermart.plans import facts
@@ -30,7 +30,12 @@ from ordermart.sources import sinks
 
 BASE, FACT, PROFILE, SUMMARY, MART = (
     "order_line_base", "order_line_fact", "org_profile", "org_summary", "monetization")
+FULL_FACT, LISTS, REJECTED, SOURCE_CHECKS = (
+    "order_line_full_fact", "mapping_lists", "mapping_lists_rejected", "source_checks")
 PART = "order_ym"
+# The sources that the base and enriched facts are built from.
+FACT_SOURCES = ["order_lines", "seller_orders", "orgs", "listings", "state_transitions", "tax_lines",
+                "fulfillment_items", "shipment_groups", "invoices", "invoice_lines"]
 
 
 def _path(warehouse: str, name: str) -> str:
@@ -56,6 +61,8 @@ def order_line_base(src, cfg: Settings = DEFAULT, **kw) -> DataFrame:
 
 
 def build_order_line_base(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Report the defects of the sources, then build the base fact."""
+    sinks.publish(integrity.source_integrity_checks(src), _path(warehouse, SOURCE_CHECKS))
     return sinks.publish(_clustered(order_line_base(src, cfg)), _path(warehouse, BASE), part_col=PART)
 
 
@@ -106,6 +113,25 @@ def build_order_line_fact(spark: SparkSession, src, warehouse: str, cfg: Setting
     return sinks.publish(_clustered(fact), _path(warehouse, FACT), part_col=PART, built_from=built_from)
 
 
+# --------------------------------------------------------- descriptive columns
+
+def build_mapping_lists(spark: SparkSession, src, warehouse: str) -> DataFrame:
+    """Publish the valid entries of the hand-kept lists, one partition per list, and the rejected rows."""
+    entries, rejected = descriptions.mapping_entries(src["mappings"])
+    sinks.publish(rejected, _path(warehouse, REJECTED))
+    return sinks.publish(entries, _path(warehouse, LISTS), part_col="mapping")
+
+
+def build_full_fact(spark: SparkSession, src, warehouse: str, fact: DataFrame) -> DataFrame:
+    """The enriched fact with every descriptive column attached."""
+    described = descriptions.line_descriptions(
+        fact, build_mapping_lists(spark, src, warehouse),
+        descriptions.order_routes(src["fulfillment_lines"], src["org_units"]),
+        descriptions.latest_weights(src["logistics_catalogue"]))
+    full = fact.join(described, "order_line_id", "left")
+    return sinks.publish(_clustered(full), _path(warehouse, FULL_FACT), part_col=PART)
+
+
 # ------------------------------------------------------------------ refresh
 
 def _window_sources(src, cfg: Settings):

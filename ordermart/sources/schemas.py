@@ -93,6 +93,19 @@ ORDER_COMMISSIONS = _struct(
     ("flags", ArrayType(S)), ("orderCommissionLines", ArrayType(COMMISSION_LINE)),
 )
 
+ORG_UNITS = _struct(
+    ("org_unit_id", S), ("org_id", S), ("unit_name", S), ("unit_address", S), ("legal_name", S),
+    ("trade_name", S), ("gstin", S), ("state_name", S),
+)
+FULFILLMENT_LINES = _struct(
+    ("fulfillment_line_id", S), ("seller_order_id", S), ("fulfillment_center", S),
+    ("shipfrom_address_id", S), ("shipto_address_id", S), ("updated_at", T), ("current_active", I),
+)
+LOGISTICS_CATALOGUE = _struct(("item_id", S), ("unit_weight_in_gm", D), ("updated_at", T))
+MAPPINGS = _struct(
+    ("row_id", S), ("mapping", S), ("key_1", S), ("key_2", S), ("value_1", S), ("value_2", S), ("updated_at", T),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "orgs": ORGS,
     "org_prefs": ORG_PREFS,
@@ -106,4 +119,8 @@ SCHEMAS: dict[str, StructType] = {
     "invoices": INVOICES,
     "invoice_lines": INVOICE_LINES,
     "order_commissions": ORDER_COMMISSIONS,
+    "org_units": ORG_UNITS,
+    "fulfillment_lines": FULFILLMENT_LINES,
+    "logistics_catalogue": LOGISTICS_CATALOGUE,
+    "mappings": MAPPINGS,
 }
