@@ -3,21 +3,23 @@
 Both are bigram models with the same smoothing and one shared vocabulary. The
 background counts every document, the target those marked as such, scaled up to
 the size of the background so that rare words cost the same in both. Texts are
-dealt over shards of bounded size. Each shard counts its own n-grams, gets back
-the corpus-wide counts of those that others have too, and scores its texts. A
-text's own words are taken out of both models before it is scored.
+dealt over shards of bounded size. Each shard counts its own n-grams and sends
+them, packed, to ranges of hashes. These add up the counts of all shards and
+answer in the same order. A text's own words are taken out of both models before
+it is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.words import rolling, word_hashes
+from ordermart.sources.sinks import materialize
 
 SHARD_BYTES = 16 << 20
 ADDED = 0.5  # to the count of each word of the vocabulary
@@ -44,56 +46,74 @@ def losses(words: np.ndarray, pairs: np.ndarray, count: Callable, total: float,
     return float(-np.log(np.concatenate((alone[:1], np.minimum(after, 1.0)))).mean())
 
 
-def cross_entropy_difference(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             target_col: str = "target") -> DataFrame:
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the fewest bytes that hold the largest; ``_unpacked`` infers the width."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked(raw: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(raw, f"u{len(raw) // n}").astype(np.int64)
+
+
+def cross_entropy_difference(docs: DataFrame, vocabulary: int = 1_000_000, id_col: str = "doc_id",
+                             text_col: str = "text", target_col: str = "target") -> DataFrame:
     """One row per document: ``n_words``, ``target_loss``, ``background_loss`` and their ``difference``.
 
     The lower the difference, the more a text resembles the rows where the
-    boolean ``target_col`` is true. Texts without words, null ones included, have
-    no losses. Rows with equal ids count as documents of their own.
+    boolean ``target_col`` is true. Both models expect ``vocabulary`` words. Texts
+    without words, null ones included, have no losses. Rows with equal ids count
+    as documents of their own.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shard = F.pmod(F.xxhash64(id_col, text_col), F.lit(n_bytes // SHARD_BYTES + 1))
-    docs = docs.select(shard.alias("shard"), F.col(id_col).alias("id"), text.alias("text"),
-                       F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [_words_and_pairs(t.as_py())[0] for t in batch.column(0)]
-            found, n, n_target = count_grams(words, batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([found.view(np.int64), n, n_target], names=["word", "n", "n_target"])
-
-    words = (docs.select("text", "target").mapInArrow(count_words, "word long, n long, n_target long")
-             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-    # words found once are one unknown word
-    total, total_target, vocabulary = words.agg(
-        F.sum("n"), F.sum("n_target"), F.sum((F.col("n") > 1).cast("long")) + 1).first()
+    text, target = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(target_col), F.lit(False))
+    n_words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    n_bytes, total, total_target = (x or 0 for x in docs.agg(
+        F.sum(F.octet_length(text)), F.sum(n_words), F.sum(F.when(target, n_words))).first())
+    n_shards = n_bytes // SHARD_BYTES + 1
+    shift = np.uint64(64 - max(1, n_shards.bit_length() - 1))
+    docs = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(n_shards)).alias("shard"),
+                       F.col(id_col).alias("id"), text.cast("binary").alias("text"), target.alias("target"))
 
     def count_shard(texts: pa.Table) -> pa.Table:
         grams = [np.concatenate(_words_and_pairs(t.as_py())) for t in texts.column("text")]
         found, n, n_target = count_grams(grams, texts.column("target").to_pylist())
-        return pa.table({"shard": np.full(len(n), texts.column("shard")[0].as_py()), "gram": found.view(np.int64),
-                         "n": n, "n_target": n_target})
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        keys = known.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys = keys[order]
-        everywhere, in_target = (known.column(c).to_numpy()[order] for c in ("n", "n_target"))
+        ranges, starts = np.unique(found >> shift, return_index=True)
+        parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
+        return pa.table({
+            "shard": np.full(len(parts), texts.column("shard")[0].as_py()), "range": ranges.astype(np.int64),
+            "grams": pa.array([found[i:j].tobytes() for i, j in parts], pa.binary()),
+            "n": pa.array([_packed(n[i:j]) for i, j in parts], pa.binary()),
+            "n_target": pa.array([_packed(n_target[i:j]) for i, j in parts], pa.binary())})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(g.as_py(), np.uint64) for g in parts.column("grams")]
+        sizes = [len(g) for g in grams]
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        answers = {}
+        for name in ("n", "n_target"):
+            counts = np.concatenate([_unpacked(c.as_py(), k) for c, k in zip(parts.column(name), sizes)])
+            everywhere = np.bincount(place, counts)[place].astype(np.int64)
+            answers[name] = pa.array([_packed(c) for c in np.split(everywhere, np.cumsum(sizes)[:-1])], pa.binary())
+        return pa.table({"shard": parts.column("shard"), "range": parts.column("range"),
+                         "size": pa.array(sizes, pa.int64()), **answers})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = [_words_and_pairs(t.as_py()) for t in texts.column("text")]
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *(g for pair in grams for g in pair)]))
+        answers = answers.sort_by("range")
+        everywhere, in_target = (np.concatenate([np.zeros(0, np.int64), *(
+            _unpacked(c.as_py(), k) for c, k in zip(answers.column(name), answers.column("size").to_pylist()))])
+            for name in ("n", "n_target"))
         rows = []
-        for text, is_target in zip(texts.column("text"), texts.column("target").to_pylist()):
-            words, pairs = _words_and_pairs(text.as_py())
+        for (words, pairs), is_target in zip(grams, texts.column("target").to_pylist()):
             if not len(words):
                 rows.append((0, None, None))
                 continue
             own, n_own = np.unique(np.concatenate((words, pairs)), return_counts=True)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            there = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+            at = np.searchsorted(keys, own)
 
             def others(counts: np.ndarray, n_mine: np.ndarray, scale: float) -> Callable:
-                left = np.where(there, counts[at] - n_mine, 0) * scale if len(keys) else np.zeros(len(own))
+                left = (counts[at] - n_mine) * scale
                 return lambda grams: left[np.searchsorted(own, grams)]
 
             rest, rest_target = total - len(words), total_target - len(words) * is_target
@@ -104,11 +124,11 @@ def cross_entropy_difference(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.table([texts.column("id"), pa.array(n_words, pa.int64()), pa.array(target_loss, pa.float64()),
                          pa.array(background_loss, pa.float64())], names=["id", "n_words", "target_loss", "background_loss"])
 
-    counted = docs.groupBy("shard").applyInArrow(count_shard, "shard long, gram long, n long, n_target long")
-    everywhere = Window.partitionBy("gram")
-    known = (counted.select("shard", "gram", F.sum("n").over(everywhere).alias("n"),
-                            F.sum("n_target").over(everywhere).alias("n_target")).where("n > 1"))
-    return (docs.groupBy("shard").cogroup(known.groupBy("shard"))
+    counted = docs.groupBy("shard").applyInArrow(
+        count_shard, "shard long, range long, grams binary, n binary, n_target binary")
+    answers = counted.groupBy("range").applyInArrow(
+        add_up, "shard long, range long, size long, n binary, n_target binary")
+    return (docs.groupBy("shard").cogroup(answers.groupBy("shard"))
             .applyInArrow(score, f"id {id_type}, n_words long, target_loss double, background_loss double")
             .select(F.col("id").alias(id_col), "n_words", "target_loss", "background_loss",
                     (F.col("target_loss") - F.col("background_loss")).alias("difference")))
@@ -119,4 +139,4 @@ def document_relevance(spark: SparkSession, folder: str) -> DataFrame:
     good = (spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
             .select("doc_id").distinct().withColumn("target", F.lit(True)))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return cross_entropy_difference(docs.join(good, "doc_id", "left"))
+    return cross_entropy_difference(docs.join(materialize(good, "good-documents"), "doc_id", "left"))

@@ -16,9 +16,6 @@ def plain(rows):
         words = (text or "").split()
         return Counter(words) + Counter(zip(words, words[1:]))
 
-    everywhere = sum((grams(t) for _, t, _ in rows), Counter())
-    vocabulary = sum(n > 1 for g, n in everywhere.items() if isinstance(g, str)) + 1
-
     def size(counts):
         return sum(n for g, n in counts.items() if isinstance(g, str))
 
@@ -26,7 +23,7 @@ def plain(rows):
         scale = total / max(size(others), 1)
         others = Counter({g: n * scale for g, n in others.items()})
         words = text.split()
-        p = [(others[w] + 0.5) / (total + 0.5 * vocabulary) for w in words]
+        p = [(others[w] + 0.5) / (total + 0.5 * 1_000_000) for w in words]
         for i in range(1, len(words)):
             p[i] = (others[words[i - 1], words[i]] + 4 * p[i]) / (others[words[i - 1]] + 4)
         return -sum(map(math.log, p)) / len(p)
