@@ -4,7 +4,8 @@ The test items form a BM25 inverted index, and every passage of every document
 is a query against it. Block-max WAND returns all items above a threshold and
 skips those whose upper bounds can't reach it. Scores are shares of the item's own
 best score, so that one threshold serves short and long items. A match counts
-once the passage also holds the words of both question and answer in order.
+once the passage also holds the item's words in order, those of question and
+answer each where an item has an answer of its own.
 """
 
 from __future__ import annotations
@@ -30,15 +31,10 @@ class ItemIndex:
     """Postings of test items in blocks that know their largest impact."""
 
     def __init__(self, items: list[tuple], threshold: float):
-        """``items``: (id, question, answer or None); without an answer, the last quarter of the words is it."""
+        """``items``: (id, question, answer or None); without an answer, the question is the whole item."""
         self.threshold, self.ids, self.parts = threshold, [], []
         for key, question, answer in items:
-            words = WORD.findall((question or "").lower())
-            if answer is None:
-                cut = len(words) - max(MIN_WORDS, len(words) // 4)
-                parts = [words[:max(cut, 0)], words[max(cut, 0):]]
-            else:
-                parts = [words, WORD.findall(answer.lower())]
+            parts = [WORD.findall((part or "").lower()) for part in (question, answer)]
             if sum(map(len, parts)) >= MIN_WORDS:
                 self.ids.append(key)
                 self.parts.append(parts)
@@ -157,6 +153,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, least_
                question_col: str = "text", answer_col: str | None = None) -> DataFrame:
     """One row per document and test item that it repeats: both ids, score, overlap of question and answer.
 
+    Without an answer, the question's overlap is that of the whole item and the answer's is 1.
     Case and punctuation don't matter. Null and empty texts match nothing; items
     of fewer than five words are ignored, since they say too little. Rows with
     equal ids are searched one by one. Items beyond ``INDEX_BYTES`` of text go

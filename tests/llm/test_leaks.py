@@ -55,6 +55,14 @@ def test_planted_leaks(spark, monkeypatch, index_bytes):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want
 
 
+def test_items_without_answer_match_as_a_whole(spark):
+    item = [f"q{i}" for i in range(20)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    edited = item[:17] + ["edited"] + item[18:]
+    docs = spark.createDataFrame([(1, " ".join(item[:15])), (2, " ".join(edited)), (3, " ".join(item[:8]))], "doc_id int, text string")
+    assert sorted(r.doc_id for r in find_leaks(docs, items).collect()) == [1, 2]
+
+
 def test_own_answer_column_and_empty_tables(spark):
     items = spark.createDataFrame([(1, "one two three four five", "six seven")], "item_id int, q string, a string")
     docs = spark.createDataFrame([(1, "one two three four five six seven"), (2, "one two three four five")], "doc_id int, text string")
