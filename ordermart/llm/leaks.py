@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,25 +28,45 @@ INDEX_BYTES = 4 << 20  # item text in one index; more items are searched index b
 MIN_WORDS = 5
 
 
+def _item_words(items: Iterable[tuple]) -> Iterator[tuple]:
+    """Id and words of question and answer of each item that is long enough."""
+    for key, question, answer in items:
+        parts = [WORD.findall((part or "").lower()) for part in (question, answer)]
+        if sum(map(len, parts)) >= MIN_WORDS:
+            yield key, parts
+
+
+class ItemStatistics:
+    """What the scores of one item take from all others: how many there are, their lengths and word frequencies."""
+
+    def __init__(self, items: Iterable[tuple]):
+        self.items, self.words, self.longest, self.found_in = 0, 0, 0, Counter()
+        for _, (question, answer) in _item_words(items):
+            length = len(question) + len(answer)
+            self.items, self.words, self.longest = self.items + 1, self.words + length, max(self.longest, length)
+            self.found_in.update({*question, *answer})
+
+
 class ItemIndex:
     """Postings of test items in blocks that know their largest impact."""
 
-    def __init__(self, items: list[tuple], threshold: float):
-        """``items``: (id, question, answer or None); without an answer, the question is the whole item."""
+    def __init__(self, items: list[tuple], threshold: float, statistics: ItemStatistics | None = None):
+        """``items``: (id, question, answer or None); without an answer, the question is the whole item.
+
+        ``statistics`` are those of all items, where these are only some of them.
+        """
         self.threshold, self.ids, self.parts = threshold, [], []
-        for key, question, answer in items:
-            parts = [WORD.findall((part or "").lower()) for part in (question, answer)]
-            if sum(map(len, parts)) >= MIN_WORDS:
-                self.ids.append(key)
-                self.parts.append(parts)
-        self.longest = max((len(q) + len(a) for q, a in self.parts), default=0)
+        for key, parts in _item_words(items):
+            self.ids.append(key)
+            self.parts.append(parts)
+        statistics = statistics or ItemStatistics(items)
+        self.longest, found_in = statistics.longest, statistics.found_in
         counts = [Counter(q + a) for q, a in self.parts]
-        found_in = Counter(word for count in counts for word in count)
-        mean = sum(c.total() for c in counts) / max(len(counts), 1)
+        mean = statistics.words / max(statistics.items, 1)
         self.postings: dict[str, list[tuple[int, float]]] = {}
         for item, count in enumerate(counts):
             norm = K1 * (1 - B + B * count.total() / mean)
-            impact = {w: math.log(1 + (len(counts) - found_in[w] + 0.5) / (found_in[w] + 0.5)) * n * (K1 + 1) / (n + norm)
+            impact = {w: math.log(1 + (statistics.items - found_in[w] + 0.5) / (found_in[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                       for w, n in count.items()}
             best = sum(impact.values())
             for word, score in impact.items():
@@ -157,7 +178,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, least_
     Case and punctuation don't matter. Null and empty texts match nothing; items
     of fewer than five words are ignored, since they say too little. Rows with
     equal ids are searched one by one. Items beyond ``INDEX_BYTES`` of text go
-    into further indexes, each sent to all tasks, so none outgrows a task.
+    into further indexes, each sent to all tasks, so none outgrows a task; scores
+    don't depend on the split.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     items = items.select(F.col(item_col).alias("id"), F.col(question_col).alias("question"), answer.alias("answer"))
@@ -180,11 +202,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, least_
 
         return docs.select(id_col, text_col).mapInArrow(run, schema)
 
-    found = []
-    for k in range(n_indexes):
-        part = items.where(number == k).toArrow()
-        index = ItemIndex(list(zip(*(c.to_pylist() for c in part.columns))), threshold)
-        found.append(search(index, part.schema.field("id").type))
+    def rows(part: pa.Table) -> list[tuple]:
+        return list(zip(*(c.to_pylist() for c in part.columns)))
+
+    parts = [items.where(number == k).toArrow() for k in range(n_indexes)]
+    statistics = ItemStatistics(chain.from_iterable(map(rows, parts)))
+    found = [search(ItemIndex(rows(part), threshold, statistics), part.schema.field("id").type) for part in parts]
     return reduce(DataFrame.unionByName, found).withColumnsRenamed({"doc_id": id_col})
 
 

@@ -63,6 +63,15 @@ def test_items_without_answer_match_as_a_whole(spark):
     assert sorted(r.doc_id for r in find_leaks(docs, items).collect()) == [1, 2]
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    texts = [words(n) for n in (12, 20, 35, 60, 150, 20)]
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id int, text string")
+    docs = spark.createDataFrame([(i, " ".join(t[:len(t) * 4 // 5])) for i, t in enumerate(texts)], "doc_id int, text string")
+    one = {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()}
+    monkeypatch.setattr(leaks, "INDEX_BYTES", 400)
+    assert one and {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()} == one
+
+
 def test_own_answer_column_and_empty_tables(spark):
     items = spark.createDataFrame([(1, "one two three four five", "six seven")], "item_id int, q string, a string")
     docs = spark.createDataFrame([(1, "one two three four five six seven"), (2, "one two three four five")], "doc_id int, text string")
