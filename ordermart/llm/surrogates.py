@@ -4,9 +4,9 @@ Each entity gets a keyed replacement of its own kind, script, length and format.
 The replacement is a keyed permutation (Feistel rounds over the letters and
 digits, which only move within their own alphabet), so under one key the same
 entity always reads the same and two entities never become one, with no table
-of the corpus's entities. Names follow a title such as Mrs or Herr; the title
-stays, given names stay within their gender, and later mentions in the same
-text follow. Everything is built from Spark SQL expressions.
+of the corpus's entities. Names follow a title such as Mrs or Herr, which stays,
+or start with a known given name. Given names stay within their gender, and later
+mentions in the same text follow. Everything is built from Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -22,12 +22,18 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 IPV4 = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w|-\d)"
-         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w|-\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?!\w|-\d)")
+         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\(0\))?(?:[ .-]?\d)?(?:[ .-]?\d{2,4}){2,4}(?!\w|-\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?!\w|-\d)"
+         r"|(?<![\w+-])(?<!\d[.,])(?:(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+         r"|0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|0\d{2,4}[ .-]\d{3,4}[ .-]?\d{3,4})(?!\w|[.-]\d)")
+# What precedes the national number: a country code, or the 0 or 1 dialled inside the country.
+PREFIX = (r"^(?:\+\d{1,3}(?:[ .-]?\(0\)|(?=[ .(-]))|1(?=[ .-])"
+          r"|0(?!\d\d[ .-]\d{3}[ .-]\d{4}$|\d\d-\d\d-\d{4}$))")
 ID_NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!\w|-\d)"
 CARD = r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w|-\d)"
 ENTITY = "|".join((EMAIL, IPV4, PHONE, ID_NUMBER, CARD))
-TITLED = (r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra)\.? "
-          r"(\p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+){0,2})")
+
+# A capitalised word after a given name; those of headings such as "Emma And The Fox" aren't names.
+SURNAME = r"(?!(?:And|But|Had|Has|Is|Of|The|Und|Was)(?!\p{L}))\p{Lu}\p{L}+"
 
 # Symbols of one alphabet replace each other, so script, vowels and digits stay what they are.
 ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àáâãäèéêëìíîïòóôõöùúûü", "çñ",
@@ -36,6 +42,10 @@ WOMEN = ["Alice", "Anna", "Carmen", "Claire", "Elena", "Emma", "Greta", "Hannah"
          "Maria", "Marie", "Mary", "Sarah", "Sophie", "Susan"]
 MEN = ["Carlos", "Daniel", "David", "Diego", "Felix", "Hans", "Henri", "James", "Jean", "John", "Jorge", "Karl", "Louis",
        "Lukas", "Michael", "Paul", "Pierre", "Thomas"]
+# A name starts after a title, or at a known given name before another capitalised word.
+NAME = (r"(?=\p{Lu})(?:(?<=(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra)\.? )"
+        r"\p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+){0,2}"
+        rf"|(?<!\p{{L}})(?:{'|'.join(WOMEN + MEN)})(?:[ -]{SURNAME}){{1,2}})")
 ROUNDS = 4
 
 
@@ -101,8 +111,8 @@ def _surrogate(found: Column, key: str) -> Column:
 
     top_level = F.regexp_extract(found, r"\.\p{L}+$", 0)
     address = keep(top_level, F.substr(found, F.lit(1), F.length(found) - F.length(top_level)), after=True)
-    country = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = keep(country, F.substr(found, F.length(country) + 1), after=False)
+    prefix = F.regexp_extract(found, PREFIX, 0)
+    phone = keep(prefix, F.substr(found, F.length(prefix) + 1), after=False)
     digits = _symbols(found)
     body = F.slice(digits, F.lit(1), F.size(digits) - 1)
     new_body = permute(body, key)
@@ -148,8 +158,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     rows = rows.withColumn("text", F.when(
         F.col("text").rlike(ENTITY), _replace(F.col("text"), F.lit(ENTITY), lambda found: _surrogate(found, key)))
         .otherwise(F.col("text")))
-    names = F.when(F.col("text").rlike(TITLED), F.array_distinct(F.flatten(F.transform(
-        F.regexp_extract_all("text", F.lit(TITLED), F.lit(1)), lambda name: F.split(name, "[ -]")))))
+    names = F.when(F.col("text").rlike(NAME), F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), lambda name: F.split(name, "[ -]")))))
     rows = rows.withColumn("names", names)
     mention = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("names", "|"), F.lit(r")(?!\p{L})"))
     text = F.when(F.col("names").isNotNull(), _replace(F.col("text"), mention, lambda name: _new_name(name, key))

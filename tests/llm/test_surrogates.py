@@ -50,6 +50,25 @@ def test_names_keep_gender_and_later_mentions(spark):
     assert found[2] == found[5] != "Miller" and found[4] != "Öztürk" and found[4][0] in "ÀÁÂÃÄÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ"
 
 
+def test_phone_formats(spark):
+    phones = ["+33 1 42 68 53 00", "01 42 68 53 00", "01.42.68.53.00", "+33 (0)1 42 68 53 00", "415.555.2671", "415 555 2671",
+              "1-415-555-2671", "+1 415-555-2671", "020 7946 0958", "+44 20 7946 0958", "0170 1234567"]
+    new = replaced(spark, [f"Call {phone}." for phone in phones])
+    for phone, text in zip(phones, new):
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call {phone}.") and phone not in text
+    digits = [re.sub(r"\D", "", text) for text in new]
+    assert len({d[-9:] for d in digits[:4]}) == len({d[-10:] for d in digits[4:8]}) == len({d[-10:] for d in digits[8:10]}) == 1
+    numbers = ["on 05.12.2024 10:30", "1 234 567 890", "12 345 678", "pages 100 200 300", "3.1415 926 5358"]
+    assert replaced(spark, numbers) == numbers
+
+
+def test_names_without_title(spark):
+    new = replaced(spark, ["Anna Miller left. Miller, not Anna, paid.", "Anna left with Miller.", "Emma And The Fox. The end."])
+    found = re.fullmatch(r"(\w+) (\w+) left\. (\w+), not (\w+), paid\.", new[0])
+    assert found[1] == found[4] != "Anna" and found[2] == found[3] != "Miller"
+    assert new[1:] == ["Anna left with Miller.", "Emma And The Fox. The end."]
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert replaced(spark, []) == []
     assert len(set(replaced(spark, ["a1@b.org"] * 3))) == 1
