@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -556,10 +558,12 @@ def logistics_cost_share(spark: SparkSession, folder: str, cfg: Settings = DEFAU
 
 # ------------------------------------------------------------------ streams
 
-def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """Checkpoint and change-log folders of a source folder's stream; each run resumes where the last one stopped."""
-    root = f"{shared_scratch_dir(spark)}/streams/{_folder_name(folder)}/{name}"
-    return f"{root}/checkpoint", f"{root}/table"
+@contextmanager
+def _stream_dirs(spark: SparkSession, folder: str, source: str, name: str, *settings: float) -> Iterator[tuple[str, str]]:
+    """Checkpoint and change-log folders of a source table's stream; ``settings`` are those its state depends on."""
+    root = f"{shared_scratch_dir(spark)}/streams/{_folder_name(folder)}/{'-'.join([name, *map(str, settings)])}"
+    with sinks.stream_folder(spark, f"{folder.rstrip('/')}/{source}.parquet", root) as current:
+        yield f"{current}/checkpoint", f"{current}/table"
 
 
 def _source_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -567,39 +571,39 @@ def _source_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def order_state_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, folder, "entity_state")
     keys = ["entity_type", "entity_id"]
-    sjobs.run(sjobs.entity_state(_source_stream(spark, folder, "state_transitions")), table, ckpt, keys)
+    with _stream_dirs(spark, folder, "state_transitions", "entity_state") as (ckpt, table):
+        sjobs.run(sjobs.entity_state(_source_stream(spark, folder, "state_transitions")), table, ckpt, keys)
     return sjobs.entity_state_result(changelog.current(spark, table, keys))
 
 
 def hourly_order_stream(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, folder, "order_hours")
-    sjobs.run(sjobs.order_hours_state(_source_stream(spark, folder, "seller_orders"), cfg),
-              table, ckpt, ["order_id"])
+    with _stream_dirs(spark, folder, "seller_orders", "order_hours", cfg.local_offset_seconds) as (ckpt, table):
+        sjobs.run(sjobs.order_hours_state(_source_stream(spark, folder, "seller_orders"), cfg),
+                  table, ckpt, ["order_id"])
     return sjobs.order_hours_result(changelog.current(spark, table, ["order_id"]))
 
 
 def shipment_sla_breach_stream(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, folder, "transit")
-    sjobs.run(sjobs.transit_state(_source_stream(spark, folder, "state_transitions")), table, ckpt,
-              ["shipment_group_id"], on_batch=sjobs.alert_new_breaches(table + "_alerts", cfg))
+    with _stream_dirs(spark, folder, "state_transitions", "transit", cfg.sla_hours) as (ckpt, table):
+        sjobs.run(sjobs.transit_state(_source_stream(spark, folder, "state_transitions")), table, ckpt,
+                  ["shipment_group_id"], on_batch=sjobs.alert_new_breaches(table + "_alerts", cfg))
     return sjobs.sla_breaches(changelog.current(spark, table, ["shipment_group_id"]), cfg)
 
 
 def order_lines_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, folder, "current_lines")
     state = sjobs.current_version_state(_source_stream(spark, folder, "order_lines"), "order_line_id",
                                         sjobs.LINE_SORT, sjobs.STREAM_LINE_COLUMNS)
-    sjobs.run(state, table, ckpt, ["order_line_id"])
+    with _stream_dirs(spark, folder, "order_lines", "current_lines") as (ckpt, table):
+        sjobs.run(state, table, ckpt, ["order_line_id"])
     return sjobs.current_version_result(changelog.current(spark, table, ["order_line_id"]),
                                         sjobs.STREAM_LINE_COLUMNS)
 
 
 def order_headers_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, table = _stream_dirs(spark, folder, "current_orders")
     state = sjobs.current_version_state(_source_stream(spark, folder, "seller_orders"), "order_id",
                                         sjobs.HEADER_SORT, sjobs.STREAM_HEADER_COLUMNS)
-    sjobs.run(state, table, ckpt, ["order_id"])
+    with _stream_dirs(spark, folder, "seller_orders", "current_orders") as (ckpt, table):
+        sjobs.run(state, table, ckpt, ["order_id"])
     return sjobs.current_version_result(changelog.current(spark, table, ["order_id"]),
                                         sjobs.STREAM_HEADER_COLUMNS)

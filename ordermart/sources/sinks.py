@@ -16,7 +16,8 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,8 +167,40 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(stage(df, name))
 
 
-def source_version(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every file under ``paths`` (name, size, modification time), taken by Spark without reading them."""
+def _source_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Name, size and modification time of every file under ``paths``, taken by Spark without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
+def source_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths`` (name, size, modification time)."""
+    files = _source_files(spark, paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"
+
+
+# ------------------------------------------------------------------- streams
+
+@contextmanager
+def stream_folder(spark: SparkSession, source: str, root: str) -> Iterator[str]:
+    """The folder under ``root`` for the checkpoint and change log of a stream that reads ``source``.
+
+    It stays the same while files are only added to the source, so that a run
+    resumes where the last one stopped. A file stream never reads a path twice;
+    once a file has changed or is gone, the stream starts over in a new folder.
+    Files are noted before and after the run, so a change during it counts too.
+    """
+    def noted() -> DataFrame:
+        return spark.read.schema("path string, length long, modificationTime timestamp").parquet(f"{folder}/files")
+
+    def note() -> None:
+        _source_files(spark, [source]).coalesce(1).write.mode("append").parquet(f"{folder}/files")
+
+    last = max(map(int, _names(spark, root)), default=0)
+    folder = f"{root}/{last}"
+    if last == 0 or not noted().join(_source_files(spark, [source]), ["path", "length", "modificationTime"], "left_anti").isEmpty():
+        folder = f"{root}/{last + 1}"
+    note()
+    yield folder
+    note()

@@ -1,11 +1,14 @@
 """Streaming jobs resume from their checkpoint and tolerate replayed batches."""
 
 import os
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import compare
 from ordermart import jobs
+from ordermart.config import DEFAULT
 from ordermart.sources import Sources
 from ordermart.streaming import changelog
 from ordermart.streaming import jobs as sjobs
@@ -69,3 +72,17 @@ def test_jobs_resume_with_new_files(spark, sample, scratch):
         log.where(part).write.mode("append").parquet(f"{twice}/state_transitions.parquet")
         resumed = [sorted(map(str, job(spark, twice).collect())) for job in streams]
     assert resumed == [sorted(map(str, job(spark, once).collect())) for job in streams]
+
+
+def test_replaced_file_and_changed_settings_start_over(spark, sample, scratch):
+    """A table replaced under the same name is read again, and other settings don't meet old state."""
+    rows = spark.read.parquet(f"{sample}/seller_orders.parquet").toArrow()
+    path = f"{scratch}/seller_orders.parquet"
+    pq.write_table(rows, path)
+    hours = lambda cfg=DEFAULT: {r.hour for r in jobs.hourly_order_stream(spark, scratch, cfg).collect()}
+    local = hours()
+    assert hours(replace(DEFAULT, local_offset_seconds=0)) != local
+    assert jobs.order_headers_upsert_stream(spark, scratch).count() > 10
+    pq.write_table(rows.slice(0, 10), path)
+    assert jobs.order_headers_upsert_stream(spark, scratch).count() <= 10
+    assert len(hours()) <= 10 < len(local)
