@@ -21,7 +21,7 @@ from ordermart.functions import to_local
 from ordermart.operators import (clusters, cohorts, integrity, invoices, listings, monetization, orders, orgs,
                                  shipments, tags)
 from ordermart.plans import builds, facts, reports
-from ordermart.session import shared_scratch_dir, warehouse_dir
+from ordermart.session import stream_root, warehouse_dir
 from ordermart.sources import Sources
 from ordermart.sources import sinks
 from ordermart.streaming import changelog
@@ -561,7 +561,7 @@ def logistics_cost_share(spark: SparkSession, folder: str, cfg: Settings = DEFAU
 @contextmanager
 def _stream_dirs(spark: SparkSession, folder: str, source: str, name: str, *settings: float) -> Iterator[tuple[str, str]]:
     """Checkpoint and change-log folders of a source table's stream; ``settings`` are those its state depends on."""
-    root = f"{shared_scratch_dir(spark)}/streams/{_folder_name(folder)}/{'-'.join([name, *map(str, settings)])}"
+    root = f"{stream_root(spark)}/{_folder_name(folder)}/{'-'.join([name, *map(str, settings)])}"
     with sinks.stream_folder(spark, f"{folder.rstrip('/')}/{source}.parquet", root) as current:
         yield f"{current}/checkpoint", f"{current}/table"
 

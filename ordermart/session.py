@@ -42,3 +42,9 @@ def shared_scratch_dir(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/")
     return warehouse_dir(spark) + "/_scratch"
+
+
+def stream_root(spark: SparkSession) -> str:
+    """Where streams keep their folders: the same in every application, unlike the checkpoint folder that Spark names anew."""
+    ckpt = spark.sparkContext.getCheckpointDir()
+    return (ckpt.rstrip("/").rpartition("/")[0] if ckpt else shared_scratch_dir(spark)) + "/streams"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import compare
 from ordermart import jobs
 from ordermart.config import DEFAULT
+from ordermart.session import stream_root
 from ordermart.sources import Sources
 from ordermart.streaming import changelog
 from ordermart.streaming import jobs as sjobs
@@ -86,3 +87,10 @@ def test_replaced_file_and_changed_settings_start_over(spark, sample, scratch):
     pq.write_table(rows.slice(0, 10), path)
     assert jobs.order_headers_upsert_stream(spark, scratch).count() <= 10
     assert len(hours()) <= 10 < len(local)
+
+
+def test_streams_stay_where_they_are_after_a_restart(spark):
+    """Setting the checkpoint folder makes Spark draw a new subfolder, as each application does."""
+    before, drawn = stream_root(spark), spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    assert spark.sparkContext.getCheckpointDir() != drawn and stream_root(spark) == before
