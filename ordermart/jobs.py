@@ -426,7 +426,7 @@ def order_line_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT
     src, wh = _src(spark, folder), _warehouse(spark, folder)
     if not all(sinks.served(spark, f"{wh}/{table}") for table in (builds.BASE, builds.FACT)):
         _built_fact(spark, folder, cfg)
-    fact = builds.refresh_order_lines(spark, src, wh, cfg)
+    fact = builds.refresh_order_lines(spark, src, wh, cfg, _inputs(spark, folder, cfg))
     return fact.select("order_line_id", "order_date", *FACT_BUILD_COLUMNS[1:10],
                        "buyer_overall_newrep", "buyer_month_newrep")
 

@@ -25,7 +25,7 @@ from ordermart.functions import epoch_ms_to_local_date
 from ordermart.operators import cohorts, descriptions, integrity, invoices, monetization, orgs, shipments
 from ordermart.operators.orders import live_order_headers
 from ordermart.operators.relational import left_join_on_key
-from ordermart.plans import facts
+from ordermart.plans import facts, history
 from ordermart.sources import sinks
 
 BASE, FACT, PROFILE, SUMMARY, MART = (
@@ -134,20 +134,30 @@ def build_full_fact(spark: SparkSession, src, warehouse: str, fact: DataFrame) -
 
 # ------------------------------------------------------------------ refresh
 
-def _window_sources(src, cfg: Settings):
-    """Sources restricted to orders whose local order day is on or after the cutoff.
+def _window_sources(src, cfg: Settings, since: dt.date):
+    """Sources restricted to orders whose local order day is on or after ``since``.
 
     The order time is that of the live header version the fact uses, so an
     order with several live versions is placed in the window exactly as a
-    full rebuild places it. All versions of those orders are kept (the
-    cancelled-value rule reads superseded ones); lines, tax and shipments
-    then follow through the joins.
+    full rebuild places it. All versions of those orders and of their lines are
+    kept, since the choice of the current version reads them. The ids are written
+    once, and every other table is cut down to them before it is grouped or sorted.
     """
-    start = cfg.local_midnight_as_utc(cfg.refresh_cutoff)
-    chosen = live_order_headers(src["seller_orders"]).filter(
-        F.col("created_at") >= _utc_literal(start)).select("order_id")
-    headers = src["seller_orders"].join(chosen, "order_id", "left_semi")
-    return src.with_frames(seller_orders=headers)
+    start = cfg.local_midnight_as_utc(since)
+    orders = sinks.materialize(live_order_headers(src["seller_orders"]).filter(
+        F.col("created_at") >= _utc_literal(start)).select("order_id"), "window-orders")
+
+    def rows(table: str, column: str, ids: DataFrame) -> DataFrame:
+        return src[table].join(ids.toDF(column), column, "left_semi").select(src[table].columns)
+
+    lines = sinks.materialize(rows("order_lines", "seller_order_id", orders).select("order_line_id").distinct(), "window-lines")
+    items = rows("fulfillment_items", "order_line_id", lines)
+    shipped = sinks.materialize(items.select("shipment_group_id").distinct(), "window-shipments")
+    return src.with_frames(
+        seller_orders=rows("seller_orders", "order_id", orders), order_lines=rows("order_lines", "order_line_id", lines),
+        tax_lines=rows("tax_lines", "taxable_entity_id", lines), fulfillment_items=items,
+        shipment_groups=rows("shipment_groups", "shipment_group_id", shipped), invoices=rows("invoices", "shipment_group_id", shipped),
+        state_transitions=rows("state_transitions", "entity_id", orders.union(shipped)))
 
 
 def _utc_literal(naive_utc: dt.datetime):
@@ -155,24 +165,41 @@ def _utc_literal(naive_utc: dt.datetime):
     return F.expr(f"TIMESTAMP'{naive_utc.isoformat(sep=' ')}+00:00'")
 
 
-def refresh_order_lines(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
+def refresh_order_lines(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
+                        built_from: str | None = None) -> DataFrame:
     """Recompute the trailing window of the base and enriched facts and swap it in.
 
-    One local-date rule decides both what is deleted and what is inserted.
-    History aggregates (first orders per category, first/last per grain,
-    lines per shipment) come from all of the sources, not only the window.
+    One local-date rule decides both what is deleted and what is inserted, and
+    both facts change together. History aggregates (first orders per category,
+    first and last per grain, lines per shipment) cover all orders: those before the
+    window come from the last run, see ``ordermart/plans/history.py``.
+    ``built_from`` names the inputs; it is kept with the fact if that was built from the same.
     """
     cutoff = cfg.refresh_cutoff
-    history = facts.fact_lines(src, cfg, reuse=True)
-    shipment_counts = shipments.lines_per_shipment(
-        facts.line_inputs(src, fulfilment=True).join(
-            history.select("order_line_id"), "order_line_id", "left_semi"))
-    fresh = order_line_base(_window_sources(src, cfg), cfg, history=history,
-                            shipment_counts=shipment_counts)
-    base = sinks.replace_window(fresh, _path(warehouse, BASE), PART, "order_date", cutoff, arrange=_clustered)
-    window_base = base.filter(F.to_date("order_date") >= F.lit(cutoff))
-    fresh_fact = order_line_fact(window_base, src["invoice_lines"], cfg, history=history)
-    return sinks.replace_window(fresh_fact, _path(warehouse, FACT), PART, "order_date", cutoff, arrange=_clustered)
+    files = history.source_files(spark, src)
+    published = served_from(spark, warehouse, FACT)
+    past = history.stored(spark, src, warehouse, cfg, files, sinks.read_table(spark, _path(warehouse, BASE)))
+    if past is None and built_from and published == built_from:
+        past = history.of_lines(sinks.read_table(spark, _path(warehouse, FACT)), cutoff)
+    past = past or history.from_sources(src, cfg, cutoff)
+    older = sinks.materialize(past.order_times(cfg), "older-orders")
+    fresh = sinks.materialize(order_line_base(_window_sources(src, cfg, past.before), cfg, older=older,
+                                              older_shipments=past.shipments), "window")
+    all_times = fresh.select(older.columns).unionByName(older)
+    with sinks.release(spark, warehouse):
+        sinks.replace_window(fresh, _path(warehouse, BASE), PART, "order_date", cutoff, arrange=_clustered)
+        window = fresh.filter(F.to_date("order_date") >= F.lit(cutoff))
+        fact = sinks.replace_window(order_line_fact(window, src["invoice_lines"], cfg, history=all_times), _path(warehouse, FACT),
+                                    PART, "order_date", cutoff, arrange=_clustered,
+                                    built_from=built_from if published == built_from else None)
+        if files is not None and not past.kept:
+            history.store(spark, warehouse, past if past.before == cutoff else past.with_lines(fresh, cutoff), files, cfg)
+    return fact
+
+
+def served_from(spark: SparkSession, warehouse: str, table: str) -> str | None:
+    """What a published table was built from, if that is known."""
+    return (sinks.served(spark, _path(warehouse, table)) or {}).get("built_from")
 
 
 # ------------------------------------------------------------ organisations

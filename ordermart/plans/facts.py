@@ -82,16 +82,16 @@ def line_inputs(src, *, fulfilment: bool = False, invoice_totals: bool = False)
 
 def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
                category_buyer: bool = False, orders: DataFrame | None = None,
-               history: DataFrame | None = None, shipment_counts: DataFrame | None = None,
+               older: DataFrame | None = None, older_shipments: DataFrame | None = None,
                reuse: bool | None = None) -> DataFrame:
     """Base-fact lines with amounts, calendar, parties, listing and ``include``.
 
     ``shipments`` attaches fulfilment, goods invoice, logistics and shipment
     milestone columns; ``category_buyer`` adds true_category_buyer. The
-    flags keep reports from paying for joins they do not read. ``history``
-    (lines with buyer, category and order time) and ``shipment_counts``
-    (lines per shipment) let a partial rebuild take those aggregates from
-    all of history instead of from its own lines.
+    flags keep reports from paying for joins they do not read. For a partial
+    rebuild, ``older`` (lines with buyer, category and order time) and
+    ``older_shipments`` (lines per shipment) stand for the lines that ``src``
+    lacks, so that those aggregates cover all of history.
 
     ``reuse`` writes the lines once (after ``include``) to the shared
     scratch folder, for callers that read them several times; it defaults
@@ -109,9 +109,10 @@ def fact_lines(src, cfg: Settings = DEFAULT, *, shipments: bool = False,
     if reuse or (reuse is None and (shipments or category_buyer)):
         df = materialize(df, "fact_lines")
     if category_buyer:
-        df = true_category_buyer(df, history)
+        times = ["buyer_org_id", "category", "order_created_at"]
+        df = true_category_buyer(df, None if older is None else df.select(times).unionByName(older.select(times)))
     if shipments:
-        df = attach_shipments(df, src, cfg, shipment_counts)
+        df = attach_shipments(df, src, cfg, older_shipments)
     return df
 
 
@@ -127,22 +128,23 @@ def shipment_tables(src, cfg: Settings = DEFAULT) -> list[DataFrame]:
 
 
 def attach_shipments(lines: DataFrame, src, cfg: Settings = DEFAULT,
-                     shipment_counts: DataFrame | None = None) -> DataFrame:
+                     older_shipments: DataFrame | None = None) -> DataFrame:
     """Join all shipment-keyed tables, count lines per shipment, derive line columns.
 
     Lines without a shipment skip the shuffle and get NULL shipment columns.
     The per-shipment line count is a window over the already
-    shipment-partitioned rows, so it adds no exchange.
+    shipment-partitioned rows, so it adds no exchange. ``older_shipments``
+    counts lines that travel in the same shipments but aren't in ``lines``.
     """
     key = "shipment_group_id"
     dims = shipment_tables(src, cfg)
     shipped = lines.filter(F.col(key).isNotNull())
     for d in dims:
         shipped = shipped.join(d, key, "left")
-    if shipment_counts is None:
-        shipped = shipped.withColumn("lines_in_shipment", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    else:
-        shipped = shipped.join(shipment_counts, key, "left")
+    shipped = shipped.withColumn("lines_in_shipment", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    if older_shipments is not None:
+        shipped = shipped.join(older_shipments.withColumnRenamed("lines_in_shipment", "__older"), key, "left").withColumn(
+            "lines_in_shipment", F.col("lines_in_shipment") + F.coalesce("__older", F.lit(0))).drop("__older")
     extra = [c for c in shipped.columns if c not in lines.columns]
     types = dict(shipped.dtypes)
     unshipped = lines.filter(F.col(key).isNull()).select(

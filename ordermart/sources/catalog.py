@@ -21,6 +21,7 @@ class Sources(Mapping):
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None, fmt: str = "parquet"):
         self.spark = spark
+        self._given = set(frames or {})
         self.folder = folder.rstrip("/") if folder else None
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
@@ -29,7 +30,7 @@ class Sources(Mapping):
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(name)
-            self._frames[name] = scan_table(self.spark, f"{self.folder}/{name}.{self.fmt}", name, self.fmt)
+            self._frames[name] = scan_table(self.spark, self.path(name), name, self.fmt)
         return self._frames[name]
 
     def __iter__(self):
@@ -40,8 +41,12 @@ class Sources(Mapping):
 
     def with_frames(self, **frames: DataFrame) -> "Sources":
         """A copy in which some tables are replaced, e.g. by a filtered version."""
-        merged = {**self._frames, **frames}
-        return Sources(self.spark, self.folder, merged, self.fmt)
+        given = {name: df for name, df in self._frames.items() if name in self._given}
+        return Sources(self.spark, self.folder, {**given, **frames}, self.fmt)
+
+    def path(self, name: str) -> str | None:
+        """Where a table's files lie; None for a table given as a DataFrame."""
+        return None if name in self._given or not self.folder else f"{self.folder}/{name}.{self.fmt}"
 
 
 def scan_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -7,7 +7,8 @@ the files they started with, builds running at once don't touch each other, and
 build that stops early leaves the served table as it was. A trailing-window
 refresh writes the months it recomputes and lists older months where they are.
 
-Old versions stay until a retention job of the warehouse removes them.
+Tables published inside a ``release`` appear together: their lists name the release,
+and count once it is complete.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from pyspark.sql.types import StructType
 from ordermart.session import shared_scratch_dir
 
 LISTS = "_served"  # folder of served lists; Spark skips names that start with an underscore
+RELEASES = "_releases"  # one empty file per complete release, beside the tables
+_release: ContextVar[str | None] = ContextVar("release", default=None)
 
 # Staging folders written by this process in this run; only these may be removed.
 _OWN_STAGING: set[str] = set()
@@ -68,23 +72,59 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path(folder)))
 
 
+def _lists(spark: SparkSession, target: str) -> list[str]:
+    """A table's lists that count, oldest first: those of no release, of complete ones, and of the one under way here."""
+    names = [n.removesuffix(".json") for n in _names(spark, f"{target}/{LISTS}") if n.endswith(".json")]
+    complete = {"", _release.get()}
+    if any("@" in n for n in names):
+        complete |= set(_names(spark, f"{target.rpartition('/')[0]}/{RELEASES}"))
+    return [n for n in names if n.partition("@")[2] in complete]
+
+
+def _read_list(spark: SparkSession, target: str, name: str) -> dict:
+    return json.loads(spark.read.text(f"{target}/{LISTS}/{name}.json", wholetext=True).first()[0])
+
+
 def served(spark: SparkSession, target: str) -> dict | None:
     """The list that serves a table: its folders, format, schema and what it was built from."""
-    names = [n for n in _names(spark, f"{target}/{LISTS}") if n.endswith(".json")]
-    if not names:
-        return None
-    return json.loads(spark.read.text(f"{target}/{LISTS}/{names[-1]}", wholetext=True).first()[0])
+    names = _lists(spark, target)
+    return _read_list(spark, target, names[-1]) if names else None
 
 
-def _serve(spark: SparkSession, target: str, entry: dict) -> None:
-    """Switch readers over: write the list under a temporary name, then rename it."""
-    fs, hadoop_path = _file_system(spark, target)
-    name = f"{target}/{LISTS}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    out = fs.create(hadoop_path(f"{name}.tmp"))
-    out.write(bytearray(json.dumps(entry).encode()))
+def _write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a temporary name, then rename it, so that it is there whole or not at all."""
+    fs, hadoop_path = _file_system(spark, path)
+    out = fs.create(hadoop_path(f"{path}.tmp"))
+    out.write(bytearray(text.encode()))
     out.close()
-    if not fs.rename(hadoop_path(f"{name}.tmp"), hadoop_path(f"{name}.json")):
-        raise OSError(f"could not publish {target}")
+    if not fs.rename(hadoop_path(f"{path}.tmp"), hadoop_path(path)):
+        raise OSError(f"could not write {path}")
+
+
+def _serve(spark: SparkSession, target: str, entry: dict) -> None:
+    """Switch readers over to a new list, at once or when the release under way is complete."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}" + (f"@{_release.get()}" if _release.get() else "")
+    _write_file(spark, f"{target}/{LISTS}/{name}.json", json.dumps(entry))
+
+
+@contextmanager
+def release(spark: SparkSession, warehouse: str) -> Iterator[None]:
+    """Publish several tables of a warehouse in one step.
+
+    Tables published inside the block are visible to it at once, and to everyone
+    else when it ends. If it fails, readers keep the former tables.
+    """
+    outer = _release.get()
+    if outer:  # part of a larger release
+        yield
+        return
+    name = uuid.uuid4().hex
+    token = _release.set(name)
+    try:
+        yield
+        _write_file(spark, f"{warehouse}/{RELEASES}/{name}", "")
+    finally:
+        _release.reset(token)
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
@@ -119,20 +159,22 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", part_col: str | No
 
 
 def replace_window(fresh: DataFrame, target: str, part_col: str, date_col: str, cutoff: dt.date,
-                   arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   arrange: Callable[[DataFrame], DataFrame] | None = None, built_from: str | None = None) -> DataFrame:
     """Swap the trailing window of a month-partitioned table for freshly computed rows.
 
     ``fresh`` holds the recomputed rows of every date on or after ``cutoff``
     (rows before it are ignored); ``part_col`` is the integer yyyyMM month of
     ``date_col``. The cutoff's month keeps its served rows dated before it. Earlier
     months stay where they are, and months of the window without rows vanish.
-    Readers see all months change at once. ``arrange`` lays out the rows for writing.
+    Readers see all months change at once. ``arrange`` lays out the rows for writing,
+    ``built_from`` names the inputs of the table as it then is.
     """
     first = cutoff.year * 100 + cutoff.month
     since = F.to_date(F.col(date_col)) >= F.lit(cutoff)
     kept = read_table(fresh.sparkSession, target).filter((F.col(part_col) == F.lit(first)) & ~since)
     rows = fresh.filter(since).unionByName(kept.select(*fresh.columns))
-    return publish(arrange(rows) if arrange else rows, target, part_col=part_col, keep=lambda month: month < first)
+    return publish(arrange(rows) if arrange else rows, target, part_col=part_col, keep=lambda month: month < first,
+                   built_from=built_from)
 
 
 # ---------------------------------------------------------------- intermediates
@@ -167,15 +209,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(stage(df, name))
 
 
-def _source_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def source_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Name, size and modification time of every file under ``paths``, taken by Spark without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return files.select("path", "length", "modificationTime")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return found.select("path", "length", "modificationTime")
 
 
 def source_version(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file under ``paths`` (name, size, modification time)."""
-    files = _source_files(spark, paths)
+    files = source_files(spark, paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"
 
@@ -195,11 +237,11 @@ def stream_folder(spark: SparkSession, source: str, root: str) -> Iterator[str]:
         return spark.read.schema("path string, length long, modificationTime timestamp").parquet(f"{folder}/files")
 
     def note() -> None:
-        _source_files(spark, [source]).coalesce(1).write.mode("append").parquet(f"{folder}/files")
+        source_files(spark, [source]).coalesce(1).write.mode("append").parquet(f"{folder}/files")
 
     last = max(map(int, _names(spark, root)), default=0)
     folder = f"{root}/{last}"
-    if last == 0 or not noted().join(_source_files(spark, [source]), ["path", "length", "modificationTime"], "left_anti").isEmpty():
+    if last == 0 or not noted().join(source_files(spark, [source]), ["path", "length", "modificationTime"], "left_anti").isEmpty():
         folder = f"{root}/{last + 1}"
     note()
     yield folder

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 import compare
 from ordermart import jobs
 from ordermart.config import DEFAULT
-from ordermart.plans import builds
+from ordermart.plans import builds, history
 from ordermart.sources import Sources, sinks
+from ordermart.sources.schemas import SCHEMAS
 from ordermart.sources.sinks import publish, read_table, served
 
 
@@ -39,6 +40,79 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, request, scratch, table
         assert _rows(read_table(spark, f"{wh}/{builds.BASE}")) == base_full
 
 
+def _copy(src_folder, scratch):
+    """A folder of sources in which tables are folders of files, so that files can be added."""
+    folder = os.path.join(scratch, "sources")
+    for name in SCHEMAS:
+        os.makedirs(f"{folder}/{name}.parquet")
+        source = f"{src_folder}/{name}.parquet"
+        if os.path.isdir(source):
+            shutil.copytree(source, f"{folder}/{name}.parquet", dirs_exist_ok=True)
+        else:
+            shutil.copy(source, f"{folder}/{name}.parquet/part-0.parquet")
+    return folder
+
+
+def _refresh(spark, folder, wh, cfg, monkeypatch=None):
+    """A refresh by newly opened sources; with ``monkeypatch`` it must not look at all history."""
+    if monkeypatch is None:
+        return builds.refresh_order_lines(spark, Sources(spark, folder), wh, cfg)
+    with monkeypatch.context() as watched:
+        watched.setattr(history, "from_sources", lambda *_: pytest.fail("history was taken from all sources"))
+        return builds.refresh_order_lines(spark, Sources(spark, folder), wh, cfg)
+
+
+def _rebuilt(spark, folder, wh, cfg):
+    builds.build_order_line_base(spark, Sources(spark, folder), wh, cfg)
+    return _rows(builds.build_order_line_fact(spark, Sources(spark, folder), wh, cfg))
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_refreshes_keep_history_from_run_to_run(spark, request, scratch, monkeypatch, tables):
+    folder = _copy(request.getfixturevalue(tables), scratch)
+    days = [dataclasses.replace(DEFAULT, as_of=dt.date(2026, 8, d)) for d in (1, 1, 20)]
+    latest = Sources(spark, folder)["seller_orders"].where("current_active = 1").orderBy(F.desc("created_at"), "order_id").first()
+    line = Sources(spark, folder)["order_lines"].where(F.col("seller_order_id") == latest.order_id).limit(1)
+    _rebuilt(spark, folder, f"{scratch}/a", days[0])
+    _refresh(spark, folder, f"{scratch}/a", days[0])
+    # A later day moves the window; the partial aggregates grow by the days that left it.
+    for cfg in days[1:]:
+        got = _rows(_refresh(spark, folder, f"{scratch}/a", cfg, monkeypatch).drop("partition_date"))
+    assert got == _rows(_drop(spark, folder, f"{scratch}/b", days[2]))
+    # A file with a new line of a recent order leaves the aggregates as they are.
+    line.withColumn("order_line_id", F.lit("NEWLINE")).write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    got = _refresh(spark, folder, f"{scratch}/a", days[2], monkeypatch)
+    assert got.where("order_line_id = 'NEWLINE'").count() == 1
+    assert _rows(got.drop("partition_date")) == _rows(_drop(spark, folder, f"{scratch}/b", days[2]))
+
+
+def _drop(spark, folder, wh, cfg):
+    _rebuilt(spark, folder, wh, cfg)
+    return read_table(spark, f"{wh}/{builds.FACT}").drop("partition_date")
+
+
+def test_refresh_sees_changed_history(spark, sample, scratch):
+    """An older order that turns up late changes first orders inside the window, but no row before it."""
+    folder = _copy(sample, scratch)
+    wh = f"{scratch}/wh"
+    _rebuilt(spark, folder, wh, DEFAULT)
+    fact = _refresh(spark, folder, wh, DEFAULT)
+    cutoff = F.to_date("order_date") >= F.lit(DEFAULT.refresh_cutoff)
+    some = fact.where(cutoff & F.col("include").isNull() & F.col("buyer_org_id").isNotNull()).orderBy("order_line_id").first()
+    before = _rows(fact.where(~cutoff))
+    src = Sources(spark, folder)
+    src["seller_orders"].where(F.col("order_id") == some.order_id).limit(1).withColumns({
+        "order_id": F.lit("ODLATE"), "created_at": F.lit(dt.datetime(2020, 1, 1)), "current_active": F.lit(1),
+        "order_status": F.lit("SELLER_ORDER_CONFIRMED")}).write.mode("append").parquet(f"{folder}/seller_orders.parquet")
+    src["order_lines"].where(F.col("order_line_id") == some.order_line_id).limit(1).withColumns({
+        "order_line_id": F.lit("LATE"), "seller_order_id": F.lit("ODLATE"), "current_active": F.lit(1)}).write.mode("append").parquet(
+        f"{folder}/order_lines.parquet")
+    again = _refresh(spark, folder, wh, DEFAULT)
+    assert _rows(again.where(~cutoff)) == before
+    row = again.where(F.col("order_line_id") == some.order_line_id).first()
+    assert row.buyer_first_order_date.year == 2020 and row.buyer_overall_newrep == "Repeat"
+
+
 def test_refresh_drops_rows_that_left_the_window(spark, sample, scratch):
     """A line whose order disappears from the sources vanishes from the refreshed window."""
     src = Sources(spark, sample)
@@ -132,6 +206,22 @@ def test_window_after_a_stopped_build(spark, scratch, monkeypatch):
     assert reader.count() == 6  # a reader keeps the version it started with
 
 
+def test_a_release_shows_all_its_tables_or_none(spark, scratch):
+    tables = [f"{scratch}/{name}" for name in "ab"]
+    for target in tables:
+        publish(spark.range(1), target)
+    with pytest.raises(ZeroDivisionError), sinks.release(spark, scratch):
+        publish(spark.range(2), tables[0])
+        1 / 0
+    assert [read_table(spark, t).count() for t in tables] == [1, 1]
+    with sinks.release(spark, scratch):
+        assert publish(spark.range(3), tables[0]).count() == 3
+        with ThreadPoolExecutor(1) as others:
+            assert others.submit(lambda: read_table(spark, tables[0]).count()).result() == 1
+        publish(spark.range(3), tables[1])
+    assert [read_table(spark, t).count() for t in tables] == [3, 3]
+
+
 def test_builds_at_once(spark, sample):
     names = ["order_line_base_build", "order_line_fact_build", "order_line_refresh"]
     with ThreadPoolExecutor(3) as pool:
