@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ordermart.config import DEFAULT, Settings
 from ordermart.functions import to_local
-from ordermart.operators import (clusters, cohorts, integrity, invoices, listings, monetization, orders, orgs,
-                                 shipments, tags)
+from ordermart.operators import (clusters, cohorts, descriptions, integrity, invoices, listings, monetization,
+                                 orders, orgs, shipments)
 from ordermart.plans import builds, facts, reports
 from ordermart.session import stream_root, warehouse_dir
 from ordermart.sources import Sources
@@ -174,15 +174,14 @@ def shipment_milestones(spark: SparkSession, folder: str, cfg: Settings = DEFAUL
 
 
 def logistics_charge_by_party(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return shipments.logistics_by_party(src["shipment_groups"], src["invoices"])
+    return builds.stage_logistics_totals(_src(spark, folder), _warehouse(spark, folder))
 
 
 def _shipped_base_lines(src: Sources, cfg: Settings, invoice_totals: bool = False) -> DataFrame:
     """Base lines with shipment columns and rts; no parties, listings or exclusions."""
     lines = facts.line_inputs(src, fulfilment=True, invoice_totals=invoice_totals)
     headers = orders.placed_headers(orders.live_order_headers(src["seller_orders"])).select(
-        "order_id", F.col("buyer_id").alias("buyer_org_id"), "order_status")
+        "order_id", F.col("buyer_id").alias("buyer_org_id"), "order_status", F.col("created_at").alias("order_created_at"))
     headers = headers.join(orders.order_milestones(src["state_transitions"], cfg).select("order_id", "rts"),
                            "order_id", "left")
     return facts.attach_shipments(lines.join(headers, "order_id", "inner"), src, cfg)
@@ -220,12 +219,70 @@ def invoice_reconciliation(spark: SparkSession, folder: str, cfg: Settings = DEF
                      cols["invoiced_qty"].alias("invoiced_qty"))
 
 
+def freight_cost_by_lane(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Monthly freight and its cost per kilogram between states."""
+    src = _src(spark, folder)
+    lines = _shipped_base_lines(src, cfg).filter(F.col("shipment_group_id").isNotNull()).withColumn(
+        "order_month", orders.calendar_columns(cfg)["order_month"])
+    return reports.freight_cost_by_lane(lines.join(_routes(src), "order_id", "left").join(
+        descriptions.latest_weights(src["logistics_catalogue"]), "sales_unit_id", "left"))
+
+
 def missing_goods_invoices(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     src = _src(spark, folder)
     return shipments.missing_goods_invoices(src["shipment_groups"], src["invoices"],
                                             src["state_transitions"], cfg)
 
 
+# --------------------------------------------- mapping lists, routes and weights
+
+def _entries(src: Sources) -> DataFrame:
+    return sinks.materialize(descriptions.mapping_entries(src["mappings"])[0], "mapping-entries")
+
+
+def _routes(src: Sources) -> DataFrame:
+    return descriptions.order_routes(src["fulfillment_lines"], src["org_units"])
+
+
+def sku_unit_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest catalogue weight of each line's SKU."""
+    src = _src(spark, folder)
+    return _base_lines(src).select("order_line_id", "sales_unit_id").join(
+        descriptions.latest_weights(src["logistics_catalogue"]), "sales_unit_id", "left").select(
+        "order_line_id", "sales_unit_id", "unit_weight_gms")
+
+
+def latest_fulfillment_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Fulfilment centre and addresses of each order's latest live route."""
+    return _routes(_src(spark, folder)).select("order_id", *[c for c in DESCRIPTION_COLUMNS if c in ROUTE_COLUMNS])
+
+
+def segment_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags of each line's buyer, seller and order."""
+    src = _src(spark, folder)
+    return descriptions.with_segment_tags(_base_lines(src), _entries(src)).select("order_line_id", *descriptions.SEGMENT_TAGS)
+
+
+def geo_tags(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Zone, top city and district of each line."""
+    src = _src(spark, folder)
+    described = descriptions.line_descriptions(facts.fact_lines(src, cfg), _entries(src), _routes(src),
+                                               descriptions.latest_weights(src["logistics_catalogue"]))
+    return described.select("order_line_id", "zone", "top60_mapped_city", "top60_tag", "shipto_district")
+
+
+def token_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a token amount was asked for each live order."""
+    src = _src(spark, folder)
+    return descriptions.with_token_flag(orders.live_order_headers(src["seller_orders"]).select("order_id"), _entries(src))
+
+
+def org_tags(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Buyer tag, top-city tier and tax id of each organisation, as in the published summary."""
+    src = _src(spark, folder)
+    return descriptions.with_org_tags(builds.org_profile(src, cfg).select("org_id", "city", "state", "gstin_value"), _entries(src))
+
+
 # ------------------------------------------------------------ fact and reports
 
 def exclusion_flags(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -409,6 +466,10 @@ DESCRIPTION_COLUMNS = [
     "shipfrom_state", "shipfrom_pincode", "shipfrom_org_unit_name", "top60_mapped_city", "top60_tag", "token_taken"]
 
 
+ROUTE_COLUMNS = {"fulfillment_center", "buyer_org_unit_id", "seller_org_unit_id", *(
+    f"{side}_{part}" for side in ("shipto", "shipfrom") for part in ("address", "city", "state", "pincode", "org_unit_name"))}
+
+
 def order_line_descriptions_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Descriptive columns of each fact line, published together with the enriched fact."""
     fact = _current_fact(spark, folder, cfg)
@@ -457,6 +518,30 @@ def org_summary_build(spark: SparkSession, folder: str, cfg: Settings = DEFAULT)
     return builds.build_org_summary(spark, src, wh, cfg, fact, profile).select(*SUMMARY_COLUMNS)
 
 
+def _refreshed_fact(spark: SparkSession, folder: str, cfg: Settings) -> DataFrame:
+    """The published fact with a current trailing window; built in full if there is none."""
+    wh, inputs = _warehouse(spark, folder), _inputs(spark, folder, cfg)
+    if not all(sinks.served(spark, f"{wh}/{table}") for table in (builds.BASE, builds.FACT)):
+        return _built_fact(spark, folder, cfg)
+    if builds.served_from(spark, wh, builds.FACT) == inputs:
+        return sinks.read_table(spark, f"{wh}/{builds.FACT}")
+    return builds.refresh_order_lines(spark, _src(spark, folder), wh, cfg, inputs)
+
+
+def org_summary_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Bring the recent activity in the published summary up to the day of the run."""
+    wh = _warehouse(spark, folder)
+    if not sinks.served(spark, f"{wh}/{builds.SUMMARY}"):
+        return org_summary_build(spark, folder, cfg)
+    return builds.refresh_org_summary(spark, wh, _refreshed_fact(spark, folder, cfg), cfg).select(*SUMMARY_COLUMNS)
+
+
+def buyer_segment_activity(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Buying activity per buyer tag and top-city tier, from the newly published summary."""
+    org_summary_build(spark, folder, cfg)
+    return reports.buyer_segment_activity(sinks.read_table(spark, f"{_warehouse(spark, folder)}/{builds.SUMMARY}"))
+
+
 MART_COLUMNS = [
     "order_line_id", "line_commission_line_id", "order_commission_line_id", "log_billed_to",
     "log_billed_by", "order_id", "platform_invoice_tag", "total_lines", "order_month",
@@ -472,6 +557,21 @@ def monetization_mart_build(spark: SparkSession, folder: str, cfg: Settings = DE
     return builds.build_monetization(spark, src, wh, cfg, fact).select(*MART_COLUMNS)
 
 
+def monetization_mart_refresh(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Replace the trailing window of the published mart."""
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    if sinks.served(spark, f"{wh}/{builds.MART}"):
+        mart = builds.refresh_monetization(spark, src, wh, _refreshed_fact(spark, folder, cfg), cfg)
+    else:
+        mart = builds.build_monetization(spark, src, wh, cfg, _current_fact(spark, folder, cfg))
+    return mart.select("order_line_id", "order_date", *MART_COLUMNS[1:])
+
+
+def marketplace_daily_run(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Rebuild and publish all five tables together; returns their control totals."""
+    return builds.build_all(spark, _src(spark, folder), _warehouse(spark, folder), lambda: _inputs(spark, folder, cfg), cfg)
+
+
 # ------------------------------------------------------- org activity, clusters
 
 def _included_with_rts(spark: SparkSession, folder: str, cfg: Settings) -> tuple[Sources, DataFrame]:
@@ -532,17 +632,24 @@ def order_billing_context(spark: SparkSession, folder: str, cfg: Settings = DEFA
 
 
 def seller_unit_identity(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Identity of the ship-from (selling head-office) unit of each resolved commission line."""
+    """Tax identity of the unit that each included line ships from."""
     src = _src(spark, folder)
-    inc = facts.included(facts.fact_lines(src, cfg))
-    resolved = monetization.commission_resolution(inc, monetization.commission_lines(src["order_commissions"], cfg))
-    billing = resolved.select("order_line_id", "line_commission_line_id", "order_commission_line_id").join(
-        inc.select("order_line_id", "order_id", "seller_org_id"), "order_line_id", "inner")
-    units = tags.org_units(src["orgs"], orgs.org_attributes(src["orgs"], cfg))
-    return tags.seller_unit_identity(billing, units).select(
-        "order_line_id", "line_commission_line_id", "order_commission_line_id", "order_id",
-        "seller_org_id", "ship_from_unit_id", "seller_legal_name", "seller_trade_name", "seller_gstin",
-        "seller_unit_state", "seller_unit_city")
+    units = descriptions.ship_from_units(_routes(src), src["org_units"])
+    return facts.included(facts.fact_lines(src, cfg)).select("order_line_id", "order_id").join(units, "order_id", "left").select(
+        "order_line_id", "seller_org_unit_id", *reports.UNIT_IDENTITY, F.col("unit_city").alias("city"))
+
+
+def seller_settlement_statement(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """What each seller unit is owed per month, from the newly published billing mart."""
+    src, wh = _src(spark, folder), _warehouse(spark, folder)
+    mart = builds.build_monetization(spark, src, wh, cfg, _current_fact(spark, folder, cfg))
+    return reports.seller_settlement_statement(mart, monetization.commission_lines(src["order_commissions"], cfg))
+
+
+def commission_exceptions(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Missing, repeated and unfounded commissions."""
+    src, inc = _included_shipped(spark, folder, cfg)
+    return reports.commission_exceptions(inc, monetization.commission_lines(src["order_commissions"], cfg))
 
 
 def commission_take_rate(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> DataFrame:

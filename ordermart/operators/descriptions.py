@@ -54,29 +54,61 @@ def latest_weights(catalogue: DataFrame) -> DataFrame:
             .select("sales_unit_id", F.col("latest.unit_weight_in_gm").alias("unit_weight_gms")))
 
 
+def ship_from_units(routes: DataFrame, units: DataFrame) -> DataFrame:
+    """Tax identity of the unit that each order ships from; NULL without a route or a known unit."""
+    identity = units.select(F.col("org_unit_id").alias("seller_org_unit_id"), "legal_name", "trade_name", "gstin", "state_name")
+    return routes.select("order_id", "seller_org_unit_id", F.col("shipfrom_city").alias("unit_city")).join(identity, "seller_org_unit_id", "left")
+
+
+def attach_list(df: DataFrame, entries: DataFrame, name: str, keys: list[str], **values: str) -> DataFrame:
+    """Left join with one mapping list on its one or two keys; ``values`` names the columns to take."""
+    found = entries.where(F.col("mapping") == name).select(
+        *(F.col(f"key_{i}").alias(key) for i, key in enumerate(keys, 1)), *(F.col(v).alias(c) for c, v in values.items()))
+    return df.join(found, keys, "left")
+
+
+SEGMENT_TAGS = ["buyer_tag", "seller_tag", "order_tag", "distribution", "dts_tag"]
+
+
+def with_segment_tags(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the tags of a line's buyer, seller and order."""
+    df = attach_list(lines, entries, "buyer_mapping", ["buyer_org_id"], buyer_tag="value_1")
+    df = attach_list(df, entries, "cohort_mapping", ["buyer_org_id"], __cohort="value_1")
+    df = attach_list(df, entries, "seller_mapping", ["seller_org_id"], seller_tag="value_1", __seller_kind="value_2")
+    df = attach_list(df, entries, "order_mapping", ["order_id"], __order_kind="value_1")
+    df = attach_list(df, entries, "dts_mapping", ["order_id"], dts_tag="value_1")
+    return df.withColumns({
+        "order_tag": F.when(F.col("__cohort").contains("cohort"), F.col("__cohort")).otherwise(F.col("__order_kind")),
+        "distribution": F.when(F.col("__seller_kind") == "Distribution", F.col("__seller_kind")),
+    }).drop("__cohort", "__seller_kind", "__order_kind")
+
+
+def with_token_flag(orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``token_taken``: was a token amount asked for the order?"""
+    df = attach_list(orders, entries, "token_expectation", ["order_id"], __token="row_id")
+    return df.withColumn("token_taken", F.when(F.col("__token").isNotNull(), "YES").otherwise("NO")).drop("__token")
+
+
+def with_org_tags(orgs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add an organisation's buyer tag and top-city tier, and replace its tax id where the lists have an entry, even a NULL one."""
+    df = attach_list(orgs, entries, "buyer_mapping", ["org_id"], buyer_tag="value_1")
+    df = attach_list(df, entries, "top60city", ["state", "city"], top60_mapped_city="value_1", top60_tag="value_2")
+    df = attach_list(df, entries, "seller_gstin", ["org_id"], __entry="row_id", __gstin="value_1")
+    own = F.when(F.col("__entry").isNull(), F.col("gstin_value")).otherwise(F.col("__gstin"))
+    return df.withColumn("gstin_value", own).select(*orgs.columns, "buyer_tag", "top60_mapped_city", "top60_tag")
+
+
 def line_descriptions(lines: DataFrame, entries: DataFrame, routes: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per line with its tags, zone, weight, route and token flag; NULL where nothing matches."""
-    def attach(df: DataFrame, name: str, keys: list[str], **values: str) -> DataFrame:
-        found = entries.where(F.col("mapping") == name).select(
-            *(F.col(f"key_{i}").alias(key) for i, key in enumerate(keys, 1)), *(F.col(v).alias(c) for c, v in values.items()))
-        return df.join(found, keys, "left")
-
     df = lines.select("order_line_id", "order_id", "buyer_org_id", "seller_org_id", "category", "buyer_state", "sales_unit_id")
     df = df.join(weights, "sales_unit_id", "left").join(routes, "order_id", "left")
-    df = attach(df, "buyer_mapping", ["buyer_org_id"], buyer_tag="value_1")
-    df = attach(df, "cohort_mapping", ["buyer_org_id"], cohort="value_1")
-    df = attach(df, "seller_mapping", ["seller_org_id"], seller_tag="value_1", seller_kind="value_2")
-    df = attach(df, "order_mapping", ["order_id"], order_kind="value_1")
-    df = attach(df, "dts_mapping", ["order_id"], dts_tag="value_1")
-    df = attach(df, "token_expectation", ["order_id"], token_row="row_id")
-    df = attach(df, "zone_mapping", ["category", "buyer_state"], zone="value_1")
-    df = attach(df, "top60city", ["shipto_state", "shipto_city"], top60_mapped_city="value_1", top60_tag="value_2")
-    df = attach(df, "city_district", ["shipto_pincode"], shipto_district="value_1")
+    df = with_token_flag(with_segment_tags(df, entries), entries)
+    df = attach_list(df, entries, "zone_mapping", ["category", "buyer_state"], zone="value_1")
+    df = attach_list(df, entries, "top60city", ["shipto_state", "shipto_city"], top60_mapped_city="value_1", top60_tag="value_2")
+    df = attach_list(df, entries, "city_district", ["shipto_pincode"], shipto_district="value_1")
     return df.select(
-        "order_line_id", "buyer_tag", "seller_tag",
-        F.when(F.col("cohort").contains("cohort"), F.col("cohort")).otherwise(F.col("order_kind")).alias("order_tag"),
-        F.when(F.col("seller_kind") == "Distribution", F.col("seller_kind")).alias("distribution"), "dts_tag", "zone",
+        "order_line_id", *SEGMENT_TAGS, "zone",
         "unit_weight_gms", "fulfillment_center", "buyer_org_unit_id", "shipto_address", "shipto_city", "shipto_state",
         "shipto_pincode", "shipto_org_unit_name", "shipto_district", "seller_org_unit_id", "shipfrom_address",
         "shipfrom_city", "shipfrom_state", "shipfrom_pincode", "shipfrom_org_unit_name", "top60_mapped_city", "top60_tag",
-        F.when(F.col("token_row").isNotNull(), "YES").otherwise("NO").alias("token_taken"))
+        "token_taken")

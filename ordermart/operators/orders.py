@@ -87,9 +87,9 @@ def base_order_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def tax_per_line(tax_lines: DataFrame) -> DataFrame:
     """Live tax summed per taxed entity: (order_line_id, tax_paise).
 
-    Tax line ids are unique, so exact repeats cannot occur and no distinct is needed.
+    Exact repeats count once. Rows move once, by entity, which serves both the distinct and the sum.
     """
-    live = current_rows(tax_lines)
+    live = current_rows(tax_lines).repartition("taxable_entity_id").distinct()
     return live.groupBy(F.col("taxable_entity_id").alias("order_line_id")).agg(
         F.sum("tax_amount_paise").alias("tax_paise"))
 

@@ -8,16 +8,19 @@ Table layout under a warehouse folder:
   inside each task, so each task writes few, well-filled files whose row
   groups carry narrow date ranges (date filters prune both partitions and
   row groups). The refresh rewrites only the months its window touches.
-* ``org_profile``: ORC; ``org_summary`` and ``monetization``: Parquet.
+* ``monetization_mart``: Parquet, partitioned by the same month.
+* ``org_profile``: ORC; ``org_summary``: Parquet.
 * Each build adds a version and switches readers to it once it is complete
-  (``ordermart/sources/sinks.py``).
+  (``ordermart/sources/sinks.py``). ``build_all`` switches all five tables at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.config import DEFAULT, Settings
@@ -29,9 +32,9 @@ from ordermart.plans import facts, history
 from ordermart.sources import sinks
 
 BASE, FACT, PROFILE, SUMMARY, MART = (
-    "order_line_base", "order_line_fact", "org_profile", "org_summary", "monetization")
-FULL_FACT, LISTS, REJECTED, SOURCE_CHECKS = (
-    "order_line_full_fact", "mapping_lists", "mapping_lists_rejected", "source_checks")
+    "order_line_base", "order_line_fact", "org_profile", "org_summary", "monetization_mart")
+FULL_FACT, LISTS, REJECTED, SOURCE_CHECKS, LOGISTICS, CONTROL_TOTALS = (
+    "order_line_full_fact", "mapping_lists", "mapping_lists_rejected", "source_checks", "logistics_totals", "control_totals")
 PART = "order_ym"
 # The sources that the base and enriched facts are built from.
 FACT_SOURCES = ["order_lines", "seller_orders", "orgs", "listings", "state_transitions", "tax_lines",
@@ -60,9 +63,13 @@ def order_line_base(src, cfg: Settings = DEFAULT, **kw) -> DataFrame:
     return _with_part(facts.fact_lines(src, cfg, shipments=True, category_buyer=True, **kw))
 
 
+def report_source_defects(src, warehouse: str) -> DataFrame:
+    return sinks.publish(integrity.source_integrity_checks(src), _path(warehouse, SOURCE_CHECKS))
+
+
 def build_order_line_base(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Report the defects of the sources, then build the base fact."""
-    sinks.publish(integrity.source_integrity_checks(src), _path(warehouse, SOURCE_CHECKS))
+    report_source_defects(src, warehouse)
     return sinks.publish(_clustered(order_line_base(src, cfg)), _path(warehouse, BASE), part_col=PART)
 
 
@@ -268,20 +275,35 @@ def org_summary(profile: DataFrame, fact: DataFrame, listings: DataFrame,
 
 def build_org_summary(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
                       fact: DataFrame | None = None, profile: DataFrame | None = None) -> DataFrame:
-    """Summarise ``profile`` and ``fact``, by default the published ones."""
+    """Summarise ``profile`` and ``fact``, by default the published ones, and tag organisations by the mapping lists."""
     profile = profile if profile is not None else sinks.read_table(spark, _path(warehouse, PROFILE))
     fact = fact if fact is not None else sinks.read_table(spark, _path(warehouse, FACT))
-    return sinks.publish(org_summary(profile, fact, src["listings"], cfg), _path(warehouse, SUMMARY))
+    summary = descriptions.with_org_tags(org_summary(profile, fact, src["listings"], cfg), build_mapping_lists(spark, src, warehouse))
+    return sinks.publish(summary, _path(warehouse, SUMMARY))
+
+
+def refresh_org_summary(spark: SparkSession, warehouse: str, fact: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Replace the recent activity in the published summary by that in ``fact``; every other column stays.
+
+    Organisations without recent orders get NULLs. Only the months that reach
+    into the recent days are read.
+    """
+    published = sinks.read_table(spark, _path(warehouse, SUMMARY))
+    since = cfg.as_of - dt.timedelta(days=cfg.recent_days + 1)
+    recent = org_recent_activity(published, facts.included(fact.filter(F.col(PART) >= since.year * 100 + since.month)), cfg)
+    kept = published.drop(*[c for c in recent.columns if c != "org_id"])
+    return sinks.publish(kept.join(recent, "org_id", "left").select(published.columns), _path(warehouse, SUMMARY))
 
 
 # --------------------------------------------------------------- monetization
 
 def monetization_mart(fact: DataFrame, commissions: DataFrame, logistics: DataFrame,
-                      invoice_lines: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+                      invoice_lines: DataFrame, units: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Commission and logistics billing rows of included lines.
 
     The included line count per order is taken on the line grain, before
-    the commission and logistics joins can repeat lines.
+    the commission and logistics joins can repeat lines. ``units`` has the
+    identity of each order's ship-from unit.
     """
     inc = facts.included(fact).withColumn("total_lines", monetization.included_lines_per_order())
     orders_with_lines = invoice_lines.select("order_id").distinct().withColumn("__tag", F.lit(True))
@@ -299,8 +321,8 @@ def monetization_mart(fact: DataFrame, commissions: DataFrame, logistics: DataFr
         F.col("logistics_charge").alias("line_level_logistics_charge"),
         "order_status", "order_line_status", "order_date", "first_shipped_date", "delivered_date",
         "listing_id", "listing_title", "business_unit", "brand", "shipment_group_id",
-        "buyer_org_id", "seller_org_id")
-    return carried.join(combos, "order_line_id", "inner")
+        "buyer_org_id", "seller_org_id", PART)
+    return carried.join(units, "order_id", "left").join(combos, "order_line_id", "inner")
 
 
 def billing_roles(inc: DataFrame, logistics: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -312,14 +334,92 @@ def billing_roles(inc: DataFrame, logistics: DataFrame, cfg: Settings = DEFAULT)
         F.col("logistics_amount").alias("order_level_logistics_charge"))
 
 
-def build_monetization(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
-                       fact: DataFrame | None = None) -> DataFrame:
-    """Stage the exploded commissions, build the mart from ``fact`` (by default the published one), drop the staging."""
+def stage_logistics_totals(src, warehouse: str) -> DataFrame:
+    """Publish the live logistics charges per shipment, payer and issuer."""
+    return sinks.publish(shipments.logistics_by_party(src["shipment_groups"], src["invoices"]), _path(warehouse, LOGISTICS))
+
+
+def _staged_mart(spark: SparkSession, src, warehouse: str, cfg: Settings, fact: DataFrame,
+                 write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage logistics totals and exploded commissions, write the mart of ``fact``, drop the exploded lines."""
     staged = sinks.stage(monetization.commission_lines(src["order_commissions"], cfg), "commission-lines")
-    fact = fact if fact is not None else sinks.read_table(spark, _path(warehouse, FACT))
-    mart = monetization_mart(fact, spark.read.parquet(staged),
-                             shipments.logistics_by_party(src["shipment_groups"], src["invoices"]),
-                             src["invoice_lines"], cfg)
-    out = sinks.publish(mart, _path(warehouse, MART))
+    units = descriptions.ship_from_units(descriptions.order_routes(src["fulfillment_lines"], src["org_units"]), src["org_units"])
+    out = write(monetization_mart(fact, spark.read.parquet(staged), stage_logistics_totals(src, warehouse),
+                                  src["invoice_lines"], units, cfg))
     sinks.drop_staging(spark, staged)
     return out
+
+
+def build_monetization(spark: SparkSession, src, warehouse: str, cfg: Settings = DEFAULT,
+                       fact: DataFrame | None = None) -> DataFrame:
+    """Build the mart from ``fact``, by default the published one."""
+    fact = fact if fact is not None else sinks.read_table(spark, _path(warehouse, FACT))
+    return _staged_mart(spark, src, warehouse, cfg, fact, lambda mart: sinks.publish(mart, _path(warehouse, MART), part_col=PART))
+
+
+def refresh_monetization(spark: SparkSession, src, warehouse: str, fact: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Replace all mart rows of the lines in the trailing window by those that ``fact`` gives now.
+
+    A line has one row per commission and logistics party, so whole days are
+    replaced, not single rows; lines that no longer count as real business lose theirs.
+    """
+    cutoff = cfg.refresh_cutoff
+    window = fact.filter((F.col(PART) >= cutoff.year * 100 + cutoff.month) & (F.to_date("order_date") >= F.lit(cutoff)))
+    return _staged_mart(spark, src, warehouse, cfg, window, lambda mart: sinks.replace_window(
+        mart, _path(warehouse, MART), PART, "order_date", cutoff))
+
+
+# ------------------------------------------------------------- all tables at once
+
+class TotalsDisagree(ValueError):
+    """Tables built from the same sources don't have the same lines or value."""
+
+
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, distinct lines and included value of each table; money is compared in whole paise."""
+    def paise(amount: str) -> Column:
+        return F.round(F.col(amount) * 100).cast("long")
+
+    totals = []
+    for name, df in tables.items():
+        if "order_line_id" in df.columns:
+            counts = F.col("include").isNull() if "include" in df.columns else F.lit(True)
+            df = df.groupBy("order_line_id").agg(F.count(F.lit(1)).alias("rows"), F.max(F.when(counts, paise("total_line_amount"))).alias("paise"))
+            row = df.agg(F.sum("rows"), F.count("order_line_id"), F.coalesce(F.sum("paise"), F.lit(0)))
+        else:
+            gmv = F.coalesce(F.sum(paise("seller_gmv_till_date")), F.lit(0)) if "seller_gmv_till_date" in df.columns else F.lit(None)
+            row = df.agg(F.count(F.lit(1)), F.lit(None).cast("long"), gmv)
+        rows, lines, value = row.columns
+        totals.append(row.select(F.lit(name).alias("table_name"), F.coalesce(F.col(f"`{rows}`"), F.lit(0)).cast("long").alias("row_count"),
+                                 F.col(f"`{lines}`").cast("long").alias("order_lines"), (F.col(f"`{value}`").cast("long") / F.lit(100.0)).alias("included_gmv")))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def check_totals(totals: DataFrame) -> None:
+    """Base and enriched fact must agree in everything, and the mart with both in value."""
+    found = {row.table_name: row for row in totals.collect()}
+    if found[BASE][1:] != found[FACT][1:] or found[MART].included_gmv != found[BASE].included_gmv:
+        raise TotalsDisagree(str(found))
+
+
+def build_all(spark: SparkSession, src, warehouse: str, source_version: Callable[[], str], cfg: Settings = DEFAULT) -> DataFrame:
+    """Rebuild all five tables, publish them together with their control totals, and return the totals.
+
+    The report on source defects comes first and stays, whatever happens next. If
+    the totals disagree, or ``source_version`` differs after the builds, nothing is
+    published and readers keep the former tables.
+    """
+    report_source_defects(src, warehouse)
+    with sinks.release(spark, warehouse):
+        version = source_version()
+        profile = build_org_profile(spark, src, warehouse, cfg)
+        base = sinks.publish(_clustered(order_line_base(src, cfg)), _path(warehouse, BASE), part_col=PART)
+        fact = build_order_line_fact(spark, src, warehouse, cfg, base, version)
+        summary = build_org_summary(spark, src, warehouse, cfg, fact, profile)
+        mart = build_monetization(spark, src, warehouse, cfg, fact)
+        totals = sinks.publish(control_totals({PROFILE: profile, BASE: base, FACT: fact, SUMMARY: summary, MART: mart}),
+                               _path(warehouse, CONTROL_TOTALS))
+        check_totals(totals)
+        if source_version() != version:
+            raise RuntimeError("the sources changed during the run; nothing was published")
+    return totals

@@ -295,3 +295,94 @@ def logistics_cost_share(lines: DataFrame, roles: DataFrame) -> DataFrame:
     return out.select("order_month", "logistics_billed_to", "charge", "shipments",
                       _rupees("__paise").alias("gmv"),
                       F.when(F.col("__paise") != 0, F.col("charge") / _rupees("__paise")).alias("share"))
+
+
+def charged_lines(commission_lines: DataFrame) -> DataFrame:
+    """Commission lines that are billed: neither cancelled nor superseded."""
+    status = F.col("commission_line_status")
+    return commission_lines.filter(status.isNull() | ~status.isin("CANCELLED", "SUPERSEDED"))
+
+
+def commission_exceptions(lines: DataFrame, commission_lines: DataFrame) -> DataFrame:
+    """Lines whose commission needs a look before invoices go out, one row per line and issue.
+
+    'missing': a delivered line that neither its own nor an order-level charge
+    covers; 'repeated': two charges or more; 'excluded': charged, but not among ``lines``,
+    the included ones, or not known at all. ``lines`` holds order_line_id, order_id and delivered.
+    """
+    charged = charged_lines(commission_lines)
+    per_line = charged.filter(F.col("orderlineid").isNotNull()).groupBy(F.col("orderlineid").alias("order_line_id")).agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("totalcommissionpaise").alias("__paise"))
+    whole_orders = charged.filter(F.col("orderlineid").isNull()).select(
+        F.col("orderid").alias("order_id"), F.lit(True).alias("__order_charged")).distinct()
+    known = lines.join(whole_orders, "order_id", "left").select(
+        "order_line_id", F.lit(True).alias("__included"), F.col("delivered").isNotNull().alias("__delivered"), "__order_charged")
+    both = known.join(per_line, "order_line_id", "full")
+    issues = F.array_compact(F.array(
+        F.when(F.col("__delivered") & F.col("charges").isNull() & F.col("__order_charged").isNull(), F.lit("missing")),
+        F.when(F.col("charges") > 1, F.lit("repeated")), F.when(F.col("__included").isNull(), F.lit("excluded"))))
+    return both.select("order_line_id", F.explode(issues).alias("issue"), F.coalesce("charges", F.lit(0)).cast("long").alias("charges"),
+                       F.coalesce(_rupees("__paise"), F.lit(0.0)).alias("amount"))
+
+
+def freight_cost_by_lane(lines: DataFrame) -> DataFrame:
+    """Freight per month and pair of states, and its cost per kilogram over shipments whose weight is known in full.
+
+    ``lines`` are shipped lines with order_month, shipfrom_state, shipto_state,
+    logistics_charge, units and unit_weight_gms. Lines are first summed per shipment
+    and lane, so the look at the whole shipment sees one row per lane.
+    """
+    lane = ["order_month", "shipfrom_state", "shipto_state"]
+    kg = F.col("units") * F.col("unit_weight_gms") / F.lit(1000.0)
+    parts = lines.groupBy("shipment_group_id", *lane).agg(
+        F.sum("logistics_charge").alias("__charge"), F.sum(kg).alias("__kg"), F.min(kg.isNotNull()).alias("__whole"))
+    shipment = Window.partitionBy("shipment_group_id")
+    weighed = F.min("__whole").over(shipment) & F.max(F.col("__charge").isNotNull()).over(shipment)
+    sums = parts.withColumn("__weighed", weighed).groupBy(*lane).agg(
+        F.count(F.lit(1)).alias("shipments"), F.sum("__charge").alias("charge"),
+        F.count_if("__weighed").alias("weighed_shipments"), F.sum(F.when(F.col("__weighed"), F.col("__kg"))).alias("weight_kg"),
+        F.sum(F.when(F.col("__weighed"), F.col("__charge"))).alias("__weighed_charge"))
+    return sums.select(*lane, "shipments", "charge", "weighed_shipments", "weight_kg",
+                       F.try_divide("__weighed_charge", "weight_kg").alias("charge_per_kg"))
+
+
+UNIT_IDENTITY = ["legal_name", "trade_name", "gstin", "state_name"]
+
+
+def seller_settlement_statement(mart: DataFrame, commission_lines: DataFrame) -> DataFrame:
+    """What each seller unit is owed per month of delivery: goods less the commission and freight billed to it.
+
+    Read from the billing mart, whose rows repeat a line per charge, so goods count
+    once per order and shipment and freight once per issuer as well. An order-level
+    commission takes the place of the line-level ones.
+    """
+    paise = F.round(F.col("mis_order_level_invoice") * 100).cast("long")
+    goods = mart.filter(F.col("delivered_date").isNotNull()).select("order_id", "shipment_group_id", paise.alias("paise")).distinct()
+    charge = F.round(F.col("order_level_logistics_charge") * 100).cast("long")
+    freight = mart.filter(F.col("logistics_billed_to") == "Seller").select(
+        "order_id", "shipment_group_id", "log_billed_by", charge.alias("paise")).distinct()
+    whole_order = F.col("orderlineid").isNull()
+    commission = charged_lines(commission_lines).groupBy(F.col("orderid").alias("order_id")).agg(
+        F.when(F.max(whole_order), F.sum(F.when(whole_order, F.col("totalcommissionpaise"))))
+        .otherwise(F.sum("totalcommissionpaise")).alias("commission"))
+    unit = ["seller_org_unit_id", *UNIT_IDENTITY, F.col("unit_city").alias("city")]
+    orders = mart.groupBy("order_id", "seller_org_id", *unit).agg(F.max("delivered_month").alias("month")).filter("month is not null")
+    for name, part in (("goods", goods), ("logistics", freight)):
+        orders = orders.join(part.groupBy("order_id").agg(F.sum("paise").alias(name)), "order_id", "left")
+    orders = orders.join(commission, "order_id", "left").fillna(0, ["goods", "logistics", "commission"])
+    totals = orders.groupBy("month", "seller_org_id", "seller_org_unit_id", *UNIT_IDENTITY, "city").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in ("goods", "logistics", "commission")])
+    return totals.select("month", "seller_org_id", "seller_org_unit_id", *UNIT_IDENTITY, "city", "orders",
+                         *[_rupees(c).alias(c) for c in ("goods", "logistics", "commission")],
+                         ((F.col("goods") - F.col("logistics") - F.col("commission")) / F.lit(100.0)).alias("net"))
+
+
+def buyer_segment_activity(summary: DataFrame) -> DataFrame:
+    """Organisations, buyers and their orders' value per buyer tag and top-city tier, untagged ones included."""
+    def rupees(gmv: str) -> Column:
+        return F.coalesce(F.sum(F.round(F.col(gmv) * 100).cast("long")) / F.lit(100.0), F.lit(0.0))
+
+    return summary.groupBy("buyer_tag", "top60_tag").agg(
+        F.count(F.lit(1)).alias("orgs"), F.count("first_buyer_order").alias("buyers"),
+        F.count("buyer_orders_last_30days").alias("active_buyers"), rupees("buyer_gmv_till_date").alias("gmv_till_date"),
+        rupees("buyer_gmv_last_30days").alias("gmv_last_30days"))

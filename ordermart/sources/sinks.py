@@ -18,7 +18,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,12 @@ LISTS = "_served"  # folder of served lists; Spark skips names that start with a
 RELEASES = "_releases"  # one empty file per complete release, beside the tables
 _release: ContextVar[str | None] = ContextVar("release", default=None)
 
-# Staging folders written by this process in this run; only these may be removed.
-_OWN_STAGING: set[str] = set()
+HELD = "_held"  # one file per reader that holds a version of a table
+# A reader that never ends, because its process was lost, holds its version for this long.
+LONGEST_HOLD = dt.timedelta(days=2)
+
+# Files and folders written by this process in this run; only these may be removed.
+_OWN: set[str] = set()
 
 
 def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
@@ -65,7 +69,8 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder, in order; none if it is missing."""
     fs, hadoop_path = _file_system(spark, folder)
     if not fs.exists(hadoop_path(folder)):
         return []
@@ -74,10 +79,10 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
 
 def _lists(spark: SparkSession, target: str) -> list[str]:
     """A table's lists that count, oldest first: those of no release, of complete ones, and of the one under way here."""
-    names = [n.removesuffix(".json") for n in _names(spark, f"{target}/{LISTS}") if n.endswith(".json")]
+    names = [n.removesuffix(".json") for n in names_in(spark, f"{target}/{LISTS}") if n.endswith(".json")]
     complete = {"", _release.get()}
     if any("@" in n for n in names):
-        complete |= set(_names(spark, f"{target.rpartition('/')[0]}/{RELEASES}"))
+        complete |= set(names_in(spark, f"{target.rpartition('/')[0]}/{RELEASES}"))
     return [n for n in names if n.partition("@")[2] in complete]
 
 
@@ -91,7 +96,7 @@ def served(spark: SparkSession, target: str) -> dict | None:
     return _read_list(spark, target, names[-1]) if names else None
 
 
-def _write_file(spark: SparkSession, path: str, text: str) -> None:
+def write_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file under a temporary name, then rename it, so that it is there whole or not at all."""
     fs, hadoop_path = _file_system(spark, path)
     out = fs.create(hadoop_path(f"{path}.tmp"))
@@ -99,12 +104,13 @@ def _write_file(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if not fs.rename(hadoop_path(f"{path}.tmp"), hadoop_path(path)):
         raise OSError(f"could not write {path}")
+    _OWN.add(path)
 
 
 def _serve(spark: SparkSession, target: str, entry: dict) -> None:
     """Switch readers over to a new list, at once or when the release under way is complete."""
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex}" + (f"@{_release.get()}" if _release.get() else "")
-    _write_file(spark, f"{target}/{LISTS}/{name}.json", json.dumps(entry))
+    write_file(spark, f"{target}/{LISTS}/{name}.json", json.dumps(entry))
 
 
 @contextmanager
@@ -122,7 +128,7 @@ def release(spark: SparkSession, warehouse: str) -> Iterator[None]:
     token = _release.set(name)
     try:
         yield
-        _write_file(spark, f"{warehouse}/{RELEASES}/{name}", "")
+        write_file(spark, f"{warehouse}/{RELEASES}/{name}", "")
     finally:
         _release.reset(token)
 
@@ -132,6 +138,10 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
     entry = served(spark, target)
     if entry is None:
         raise FileNotFoundError(f"nothing is published at {target}")
+    return _read_entry(spark, target, entry)
+
+
+def _read_entry(spark: SparkSession, target: str, entry: dict) -> DataFrame:
     schema = StructType.fromJson(entry["schema"])
     if not entry["folders"]:
         return spark.createDataFrame([], schema)
@@ -147,14 +157,19 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", part_col: str | No
     partitions of ``part_col`` but those it accepts. ``built_from`` names the inputs.
     """
     spark, version = df.sparkSession, f"version={uuid.uuid4().hex}"
-    before = served(spark, target) if keep else None
-    _writer(df, "error", [part_col] if part_col else None).format(fmt).save(f"{target}/{version}")
-    folders = [version]
-    if part_col:
-        folders = [f"{version}/{n}" for n in _names(spark, f"{target}/{version}") if n.startswith(f"{part_col}=")]
-    if before:
-        folders = [f for f in before["folders"] if keep(int(f.rpartition("=")[2]))] + folders
-    _serve(spark, target, {"folders": folders, "format": fmt, "schema": df.schema.jsonValue(), "built_from": built_from})
+    with ExitStack() as reading:
+        before = None
+        if keep and (names := versions(spark, target)):
+            reading.enter_context(hold(spark, target, names[-1]))
+            before = _read_list(spark, target, names[-1])
+        _writer(df, "error", [part_col] if part_col else None).format(fmt).save(f"{target}/{version}")
+        folders = [version]
+        if part_col:
+            folders = [f"{version}/{n}" for n in names_in(spark, f"{target}/{version}") if n.startswith(f"{part_col}=")]
+        _OWN.update(f"{target}/{f}" for f in folders)
+        if before:
+            folders = [f for f in before["folders"] if keep(int(f.rpartition("=")[2]))] + folders
+        _serve(spark, target, {"folders": folders, "format": fmt, "schema": df.schema.jsonValue(), "built_from": built_from})
     return read_table(spark, target)
 
 
@@ -177,26 +192,76 @@ def replace_window(fresh: DataFrame, target: str, part_col: str, date_col: str,
                    built_from=built_from)
 
 
+# ----------------------------------------------------------------- old versions
+
+def versions(spark: SparkSession, target: str) -> list[str]:
+    """Names of the versions of a table that can be read, oldest first."""
+    return _lists(spark, target)
+
+
+@contextmanager
+def hold(spark: SparkSession, target: str, version: str) -> Iterator[DataFrame]:
+    """Read a version of a table that no clean-up touches until the block ends."""
+    mark = f"{target}/{HELD}/{version}~{uuid.uuid4().hex}"
+    write_file(spark, mark, "")
+    try:
+        yield _read_entry(spark, target, _read_list(spark, target, version))
+    finally:
+        _remove(spark, mark)
+
+
+def _held(spark: SparkSession, target: str) -> set[str]:
+    """Versions with a reader that began less than ``LONGEST_HOLD`` ago."""
+    fs, hadoop_path = _file_system(spark, target)
+    folder = hadoop_path(f"{target}/{HELD}")
+    marks = fs.listStatus(folder) if fs.exists(folder) else []
+    since = (time.time() - LONGEST_HOLD.total_seconds()) * 1000
+    return {m.getPath().getName().partition("~")[0] for m in marks if m.getModificationTime() >= since}
+
+
+def clean_up(spark: SparkSession, target: str, keep: int = 3) -> list[str]:
+    """Remove all versions of a table but the latest ``keep`` and those that a reader holds.
+
+    Files that a remaining version still uses stay. Lists go before files and the
+    latest versions are never touched, so a stop at any point does no harm.
+    Removes only what this process wrote in this run, and returns the outdated folders
+    that other runs left, for the storage's own retention rules.
+    """
+    names, held = versions(spark, target), _held(spark, target)
+    outdated = [n for n in names[:-keep] if n not in held]
+    pending = [n.removesuffix(".json") for n in names_in(spark, f"{target}/{LISTS}") if n.endswith(".json")]
+    needed = {f for n in pending if n not in outdated for f in _read_list(spark, target, n)["folders"]}
+    unused = sorted({f for n in outdated for f in _read_list(spark, target, n)["folders"]} - needed)
+    for name in outdated:
+        _remove(spark, f"{target}/{LISTS}/{name}.json")
+    return [f"{target}/{f}" for f in unused if not _remove(spark, f"{target}/{f}")]
+
+
 # ---------------------------------------------------------------- intermediates
 
 def stage(df: DataFrame, name: str) -> str:
     """Write an intermediate result to a new folder in the shared scratch folder."""
     path = f"{shared_scratch_dir(df.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}"
-    _OWN_STAGING.add(path)
+    _OWN.add(path)
     df.write.parquet(path)
     return path
 
 
-def drop_staging(spark: SparkSession, path: str) -> bool:
-    """Remove a staging folder, but only one this process wrote in this run."""
-    if path not in _OWN_STAGING:
+def _remove(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder, but only one this process wrote in this run."""
+    if path not in _OWN:
         return False
     fs, hadoop_path = _file_system(spark, path)
     fs.delete(hadoop_path(path), True)
-    _OWN_STAGING.discard(path)
+    _OWN.discard(path)
     return True
 
 
+def drop_staging(spark: SparkSession, path: str) -> bool:
+    """Remove a staging folder, but only one this process wrote in this run."""
+    return _remove(spark, path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once as Parquet in the shared scratch folder and read it back.
 
@@ -239,7 +304,7 @@ def stream_folder(spark: SparkSession, source: str, root: str) -> Iterator[str]:
     def note() -> None:
         source_files(spark, [source]).coalesce(1).write.mode("append").parquet(f"{folder}/files")
 
-    last = max(map(int, _names(spark, root)), default=0)
+    last = max(map(int, names_in(spark, root)), default=0)
     folder = f"{root}/{last}"
     if last == 0 or not noted().join(source_files(spark, [source]), ["path", "length", "modificationTime"], "left_anti").isEmpty():
         folder = f"{root}/{last + 1}"

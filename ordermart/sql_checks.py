@@ -50,7 +50,7 @@ BASE = """base AS (
   WHERE h.order_status IS NOT NULL AND h.order_status NOT IN ('SELLER_ORDER_DRAFT', 'SELLER_ORDER_RESERVED'))"""
 TAX = """tax AS (
   SELECT taxable_entity_id AS order_line_id, sum(tax_amount_paise) AS tax_paise
-  FROM tax_lines WHERE current_active = 1 GROUP BY 1)"""
+  FROM (SELECT DISTINCT * FROM tax_lines WHERE current_active = 1) GROUP BY 1)"""
 OM = f"""om AS (
   SELECT entity_id AS order_id,
     {_loc("min(CASE WHEN new_state = 'SELLER_ORDER_RTS' THEN created_at END)")} AS rts,
@@ -580,16 +580,6 @@ RES = """res AS (
   LEFT JOIN (SELECT * FROM clx WHERE orderlineid IS NULL) O ON O.orderid = i.order_id)"""
 COMMISSION_RESOLUTION_SQL = _with(*FACT, CLX, RES) + "SELECT * FROM res"
 
-SELLER_UNIT_IDENTITY_SQL = _with(*FACT, CLX, RES, ORG1, OATTR) + f"""
-SELECT r.order_line_id, r.line_commission_line_id, r.order_commission_line_id, i.order_id, i.seller_org_id,
-  o.head_office_org_unit_ref AS ship_from_unit_id, a.org_name AS seller_legal_name,
-  trim(regexp_replace(a.org_name, '\\s+', ' ', 'g')) AS seller_trade_name, a.gstin_value AS seller_gstin,
-  {_js("o.head_office_address", "$.state")} AS seller_unit_state,
-  {_js("o.head_office_address", "$.city")} AS seller_unit_city
-FROM res r JOIN inc i USING (order_line_id)
-LEFT JOIN org1 o ON o.org_id = i.seller_org_id
-LEFT JOIN oattr a ON a.org_id = i.seller_org_id"""
-
 LBP = """lbp AS (
   SELECT shipment_group_id, buyer_org_id AS log_billed_to, seller_org_id AS log_billed_by,
     sum(amount_in_paisa) / 100.0 AS logistics_amount
@@ -616,6 +606,69 @@ BCTX = """bctx AS (
   FROM inc i LEFT JOIN shp s USING (order_line_id))"""
 ORDER_BILLING_CONTEXT_SQL = _with(*FACT, SM, LIVE_SG, PGI, SLC, LFI, SHIPPED, BCTX) + "SELECT * FROM bctx"
 
+# ------------------------------------------- mapping lists, routes and weights
+
+MAP = """map AS (
+  SELECT mapping, key_1, CASE WHEN mapping IN ('zone_mapping', 'top60city') THEN key_2 END AS key_2, value_1, value_2, row_id
+  FROM mappings WHERE key_1 IS NOT NULL AND (key_2 IS NOT NULL OR mapping NOT IN ('zone_mapping', 'top60city'))
+  QUALIFY row_number() OVER (PARTITION BY mapping, key_1, CASE WHEN mapping IN ('zone_mapping', 'top60city') THEN key_2 END
+    ORDER BY updated_at DESC, row_id DESC) = 1)"""
+UNIT = f"""unit AS (
+  SELECT *, {_js("unit_address", "$.city")} AS city, {_js("unit_address", "$.state")} AS state FROM org_units)"""
+ROUTE = """route AS (
+  SELECT r.seller_order_id AS order_id, r.fulfillment_center, t.org_unit_id AS buyer_org_unit_id, t.city AS shipto_city,
+    t.state AS shipto_state, f.org_unit_id AS seller_org_unit_id, f.city AS shipfrom_city, f.state AS shipfrom_state
+  FROM (SELECT * FROM fulfillment_lines WHERE current_active = 1
+        QUALIFY row_number() OVER (PARTITION BY seller_order_id ORDER BY updated_at DESC, fulfillment_line_id DESC) = 1) r
+  LEFT JOIN unit t ON t.org_unit_id = r.shipto_address_id LEFT JOIN unit f ON f.org_unit_id = r.shipfrom_address_id)"""
+WEIGHT = """weight AS (
+  SELECT substr(item_id, 33, 28) AS sales_unit_id, unit_weight_in_gm AS unit_weight_gms FROM logistics_catalogue
+  QUALIFY row_number() OVER (PARTITION BY substr(item_id, 33, 28) ORDER BY updated_at DESC, unit_weight_in_gm DESC NULLS LAST) = 1)"""
+
+SKU_UNIT_WEIGHT_SQL = _with(HDR, CL, BASE, WEIGHT) + """
+SELECT order_line_id, sales_unit_id, unit_weight_gms FROM base LEFT JOIN weight USING (sales_unit_id)"""
+
+SEGMENT_TAGS_SQL = _with(HDR, CL, BASE, MAP) + """
+SELECT order_line_id, b.value_1 AS buyer_tag, s.value_1 AS seller_tag,
+  CASE WHEN contains(c.value_1, 'cohort') THEN c.value_1 ELSE o.value_1 END AS order_tag,
+  CASE WHEN s.value_2 = 'Distribution' THEN s.value_2 END AS distribution, d.value_1 AS dts_tag
+FROM base
+LEFT JOIN map b ON b.mapping = 'buyer_mapping' AND b.key_1 = buyer_org_id
+LEFT JOIN map c ON c.mapping = 'cohort_mapping' AND c.key_1 = buyer_org_id
+LEFT JOIN map s ON s.mapping = 'seller_mapping' AND s.key_1 = seller_org_id
+LEFT JOIN map o ON o.mapping = 'order_mapping' AND o.key_1 = order_id
+LEFT JOIN map d ON d.mapping = 'dts_mapping' AND d.key_1 = order_id"""
+
+TOKEN_FLAG_SQL = _with(HDR, MAP) + """
+SELECT order_id, CASE WHEN row_id IS NULL THEN 'NO' ELSE 'YES' END AS token_taken
+FROM hdr LEFT JOIN map ON mapping = 'token_expectation' AND key_1 = order_id"""
+
+SELLER_UNIT_IDENTITY_SQL = _with(*FACT, UNIT, ROUTE) + """
+SELECT order_line_id, seller_org_unit_id, legal_name, trade_name, gstin, state_name, shipfrom_city AS city
+FROM inc LEFT JOIN route USING (order_id) LEFT JOIN unit ON org_unit_id = seller_org_unit_id"""
+
+CHARGED = """charged AS (SELECT * FROM clx WHERE coalesce(commission_line_status, '') NOT IN ('CANCELLED', 'SUPERSEDED'))"""
+
+COMMISSION_EXCEPTIONS_SQL = _with(*FACT, SM, LIVE_SG, PGI, SLC, LFI, SHIPPED, CLX, CHARGED) + """,
+n AS (SELECT orderlineid, count(*) AS charges, coalesce(sum(totalcommissionpaise), 0) / 100.0 AS amount
+      FROM charged WHERE orderlineid IS NOT NULL GROUP BY 1),
+d AS (SELECT order_line_id, inc.order_id FROM inc JOIN shp USING (order_line_id) WHERE shp.delivered IS NOT NULL)
+SELECT order_line_id, 'missing' AS issue, 0 AS charges, 0.0 AS amount FROM d
+WHERE NOT EXISTS (FROM charged WHERE orderlineid = order_line_id)
+  AND NOT EXISTS (FROM charged WHERE orderlineid IS NULL AND orderid = d.order_id)
+UNION ALL SELECT orderlineid, 'repeated', charges, amount FROM n WHERE charges > 1
+UNION ALL SELECT orderlineid, 'excluded', charges, amount FROM n WHERE NOT EXISTS (FROM inc WHERE order_line_id = orderlineid)"""
+
+FREIGHT_COST_BY_LANE_SQL = _with(*SHIP, UNIT, ROUTE, WEIGHT) + f""",
+l AS (SELECT shipment_group_id, strftime({_loc("order_created_at")}, '%Y/%m') AS order_month, shipfrom_state, shipto_state,
+        logistics_amount / n AS logistics_charge, units * unit_weight_gms / 1000 AS kg
+      FROM shp LEFT JOIN route USING (order_id) LEFT JOIN weight USING (sales_unit_id) WHERE shipment_group_id IS NOT NULL),
+w AS (SELECT shipment_group_id FROM l GROUP BY 1 HAVING count(*) = count(kg) AND count(logistics_charge) > 0)
+SELECT order_month, shipfrom_state, shipto_state, count(DISTINCT l.shipment_group_id) AS shipments, sum(logistics_charge) AS charge,
+  count(DISTINCT w.shipment_group_id) AS weighed_shipments, sum(kg) FILTER (w.shipment_group_id IS NOT NULL) AS weight_kg,
+  sum(logistics_charge) FILTER (w.shipment_group_id IS NOT NULL) / nullif(sum(kg) FILTER (w.shipment_group_id IS NOT NULL), 0) AS charge_per_kg
+FROM l LEFT JOIN w USING (shipment_group_id) GROUP BY 1, 2, 3"""
+
 COMMISSION_TAKE_RATE_SQL = _with(CLX) + """
 SELECT sellerorgid, substr(createdat, 1, 7) AS month, sum(commissionpaise) AS commission_paise,
   sum(invoicedamountinpaise) AS invoiced_paise, count(*) AS lines,
@@ -722,6 +775,34 @@ UNION ALL SELECT 'invoice_lines', 'unreadable_line_id',
   (SELECT count(*) FROM invoice_lines WHERE current_active = 1 AND state = 'ACTIVE' AND type IN ('TAX_INVOICE', 'BILL_OF_SUPPLY')
      AND {_js(_js("metadata", "$.metadata"), "$.orderLineId")} IS NULL)"""
 
+SELLER_SETTLEMENT_STATEMENT_SQL = _with(*FACT, SM, LIVE_SG, PGI, SLC, LFI, SHIPPED, LBP, ROLES, CLX, CHARGED, UNIT, ROUTE) + """,
+l AS (SELECT i.order_line_id, i.order_id, i.seller_org_id, s.shipment_group_id, s.delivered, s.sg_amount
+      FROM inc i JOIN shp s USING (order_line_id)),
+o AS (SELECT order_id, any_value(seller_org_id) AS seller_org_id, strftime(max(delivered), '%Y-%m') AS month
+      FROM l GROUP BY 1 HAVING max(delivered) IS NOT NULL),
+g AS (SELECT order_id, sum(sg_amount) AS goods FROM
+      (SELECT DISTINCT order_id, shipment_group_id, sg_amount FROM l WHERE delivered IS NOT NULL) GROUP BY 1),
+f AS (SELECT order_id, sum(charge) AS logistics FROM
+      (SELECT DISTINCT l.order_id, l.shipment_group_id, log_billed_by, order_level_logistics_charge AS charge
+       FROM l JOIN roles USING (order_line_id) WHERE logistics_billed_to = 'Seller') GROUP BY 1),
+c AS (SELECT orderid AS order_id, coalesce(CASE WHEN count(*) > count(orderlineid)
+        THEN sum(totalcommissionpaise) FILTER (orderlineid IS NULL) ELSE sum(totalcommissionpaise) END, 0) / 100.0 AS commission
+      FROM charged GROUP BY 1)
+SELECT month, seller_org_id, seller_org_unit_id, any_value(legal_name) AS legal_name, any_value(trade_name) AS trade_name,
+  any_value(gstin) AS gstin, any_value(state_name) AS state_name, any_value(shipfrom_city) AS city, count(*) AS orders,
+  sum(coalesce(goods, 0)) AS goods, sum(coalesce(logistics, 0)) AS logistics, sum(coalesce(commission, 0)) AS commission,
+  sum(coalesce(goods, 0) - coalesce(logistics, 0) - coalesce(commission, 0)) AS net
+FROM o LEFT JOIN g USING (order_id) LEFT JOIN f USING (order_id) LEFT JOIN c USING (order_id) LEFT JOIN route USING (order_id)
+LEFT JOIN unit ON org_unit_id = seller_org_unit_id GROUP BY 1, 2, 3"""
+
+BUYER_SEGMENT_ACTIVITY_SQL = _with(*FACT, ORG1, OATTR, SELL, SCAT, PCAT, ADDR, PROFILE, INCR, LIFE, RECENT, MAP) + """
+SELECT b.value_1 AS buyer_tag, t.value_2 AS top60_tag, count(*) AS orgs, count(first_buyer_order) AS buyers,
+  count(buyer_orders_last_30days) AS active_buyers, coalesce(sum(buyer_gmv_till_date), 0) AS gmv_till_date,
+  coalesce(sum(buyer_gmv_last_30days), 0) AS gmv_last_30days
+FROM profile p LEFT JOIN life USING (org_id) LEFT JOIN recent USING (org_id)
+LEFT JOIN map b ON b.mapping = 'buyer_mapping' AND b.key_1 = p.org_id
+LEFT JOIN map t ON t.mapping = 'top60city' AND t.key_1 = p.state AND t.key_2 = p.city GROUP BY 1, 2"""
+
 # ----------------------------------------------------------------- streams
 
 ORDER_STATE_STREAM_LATEST_SQL = """

@@ -49,6 +49,7 @@ def run(state: DataFrame, table: str, checkpoint: str, keys: Sequence[str], on_b
     q = (state.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    changelog.shorten(state.sparkSession, table, keys)
 
 
 def _nulls_last(*cols: str) -> list[Column]:

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["orgs", "org_prefs", "listings", "seller_orders", "order_lines", "tax_lines",
           "state_transitions", "fulfillment_items", "shipment_groups", "invoices",
-          "invoice_lines", "order_commissions"]
+          "invoice_lines", "order_commissions", "org_units", "fulfillment_lines", "logistics_catalogue", "mappings"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
