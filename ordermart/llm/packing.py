@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 WIDTH = 4  # bytes of a stored token id, unsigned and little-endian
-BREAK = "\ue000\ue001"  # private-use characters that part the words of one call
+BREAK = "0"  # parts the words of one call; words that hold it are tokenised one by one
 
 
 class WordTokenizer:
@@ -35,24 +35,23 @@ class WordTokenizer:
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.add_special_tokens([AddedToken(BREAK, normalized=False)])
-        self.break_id = self.tokenizer.token_to_id(BREAK)
+        self.break_id, = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
         self.max_words = max_words
 
     def _learn(self, words: list[bytes]) -> None:
         """Tokenise new words, many to a call."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        groups = [texts[i:i + 64] for i in range(0, len(texts), 64)]
-        joined = [f" {BREAK} ".join(w.replace(BREAK, "") for w in g) for g in groups]
-        done = 0
+        alone = [w for w in words if BREAK.encode() in w]
+        words = [w for w in words if BREAK.encode() not in w]
+        groups = [words[i:i + 64] for i in range(0, len(words), 64)] + [[w] for w in alone]
+        joined = [f" {BREAK} ".join(w.decode("utf-8", "replace") for w in g) for g in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.break_id).tolist(), len(ids)]
+            ends = np.flatnonzero(ids == self.break_id).tolist() if len(group) > 1 else []
             raw, start = ids.tobytes(), 0
-            for end in ends:
-                self.known[words[done]] = raw[start * WIDTH:end * WIDTH]
-                start, done = end + 1, done + 1
+            for word, end in zip(group, [*ends, len(ids)]):
+                self.known[word] = raw[start * WIDTH:end * WIDTH]
+                start = end + 1
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as bytes."""
