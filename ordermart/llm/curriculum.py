@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermart.sources.sinks import materialize
 
 MAX_PASSES = 3
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 5_000
 STEPS = "array<struct<at:double,weight:double>>"
 PLACEMENT = "struct<pass:int,position:double,taken:long>"
 
