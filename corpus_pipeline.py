@@ -7,6 +7,7 @@ one stage's tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +18,23 @@ from ordermart.llm.repetition import drop_repetitive
 from ordermart.llm.surrogates import replace_personal_data, surrogate_key
 from ordermart.sources.sinks import materialize
 
-ROW = "_row"  # numbers the rows of a stage's input, since document ids may repeat or be null
+ROW = "_row"  # names the rows of a stage's input, since document ids may repeat or be null
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The same numbers each time, because a stage's input is a set of finished files."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+def _named(docs: DataFrame) -> DataFrame:
+    """Rows named by file and place in it, which stay the same however many executors read the files.
+
+    Rows that don't come from files get numbers that are written down before their first use.
+    """
+    try:
+        return docs.withColumn(ROW, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows whose number isn't in ``dropped``, which is written first so that its true size decides the join."""
-    return _numbered(docs).join(materialize(dropped.select(ROW).distinct(), "dropped"), ROW, "left_anti").select(docs.columns)
+    """Rows of named ``docs`` that aren't in ``dropped``, which is written first so that its true size decides the join."""
+    return docs.join(materialize(dropped.select(ROW).distinct(), "dropped"), ROW, "left_anti").drop(ROW)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,13 +44,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = near_copies(_numbered(docs), size=5, percent=80, id_col=ROW)
+    docs = _named(docs)
+    groups = near_copies(docs, size=5, percent=80, id_col=ROW)
     return _without(docs, groups.where(F.col(ROW) != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat items of the benchmark."""
-    return _without(docs, find_leaks(_numbered(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=ROW))
+    docs = _named(docs)
+    return _without(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=ROW))
 
 
 def replace_identities(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
