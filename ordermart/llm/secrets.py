@@ -17,6 +17,7 @@ letters and digits are reported as ``random`` when both hold:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,6 +51,7 @@ ORDINARY = [("etaoinshrdlu", 0.065), ("bcfgjkmpqvwxyz", 0.0125)]
 ORDINARY_OTHER = 0.003
 
 LENGTH_CLASSES = [24, 40, 80]
+PIECE = 64  # numbers that ``running`` joins at a time
 SPANS = "array<struct<start:int,end:int,found:string>>"
 
 
@@ -61,21 +63,52 @@ class RandomnessRules:
     max_false_share: float = 0.01
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each of some whole numbers joined with all before it, by a sum or a maximum.
+
+    An array can only grow by being copied, so pieces of it are worked out apart
+    and then moved on by what the pieces before them come to.
+    """
+    def grow(xs: Column) -> Column:
+        return F.aggregate(xs, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / PIECE).cast("int")),
+                         lambda i: grow(F.slice(numbers, i * PIECE + 1, PIECE)))
+    return _let(pieces, lambda pieces: F.flatten(F.zip_with(
+        pieces, F.slice(grow(F.transform(pieces, lambda p: F.element_at(p, -1))), F.lit(1), F.size(pieces)),
+        lambda piece, before: F.transform(F.slice(piece, F.lit(2), F.size(piece)), lambda x: join(before, x)))))
+
+
 def spans(text: Column, pattern: str) -> Column:
     """Every leftmost non-overlapping match: start, end (exclusive) in characters, and what was found."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    before = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    steps = F.zip_with(before, found, lambda b, m: F.struct(F.length(b).alias("skip"), m.alias("found")))
-    walked = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + x["skip"] + F.length(x["found"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + x["skip"]).alias("start"),
-                (done["at"] + x["skip"] + F.length(x["found"])).alias("end"),
-                x["found"]))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPANS))
+    def place(found: Column) -> Column:
+        steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
+                           lambda before, m: F.length(before) + F.length(m))
+        return F.zip_with(found, _let(steps, lambda steps: running(steps, lambda a, b: a + b)), lambda m, end: F.struct(
+            (end - F.length(m)).alias("start"), end.alias("end"), m.alias("found")))
+
+    return F.when(text.rlike(pattern), _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
+                  ).otherwise(F.array().cast(SPANS))
+
+
+def apart(tokens: Column, known: Column) -> Column:
+    """The tokens that no known span overlaps. Tokens don't overlap each other; known spans may."""
+    def marked(xs: Column, is_token: int) -> Column:
+        return F.transform(xs, lambda s: F.struct(
+            s["start"].alias("start"), F.lit(is_token).alias("is_token"), s["end"].alias("end"), s["found"].alias("found")))
+
+    def choose(every: Column, reach: Column) -> Column:
+        return F.filter(every, lambda s, i: (s["is_token"] == 1)
+                        & (F.coalesce(F.get(reach, i - 1), F.lit(0)) <= s["start"])
+                        & (F.coalesce(F.get(every, i + 1)["start"], s["end"]) >= s["end"]))
+
+    return _let(F.array_sort(F.concat(marked(tokens, 1), marked(known, 0))), lambda every: _let(
+        F.transform(every, lambda s: s["end"]), lambda ends: _let(running(ends, F.greatest), lambda reach: choose(every, reach))))
 
 
 def _count(text: Column, part: str) -> Column:
@@ -89,7 +122,7 @@ def _battery(span: Column) -> Column:
     alphabet = F.coalesce(*(F.when(found.rlike(pattern), symbols) for _, pattern, symbols in ENCODINGS), F.lit(MIXED))
     token = F.struct(span["start"].alias("start"), span["end"].alias("end"), alphabet.alias("alphabet"),
                      F.when(F.length(alphabet) >= 32, F.rtrim(found, F.lit("="))).otherwise(found).alias("body"))
-    return F.transform(F.array(token), _tests)[0]
+    return _let(token, _tests)
 
 
 def _tests(token: Column) -> Column:
@@ -103,19 +136,26 @@ def _tests(token: Column) -> Column:
     free = k - 1
     uniform = (F.pow(F.greatest(squares * k / n - n, F.lit(0.0)) / free, 1 / 3) - 1 + 2 / (9 * free)) / F.sqrt(2 / (9 * free))
 
+    def runs_test(seen: Column) -> Column:
+        expected = 2 * seen["low"] * seen["high"] / n + 1
+        return _let(F.sqrt((expected - 1) * (expected - 2) / (n - 1)), lambda spread: F.when(
+            spread > 0, (1 + seen["turns"] - expected) / spread).otherwise(99.0))
+
     half = F.floor(k / 2).cast("int")
     halves = F.call_function("translate", body, alphabet, F.concat(F.repeat(F.lit("0"), half), F.repeat(F.lit("1"), k - half)))
-    low, high = _count(halves, "0"), _count(halves, "1")
-    expected = 2 * low * high / n + 1
-    spread = F.sqrt((expected - 1) * (expected - 2) / (n - 1))
-    runs = F.when(spread > 0, (1 + _count(halves, "01") + _count(halves, "10") - expected) / spread).otherwise(99.0)
+    runs = _let(_let(halves, lambda h: F.struct(
+        _count(h, "0").alias("low"), _count(h, "1").alias("high"), (_count(h, "01") + _count(h, "10")).alias("turns"))), runs_test)
+
+    def serial_test(sums: Column) -> Column:
+        mean = sums["plain"] / n
+        return _let(sums["squared"] - n * mean * mean, lambda power: F.when(
+            power > 0, ((sums["products"] - n * mean * mean) / power + 1 / n) * F.sqrt(n)).otherwise(99.0))
 
     values = F.transform(F.split(body, ""), lambda c: F.call_function("instr", alphabet, c) - (k + 1) / 2)
-    squared = total(F.transform(values, lambda a: a * a))
-    products = total(F.zip_with(values, F.slice(values, 2, F.size(values)), lambda a, b: F.coalesce(a * b, F.lit(0.0))))
-    mean = total(values) / n
-    power = squared - n * mean * mean
-    serial = F.when(power > 0, ((products - n * mean * mean) / power + 1 / n) * F.sqrt(n)).otherwise(99.0)
+    serial = _let(_let(values, lambda v: F.struct(
+        total(v).alias("plain"), total(F.transform(v, lambda a: a * a)).alias("squared"),
+        total(F.zip_with(v, F.slice(v, F.lit(2), F.size(v)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))).alias("products"))),
+        serial_test)
 
     common, rare = (n - F.length(F.translate(F.lower(body), letters, "")) for letters, _ in ORDINARY)
     ordinary = sum(count * math.log(share) for count, (_, share) in zip((common, rare), ORDINARY))
@@ -161,8 +201,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     mixed = F.filter(spans(text, OPAQUE), lambda s: s["found"].rlike("[A-Za-z]") & s["found"].rlike("[0-9]"))
     known = docs.select(id_col, assigned.alias("assign"), spans(text, ACCESS_KEY).alias("access"),
                         spans(text, LONG_HEX).alias("hex"), mixed.alias("mixed"))
-    outside = F.filter("mixed", lambda t: ~F.exists(
-        F.concat("assign", "access", "hex"), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    outside = apart(F.col("mixed"), F.concat("assign", "access", "hex"))
     scanned = known.select(id_col, "assign", "access", "hex", F.transform(outside, _battery).alias("opaque"))
     least = _cutoffs(scanned, rules.max_false_share).scalar()
     found = F.filter("opaque", lambda t: (t["z"] <= rules.max_z)
