@@ -50,6 +50,29 @@ def test_names_keep_gender_and_later_mentions(spark):
     assert found[2] == found[5] != "Miller" and found[4] != "Öztürk" and found[4][0] in "ÀÁÂÃÄÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ"
 
 
+def test_short_names_never_stay(spark):
+    names = ["Li", "Wu", "Bo", "Ek", "Øe", "Ng", "Çñ", "Yi", "Ax", "Ömer", "Łoś", "Šik"]
+    for key in ("k", "l", "m"):
+        new = [text[4:] for text in replaced(spark, [f"Mr. {name}" for name in names], key)]
+        assert not [n for n, old in zip(new, names) if n.strip() == old] and len(set(new)) == len(names)
+
+
+def test_no_given_name_and_no_number_stays(spark):
+    from ordermart.llm.surrogates import MEN, WOMEN
+    given = WOMEN + MEN
+    new = [text.split()[1] for text in replaced(spark, [f"Ms. {name}" for name in given])]
+    assert sorted(new) == sorted(given) and not any(map(str.__eq__, new, given))
+    ids = [f"{n:03d}-1{n % 10}-{n * 7 % 10000:04d}" for n in range(1000)]
+    new = replaced(spark, [" ".join(ids)])[0].split()
+    assert len(set(new)) == len(ids) and not any(map(str.__eq__, new, ids))
+
+
+def test_key_is_not_in_the_plan(spark):
+    docs = replace_personal_data(spark.createDataFrame([("a1@b.org",)], "text string"), "a key for the test")
+    docs.collect()
+    assert "a key for the test" not in docs._jdf.queryExecution().toString()
+
+
 def test_phone_formats(spark):
     phones = ["+33 1 42 68 53 00", "01 42 68 53 00", "01.42.68.53.00", "+33 (0)1 42 68 53 00", "415.555.2671", "415 555 2671",
               "1-415-555-2671", "+1 415-555-2671", "020 7946 0958", "+44 20 7946 0958", "0170 1234567"]
