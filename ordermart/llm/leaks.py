@@ -21,27 +21,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+# Scripts written without spaces (Thai to Khmer, kana, Chinese characters): each character is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 32
 INDEX_BYTES = 4 << 20  # item text in one index; more items are searched index by index
-MIN_WORDS = 5
 
 
-def _item_words(items: Iterable[tuple]) -> Iterator[tuple]:
+def _item_words(items: Iterable[tuple], min_words: int) -> Iterator[tuple]:
     """Id and words of question and answer of each item that is long enough."""
     for key, question, answer in items:
         parts = [WORD.findall((part or "").lower()) for part in (question, answer)]
-        if sum(map(len, parts)) >= MIN_WORDS:
+        if sum(map(len, parts)) >= max(min_words, 1):
             yield key, parts
 
 
 class ItemStatistics:
     """What the scores of one item take from all others: how many there are, their lengths and word frequencies."""
 
-    def __init__(self, items: Iterable[tuple]):
+    def __init__(self, items: Iterable[tuple], min_words: int = 5):
         self.items, self.words, self.longest, self.found_in = 0, 0, 0, Counter()
-        for _, (question, answer) in _item_words(items):
+        for _, (question, answer) in _item_words(items, min_words):
             length = len(question) + len(answer)
             self.items, self.words, self.longest = self.items + 1, self.words + length, max(self.longest, length)
             self.found_in.update({*question, *answer})
@@ -50,16 +51,17 @@ class ItemStatistics:
 class ItemIndex:
     """Postings of test items in blocks that know their largest impact."""
 
-    def __init__(self, items: list[tuple], threshold: float, statistics: ItemStatistics | None = None):
+    def __init__(self, items: list[tuple], threshold: float, statistics: ItemStatistics | None = None,
+                 min_words: int = 5):
         """``items``: (id, question, answer or None); without an answer, the question is the whole item.
 
         ``statistics`` are those of all items, where these are only some of them.
         """
         self.threshold, self.ids, self.parts = threshold, [], []
-        for key, parts in _item_words(items):
+        for key, parts in _item_words(items, min_words):
             self.ids.append(key)
             self.parts.append(parts)
-        statistics = statistics or ItemStatistics(items)
+        statistics = statistics or ItemStatistics(items, min_words)
         self.longest, found_in = statistics.longest, statistics.found_in
         counts = [Counter(q + a) for q, a in self.parts]
         mean = statistics.words / max(statistics.items, 1)
@@ -171,12 +173,13 @@ def overlap(part: list[str], passage: list[str], n: int = 3) -> float:
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, least_overlap: float = 0.5,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               question_col: str = "text", answer_col: str | None = None) -> DataFrame:
+               question_col: str = "text", answer_col: str | None = None, min_words: int = 5) -> DataFrame:
     """One row per document and test item that it repeats: both ids, score, overlap of question and answer.
 
     Without an answer, the question's overlap is that of the whole item and the answer's is 1.
     Case and punctuation don't matter. Null and empty texts match nothing; items
-    of fewer than five words are ignored, since they say too little. Rows with
+    of fewer than ``min_words`` words are ignored, since they say too little. In scripts
+    without spaces, such as Chinese, each character counts as a word. Rows with
     equal ids are searched one by one. Items beyond ``INDEX_BYTES`` of text go
     into further indexes, each sent to all tasks, so none outgrows a task; scores
     don't depend on the split.
@@ -206,8 +209,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, least_
         return list(zip(*(c.to_pylist() for c in part.columns)))
 
     parts = [items.where(number == k).toArrow() for k in range(n_indexes)]
-    statistics = ItemStatistics(chain.from_iterable(map(rows, parts)))
-    found = [search(ItemIndex(rows(part), threshold, statistics), part.schema.field("id").type) for part in parts]
+    statistics = ItemStatistics(chain.from_iterable(map(rows, parts)), min_words)
+    found = [search(ItemIndex(rows(part), threshold, statistics, min_words), part.schema.field("id").type) for part in parts]
     return reduce(DataFrame.unionByName, found).withColumnsRenamed({"doc_id": id_col})
 
 

@@ -79,3 +79,11 @@ def test_own_answer_column_and_empty_tables(spark):
     assert [r.doc_id for r in found.collect()] == [1]
     assert find_leaks(docs.limit(0), items, question_col="q").collect() == []
     assert find_leaks(docs, items.limit(0), question_col="q").collect() == []
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = spark.createDataFrame([(1, "水は何度で沸騰しますか"), (2, "name three rivers")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "問題:水は何度で沸騰しますか。答え"), (2, "Now name three rivers."), (3, "水を飲みますか")],
+                                 "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items, min_words=3).collect()} == {(1, 1), (2, 2)}
