@@ -89,6 +89,21 @@ def test_mart_refresh_drops_excluded_lines_in_the_window_only(spark, built):
     assert rows(got) == old
 
 
+def test_line_refresh_writes_rows_where_they_are(spark, built, monkeypatch):
+    """The wide rows of the window aren't moved once more just to lay out their files."""
+    src, wh, _ = built
+    plans, publish = [], sinks.publish
+
+    def noted(df, *args, **kw):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(df, *args, **kw)
+
+    monkeypatch.setattr(sinks, "publish", noted)
+    builds.refresh_order_lines(spark, src, wh)
+    assert len(plans) >= 2
+    assert not [p for p in plans if "rangepartitioning" in p]
+
+
 @pytest.mark.parametrize("name", ["monetization_mart_refresh", "org_summary_refresh"])
 def test_refresh_without_published_tables_builds_them(spark, sample, name):
     full = {"monetization_mart_refresh": jobs.monetization_mart_build, "org_summary_refresh": jobs.org_summary_build}[name]
