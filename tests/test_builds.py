@@ -6,12 +6,13 @@ import os
 import re
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 import compare
-from ordermart import jobs
+from ordermart import jobs, session
 from ordermart.config import DEFAULT
 from ordermart.plans import builds, history
 from ordermart.sources import Sources, sinks
@@ -142,6 +143,39 @@ def test_fact_is_partitioned_by_month(spark, sample, scratch):
     assert bad.count() == 0
 
 
+def test_wide_lines_move_once(spark, sample, scratch, monkeypatch):
+    """Completing the lines and laying them out by month is one move, by parts of months."""
+    src, wh = Sources(spark, sample), os.path.join(scratch, "warehouse")
+    plans, write = {}, sinks.publish
+
+    def noted(df, target, *args, **kw):
+        plans[os.path.basename(target)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, target, *args, **kw)
+
+    monkeypatch.setattr(sinks, "publish", noted)
+    option = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(option)
+    monkeypatch.setattr(builds, "join_in_place", lambda s: _without_broadcasts(s, session.join_in_place(s)))
+    base = builds.build_order_line_base(spark, src, wh)
+    fact = builds.build_order_line_fact(spark, src, wh, base=base)
+    builds.build_full_fact(spark, src, wh, fact)
+    for name in (builds.FACT, builds.FULL_FACT):
+        moves = re.findall(r"\bExchange (\w+\(\w+)", plans[name])
+        assert sorted(m.rpartition("(")[2] for m in moves) == ["__found_slot", "__slot"], plans[name]
+    assert "rangepartitioning" not in plans[builds.BASE]
+    assert spark.conf.get(option) == before
+
+
+@contextmanager
+def _without_broadcasts(spark, context):
+    """Plan joins as for large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with context:
+        yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_date_filter_prunes_months(spark, sample, scratch):
     src = Sources(spark, sample)
     wh = os.path.join(scratch, "warehouse")

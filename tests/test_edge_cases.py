@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import line, order, org, rows, sources, table, ts
 from ordermart.config import Settings
-from ordermart.operators import cohorts, monetization, orders, orgs, shipments
+from ordermart.operators import cohorts, integrity, monetization, orders, orgs, shipments
 from ordermart.operators.invoices import invoice_line_totals
 from ordermart.plans import builds, facts
 
@@ -270,3 +270,10 @@ def test_billing_role_names(spark):
                "logistics_billed_to")
     assert got == [("ORGEW7582PHEDBQ", "SWL", "Seller"), ("ORGQZVGD3YWXNKW", "Platform", "Platform"),
                    ("X", "X", "Buyer"), ("Y", "Y", None), ("Z", "Z", "OTHER")]
+
+
+def test_rows_that_differ_in_the_place_of_a_null_are_no_repeats(spark):
+    src = sources(spark, seller_orders=[order("OD1", buyer="ORGA", seller=None), order("OD1", buyer=None, seller="ORGA"),
+                                        order("OD2"), order("OD2")])
+    found = {(r.table_name, r.check_name): r.violations for r in integrity.source_integrity_checks(src).collect()}
+    assert found["seller_orders", "repeated_rows"] == found["seller_orders", "several_live_rows"] == 1
