@@ -41,6 +41,18 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, request, scratch, table
         assert _rows(read_table(spark, f"{wh}/{builds.BASE}")) == base_full
 
 
+def test_both_facts_share_one_move_of_the_lines(spark, sample, scratch):
+    src = Sources(spark, sample)
+    with builds.both_facts(spark, src, f"{scratch}/a") as (base, fact, lines):
+        with session.join_in_place(spark):
+            plan = lines._jdf.queryExecution().executedPlan().toString()
+    # Nothing lies between the join and the lines that are kept: they don't move again.
+    assert "Join" in plan.split("InMemoryTableScan")[0] and "Exchange" not in plan.split("InMemoryTableScan")[0]
+    builds.build_order_line_base(spark, src, f"{scratch}/b")
+    assert _rows(fact) == _rows(builds.build_order_line_fact(spark, src, f"{scratch}/b"))
+    assert _rows(base) == _rows(read_table(spark, f"{scratch}/b/{builds.BASE}"))
+
+
 def _copy(src_folder, scratch):
     """A folder of sources in which tables are folders of files, so that files can be added."""
     folder = os.path.join(scratch, "sources")
