@@ -53,6 +53,20 @@ def test_both_facts_share_one_move_of_the_lines(spark, sample, scratch):
     assert _rows(base) == _rows(read_table(spark, f"{scratch}/b/{builds.BASE}"))
 
 
+def test_billing_mart_moves_wide_lines_once(spark, sample, scratch, monkeypatch):
+    src, plans = Sources(spark, sample), []
+    with builds.both_facts(spark, src, scratch) as (_, fact, _):
+        pass
+    monkeypatch.setattr(sinks, "publish", lambda df, path, **kw: plans.append(df._jdf.queryExecution().executedPlan().toString()) or publish(df, path, **kw))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        builds.build_monetization(spark, src, scratch, fact=fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*Project .*listing_title", plans[-1])) == 1
+
+
 def _copy(src_folder, scratch):
     """A folder of sources in which tables are folders of files, so that files can be added."""
     folder = os.path.join(scratch, "sources")
