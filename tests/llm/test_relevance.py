@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.llm import relevance
 from ordermart.llm.relevance import cross_entropy_difference, document_relevance
@@ -54,6 +55,19 @@ def test_equals_plain_losses(spark, monkeypatch, shard_bytes):
     assert listed(cross_entropy_difference(docs).collect()) == listed(plain(rows))
 
 
+@pytest.mark.parametrize("shard_bytes", [16 << 20, 30])
+def test_targets_named_by_id_equal_marked_rows(spark, monkeypatch, shard_bytes):
+    """Some ids name no document, and some documents share an id."""
+    monkeypatch.setattr(relevance, "SHARD_BYTES", shard_bytes)
+    docs = spark.createDataFrame([(1, "a b a"), (1, "b c"), (2, None), (3, "a c c b"), (None, "b b"), (4, "c a")], "doc_id long, text string")
+    targets = spark.createDataFrame([(1,), (1,), (2,), (4,), (None,), *((n,) for n in range(70, 90))], "doc_id int")
+    by_id = cross_entropy_difference(docs, targets=targets)
+    marked = cross_entropy_difference(docs.withColumn("target", F.col("doc_id").isin(1, 2, 4)))
+    assert sorted(by_id.collect(), key=str) == sorted(marked.collect(), key=str)
+    # Texts move to their shard only, not to the ids as well.
+    assert "Join" not in by_id._jdf.queryExecution().executedPlan().toString()
+
+
 def test_good_documents_score_lower(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
